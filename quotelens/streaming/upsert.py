@@ -1,0 +1,25 @@
+"""A keyed result table fed by a stateful stream in update mode.
+
+Each micro-batch's updated rows are written to their own ``batch_id=N`` folder with
+overwrite, so replaying a batch after a restart rewrites the same folder and never
+duplicates. Readers take, per key, the row of the latest batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def upsert_writer(path: str):
+    """A ``foreachBatch`` function that records a micro-batch's updated rows under ``path``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current row per key of an upsert table (the one from the latest batch)."""
+    df = spark.read.parquet(path)
+    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return df.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
