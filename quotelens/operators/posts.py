@@ -212,3 +212,34 @@ def decode_post_messages(messages: DataFrame, keep: list[str] | None = None) ->
     payload = codec.payload_text("value")
     return messages.select(*keep, payload.alias("message")) \
         .withColumn("text", codec.decode_message("message")["message"])
+
+
+def route_envelopes(validated: DataFrame, post_path: str, quarantine_path: str, mode: str = "append") -> None:
+    """Write valid envelopes to the post table and failing ones, with their reason, to quarantine."""
+    validated = validated.persist()
+    try:
+        validated.where(F.col("valid")).select("data", "matching_rules").write.mode(mode).parquet(post_path)
+        validated.where(~F.col("valid")).select("data", "matching_rules", "reason") \
+            .write.mode(mode).parquet(quarantine_path)
+    finally:
+        validated.unpersist()
+
+
+def merge_into_post_table(spark, envelopes: DataFrame, root: str) -> DataFrame:
+    """Merge envelopes into the versioned post table under ``root`` and return its current view.
+
+    Each merge writes a new ``version=N`` folder from the previous version plus the
+    input, so a failed merge leaves the previous version intact and readers never
+    see a half-written table.
+    """
+    current, version = None, 0
+    try:
+        existing = spark.read.parquet(root)
+        version = existing.agg(F.max("version")).first()[0] or 0
+        current = existing.where(F.col("version") == version).drop("version")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    merged = merge_posts(current, envelopes)
+    merged.write.mode("errorifexists").parquet(f"{root}/version={version + 1}")
+    return post_table_view(spark.read.parquet(f"{root}/version={version + 1}"))
