@@ -13,8 +13,7 @@ from quotelens.functions import calendar as cal
 from quotelens.functions import factors as fx
 from quotelens.operators import adjust, bars, daily, ticks as tk
 from quotelens.operators.forward import first_at_or_after
-from quotelens.operators.numbering import sequence_within
-from quotelens.functions.codec import encode_tick
+from quotelens.operators.replay import replay_messages
 from quotelens.schemas import TICK_COLUMNS, FACTOR_COLUMNS
 from quotelens.sources.tables import equality_filter, read_table
 
@@ -195,16 +194,8 @@ def approx_active_symbols_per_minute(spark: SparkSession, base: str, rsd: float
 
 
 def tick_replay_export(spark: SparkSession, base: str) -> DataFrame:
-    """Every stored tick as a JSON payload keyed by symbol, with its replay position per symbol.
-
-    The position is numbered in (symbol, minute) groups offset by earlier minutes'
-    counts, so the busiest symbol is numbered in parallel.
-    """
-    ticks = _ticks(spark, base)
-    numbered = sequence_within(ticks, "stock_code", F.floor(F.col("time") / cal.MINUTE_MS),
-                               [F.col("time"), F.col("_id")])
-    return numbered.select("stock_code", "seq", "_id", F.encode(F.col("stock_code"), "UTF-8").alias("key_bytes"),
-                           encode_tick().alias("payload"))
+    """Every stored tick as a JSON payload keyed by symbol, with its replay position per symbol."""
+    return replay_messages(_ticks(spark, base))
 
 
 def tick_history_query(spark: SparkSession, base: str, fields=("open", "high", "low", "close", "volume"),
