@@ -52,11 +52,19 @@ def _day_aligned_bars(ticks: DataFrame, step: int) -> DataFrame:
 
 
 def history_query(ticks: DataFrame, actions: DataFrame, fields: list[str] | None = None,
-                  symbols: list[str] | None = None, start: str | None = None, end: str | None = None,
+                  symbols: list[str] | DataFrame | None = None, start: str | None = None, end: str | None = None,
                   dividend_type: str = "none", period: str = "tick", count: int = -1,
                   fill_data: bool = False) -> DataFrame:
-    """Query stored history; returns stock_code, time and the chosen fields."""
-    rows = tk.range_select(ticks, symbols, start, end, None)
+    """Query stored history; returns stock_code, time and the chosen fields.
+
+    ``symbols`` is a list, or a DataFrame with a ``stock_code`` column (for example a
+    sector's members), applied as a broadcast semi-join.
+    """
+    if isinstance(symbols, DataFrame):
+        rows = tk.date_range_filter(
+            ticks.join(F.broadcast(symbols.select("stock_code").distinct()), "stock_code", "left_semi"), start, end)
+    else:
+        rows = tk.range_select(ticks, symbols, start, end, None)
     rows = adjust_prices(rows, actions, dividend_type)
     step = period_ms(period)
     if step is not None:

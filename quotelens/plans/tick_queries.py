@@ -199,11 +199,13 @@ def tick_replay_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tick_history_query(spark: SparkSession, base: str, fields=("open", "high", "low", "close", "volume"),
-                       symbols=("607100.SH", "004001.SZ"), start: str = "20250303", end: str = "20250314",
-                       dividend_type: str = "back", period: str = "1m", count: int = 50,
+                       sector: str = MAIN_BOARD_SECTOR, start: str = "20250303", end: str = "20250325",
+                       dividend_type: str = "back", period: str = "1m", count: int = 1000,
                        fill_data: bool = True) -> DataFrame:
-    """Stored history with every option at once: fields, symbols, dates, adjustment, period, count, gap fill."""
+    """Stored history with every option at once: fields, the symbols of a sector, dates, backward
+    adjustment, one-minute bars, the latest ``count`` bars per symbol and gap filling."""
     from quotelens.operators.history import history_query
+    members = tk.sector_members(read_table(spark, base, "sector_members"), sector)
     return history_query(_ticks(spark, base), read_table(spark, base, "corporate_actions"),
-                         fields=list(fields), symbols=list(symbols), start=start, end=end,
+                         fields=list(fields), symbols=members, start=start, end=end,
                          dividend_type=dividend_type, period=period, count=count, fill_data=fill_data)

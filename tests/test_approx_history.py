@@ -67,3 +67,11 @@ def test_history_bars_with_gap_fill(spark, sf001):
     assert day.count() == tq.daily_symbol_summary(spark, sf001).where("n_valid > 0").count()
     with pytest.raises(ValueError):
         hi.history_query(ticks, actions, period="7m", dividend_type="sideways")
+
+
+def test_registered_history_query_covers_sector(spark, sf001):
+    out = tq.tick_history_query(spark, sf001)
+    members = spark.read.parquet(f"{sf001}/sector_members.parquet").where(F.col("sector") == "沪深A股")
+    assert out.join(members, "stock_code", "left_anti").count() == 0
+    assert out.select("stock_code").distinct().count() == members.select("stock_code").distinct().count()
+    assert out.groupBy("stock_code").count().where("count > 1000").count() == 0

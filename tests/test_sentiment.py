@@ -46,3 +46,46 @@ def test_training_csv_with_byte_order_mark(spark, tmp_path):
     path.write_bytes("\ufeffid,message,label\n1,\"good, very good\",1\n2,bad,0\n3,meh,positive\n".encode("utf-8"))
     rows = se.training_rows(read_training_csv(spark, str(path))).collect()
     assert [(r.id, r.message, r.label) for r in rows] == [(1, "good, very good", 1), (2, "bad", 0)]
+
+
+def _predictions(spark, base, texts):
+    model = se.load_model(sq.fitted_model_path(spark, base))
+    df = spark.createDataFrame([(t,) for t in texts], "message string")
+    return {r.message: r.prediction for r in se.score(model, df).collect()}
+
+
+def test_tag_sentiment_and_returns_agree_with_scores(spark, sf001):
+    import datetime as dt
+    import bruteforce as bf
+    from test_posts import parse_iso
+    env = [e for e in bf.rows(sf001, "post_envelopes") if e["data"] and e["data"]["text"] is not None]
+    pred = _predictions(spark, sf001, sorted({e["data"]["text"] for e in env}))
+    want = {}
+    for e in env:
+        ts = parse_iso(e["data"]["created_at"])
+        if ts is None:
+            continue
+        day = (ts + dt.timedelta(hours=8)).date()
+        for tag in {(r["tag"] or "").strip() for r in (e["matching_rules"] or []) if r and r["tag"]} - {""}:
+            n, k = want.get((tag, day), (0, 0))
+            want[(tag, day)] = (n + 1, k + (pred[e["data"]["text"]] == 1.0))
+    got = {(r.tag, r.day): (r.n_posts, r.n_positive) for r in sq.tag_sentiment_daily(spark, sf001).collect()}
+    assert got == want
+    names = {r["stock_name"]: r["stock_code"] for r in bf.rows(sf001, "sector_members")}
+    joined = sq.sentiment_vs_returns(spark, sf001).collect()
+    assert joined
+    for r in joined:
+        tags = [t for t, c in names.items() if c == r.stock_code]
+        n = sum(want.get((t, r.trade_date), (0, 0))[0] for t in tags)
+        assert r.n_posts == n
+
+
+def test_sentiment_window_stream_matches_scores(spark, sf001):
+    from quotelens.plans import stream_queries
+    got = {r.window_start: (r.n, r.n_positive) for r in stream_queries.sentiment_window_stream(spark, sf001).collect()}
+    scored = sq.post_sentiment_batch(spark, sf001).select("partition", "offset", "prediction")
+    msgs = spark.read.parquet(f"{sf001}/post_messages.parquet").select("partition", "offset", "timestamp")
+    want = (scored.join(msgs, ["partition", "offset"])
+            .groupBy(F.window("timestamp", "10 minutes").start.alias("w"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("k")))
+    assert got == {r.w: (r.n, r.k) for r in want.collect()}
