@@ -47,9 +47,13 @@ def first_at_or_after(queries: DataFrame, candidates: DataFrame, value_col: str)
                                   F.col("_id").alias("_tie"), F.lit(None).cast(q_type).alias("_q"),
                                   F.struct(F.col("time").alias("t"), F.col("_id").alias("i"),
                                            F.col("_v").alias("v")).alias("_cand"))))
-    following = (Window.partitionBy(*key, "_minute").orderBy("_key", "_kind", "_tie")
-                 .rowsBetween(0, Window.unboundedFollowing))
-    level1 = (both.withColumn("_hit", F.first("_cand", ignorenulls=True).over(following))
+    # Walking the group in descending order, the first candidate at or after a query is the
+    # last candidate seen so far: a running frame, linear in the group size (a frame reaching
+    # to the end of the group would be recomputed for every row).
+    seen = (Window.partitionBy(*key, "_minute")
+            .orderBy(F.col("_key").desc(), F.col("_kind").desc(), F.col("_tie").desc())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    level1 = (both.withColumn("_hit", F.last("_cand", ignorenulls=True).over(seen))
               .where(F.col("_kind") == 0)
               .select(*key, "_minute", "_q", "_hit"))
 
