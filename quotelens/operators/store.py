@@ -129,3 +129,31 @@ def member_landing(landing: DataFrame, members: DataFrame, sector: str) -> DataF
     """Landing rows of the member symbols of a sector (members broadcast: bounded by the universe)."""
     syms = members.where(F.col("sector") == F.lit(sector)).select("stock_code").distinct()
     return landing.join(F.broadcast(syms), "stock_code", "left_semi")
+
+
+def symbol_tag(df: DataFrame, stock_code: str) -> DataFrame:
+    """Stamp every row with a symbol, replacing any existing stock_code."""
+    return df.withColumn("stock_code", F.lit(stock_code))
+
+
+def union_symbols(frames: dict[str, DataFrame]) -> DataFrame | None:
+    """UNION ALL of per-symbol frames, each stamped with its symbol; columns may differ.
+
+    Empty frames add nothing; missing columns become NULL. For many symbols stored
+    as one file each, prefer ``read_symbol_files``, which is a single scan.
+    """
+    out = None
+    for code, df in frames.items():
+        tagged = symbol_tag(df, code)
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
+def read_symbol_files(spark: SparkSession, paths: list[str],
+                      pattern: str = r"([0-9]{6}\.[A-Z]{2})(?!.*[0-9]{6}\.[A-Z]{2})") -> DataFrame:
+    """One Parquet scan over many per-symbol files, each row stamped with the symbol in its path.
+
+    The default pattern takes the last symbol-shaped name (such as 600036.SH) in the file path.
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(*paths)
+    return df.withColumn("stock_code", F.regexp_extract(F.col("_metadata.file_path"), pattern, 1))

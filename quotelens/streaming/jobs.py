@@ -148,17 +148,21 @@ def start_tick_stream_ingest(messages: DataFrame, store_path: str, quarantine_pa
 
 # ---- posts -------------------------------------------------------------------
 
-def clean_post_frame(messages: DataFrame) -> DataFrame:
-    """message, decoded value and the five cleaning columns of every post message with text."""
+def clean_post_frame(messages: DataFrame, drop_empty: bool = False) -> DataFrame:
+    """message, decoded value and the five cleaning columns of every post message with text.
+
+    Text that cleans to nothing keeps its row with tokens ``[""]`` unless ``drop_empty``.
+    """
     staged = (messages.select(codec.payload_text("value").alias("message"))
               .withColumn("value", codec.decode_message("message")))
-    return tx.clean_text(staged.where(F.col("value.message").isNotNull()), F.col("value.message"))
+    out = tx.clean_text(staged.where(F.col("value.message").isNotNull()), F.col("value.message"))
+    return out.where(F.col("trimmed") != F.lit("")) if drop_empty else out
 
 
 def start_post_clean_stream(messages: DataFrame, table_path: str, checkpoint: str,
-                            available_now: bool = False) -> StreamingQuery:
+                            available_now: bool = False, drop_empty: bool = False) -> StreamingQuery:
     """Append cleaned posts to a Parquet table (exactly once)."""
-    w = clean_post_frame(messages).writeStream.format("parquet").outputMode("append")
+    w = clean_post_frame(messages, drop_empty).writeStream.format("parquet").outputMode("append")
     return _start(w, checkpoint, available_now, path=table_path)
 
 

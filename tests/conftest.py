@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     session = build_session("quotelens-tests", master="local[*]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": work,
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
     })
     session.sparkContext.setLogLevel("ERROR")

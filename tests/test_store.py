@@ -85,3 +85,22 @@ def test_time_range_reads_prune(spark, tmp_path, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trade_date" in plan
     assert df.select("trade_date").distinct().count() == 1
+
+
+def test_union_and_multi_file_symbol_scan(spark, sf0001, tmp_path):
+    ticks = spark.read.parquet(os.path.join(sf0001, "quote_ticks.parquet"))
+    codes = [r[0] for r in ticks.select("stock_code").distinct().limit(3).collect()]
+    frames = {c: ticks.where(F.col("stock_code") == c).drop("stock_code", "openInt") for c in codes}
+    frames["000000.SZ"] = ticks.limit(0).drop("stock_code")
+    out = st.union_symbols(frames)
+    assert out.count() == ticks.where(F.col("stock_code").isin(codes)).count()
+    assert out.where(F.col("openInt").isNotNull()).count() == 0
+    paths = []
+    for c in codes:
+        p = str(tmp_path / f"{c}.parquet")
+        ticks.where(F.col("stock_code") == c).drop("stock_code").write.parquet(p)
+        paths.append(p)
+    scanned = st.read_symbol_files(spark, paths)
+    back = scanned.select(*ticks.columns)
+    assert back.exceptAll(ticks.where(F.col("stock_code").isin(codes))).count() == 0
+    assert back.count() == ticks.where(F.col("stock_code").isin(codes)).count()

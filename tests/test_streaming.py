@@ -157,3 +157,28 @@ def test_publish_stream_round_trips(spark, sf001, tmp_path):
     assert got.where(F.col("message").contains(",")).count() == 0
     back = got.select("message", codec.message_text("value").alias("parsed"))
     assert back.where(~F.col("message").eqNullSafe(F.col("parsed"))).count() == 0
+
+
+def test_console_sink_and_named_table(spark, sf001, tmp_path):
+    from quotelens.streaming.topics import console_sink
+    src = _source(spark, os.path.join(sf001, "post_messages.parquet"))
+    # Nothing is printed (every row filtered out), but the progress still counts the input rows.
+    q = console_sink(jobs.clean_post_frame(src).where("false"), checkpoint=str(tmp_path / "ck0"))
+    q.processAllAvailable()
+    progress = q.recentProgress
+    q.stop()
+    assert sum(p["numInputRows"] for p in progress) > 0
+    model_path = sq.fitted_model_path(spark, sf001)
+    q2 = jobs.start_post_sentiment_stream(spark, _source(spark, os.path.join(sf001, "post_messages.parquet")),
+                                          model_path, "tweets", str(tmp_path / "ck1"), available_now=True)
+    q2.awaitTermination()
+    assert q2.name == "tweets"
+    assert spark.table("tweets").count() == sq.post_sentiment_batch(spark, sf001).count()
+
+
+def test_drop_empty_tokens(spark, sf001):
+    msgs = spark.read.parquet(os.path.join(sf001, "post_messages.parquet"))
+    kept = jobs.clean_post_frame(msgs)
+    dropped = jobs.clean_post_frame(msgs, drop_empty=True)
+    assert dropped.where(F.array_contains("cleaned_data", "")).count() == 0
+    assert kept.count() - dropped.count() == kept.where(F.col("trimmed") == "").count()
