@@ -16,9 +16,13 @@ def decode_tick_messages(messages: DataFrame) -> DataFrame:
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
-    """Messages whose payload is not one JSON object, with partition, offset and the raw value."""
-    flag = codec.is_json_object(codec.payload_text("value"))
-    return messages.where(~flag).select("partition", "offset", "value")
+    """Messages whose payload is not one JSON object, with partition, offset and the raw value.
+
+    The schema parse decides most rows; only payloads it flags as corrupt get the
+    structural object check.
+    """
+    flagged = codec.decode_ticks(messages, keep=["partition", "offset", "value"], with_object_flag=True)
+    return flagged.where(~F.col("is_object")).select("partition", "offset", "value")
 
 
 def late_tick_report(messages: DataFrame, block: int = 4096) -> DataFrame:

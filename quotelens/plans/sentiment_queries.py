@@ -91,13 +91,14 @@ def post_sentiment_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _tag_day_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """One row per (post, tag) with the post's exchange day and predicted class; each post is scored once."""
     env = read_table(spark, base, "post_envelopes")
-    tagged = (env.where(F.col("data").isNotNull() & F.col("data.text").isNotNull())
-              .select(F.col("data.text").alias("text"), F.col("data.created_at").alias("created_at"),
-                      F.explode(ps.tx.trimmed_tags("matching_rules")).alias("tag"))
-              .withColumn("day", ps.exchange_day_of_iso("created_at"))
-              .where(F.col("day").isNotNull()))
-    return se.score(_model(spark, base), tagged, "text", keep=["tag", "day"])
+    posts = (env.where(F.col("data").isNotNull() & F.col("data.text").isNotNull())
+             .select(F.col("data.text").alias("text"), ps.exchange_day_of_iso("data.created_at").alias("day"),
+                     ps.tx.trimmed_tags("matching_rules").alias("tags"))
+             .where(F.col("day").isNotNull() & (F.size("tags") > 0)))
+    scored = se.score(_model(spark, base), posts, "text", keep=["day", "tags"])
+    return scored.select(F.explode("tags").alias("tag"), "day", "prediction")
 
 
 def tag_sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
