@@ -55,7 +55,7 @@ def obi_of_ladders(ask_vol: str | Column = "askVol", bid_vol: str | Column = "bi
     return order_book_imbalance(ladder_total(ask_vol), ladder_total(bid_vol))
 
 
-def with_factors(df, prefix_cols: bool = False):
+def with_factors(df):
     """Append total_askVol, total_bidVol, OBI and MicroPrice to a tick DataFrame.
 
     The totals are computed once and reused by OBI, so the ladder folds are not

@@ -8,8 +8,6 @@ sparse end to end.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Tokenizer
@@ -99,6 +97,3 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = TEXT_COL, keep: l
     out = model.transform(staged)
     return out.select(*keep, "prediction")
 
-
-def model_exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "metadata")) if "://" not in path else False

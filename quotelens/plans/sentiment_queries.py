@@ -13,7 +13,6 @@ from quotelens.functions import calendar as cal
 from quotelens.operators import posts as ps
 from quotelens.operators import sentiment as se
 from quotelens.operators import ticks as tk
-from quotelens.functions import factors as fx
 from quotelens.sources.tables import read_table
 
 HOLD_OUT_MODULUS = 5

@@ -45,7 +45,7 @@ def topic_source(spark: SparkSession, topic: str, fmt: str = "kafka", path: str
 
 def topic_sink(df: DataFrame, topic: str, checkpoint: str, fmt: str = "kafka", path: str | None = None,
                options: dict[str, str] | None = None, query_name: str | None = None):
-    """Start publishing the ``value`` (and optional ``key``) column of a stream to a topic.
+    """A stream writer (not yet started) publishing the ``value`` and optional ``key`` columns to a topic.
 
     Kafka is at-least-once; the file sink (any other format) is exactly-once.
     """

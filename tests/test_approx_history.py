@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-import bruteforce as bf
 from quotelens.functions import factors as fx
 from quotelens.operators import history as hi
 from quotelens.plans import tick_queries as tq
