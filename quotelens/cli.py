@@ -10,6 +10,7 @@ recorded topic files (``--source``). Streaming jobs run until stopped unless
 from __future__ import annotations
 
 import argparse
+import sys
 
 from quotelens.config import build_session
 
@@ -26,9 +27,9 @@ def _wait(query, args) -> None:
     query.awaitTermination()
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="quotelens")
-    sub = parser.add_subparsers(dest="job", required=True)
+def parser() -> argparse.ArgumentParser:
+    root = argparse.ArgumentParser(prog="quotelens")
+    sub = root.add_subparsers(dest="job", required=True)
 
     p = sub.add_parser("store-append", help="append a downloaded tick batch to the store as is")
     p.add_argument("--landing", required=True)
@@ -72,8 +73,12 @@ def main(argv: list[str] | None = None) -> None:
         if name == "ingest-stream":
             p.add_argument("--quarantine", required=True)
 
-    args = parser.parse_args(argv)
-    spark = build_session(f"quotelens-{args.job}")
+    return root
+
+
+def run(spark, argv: list[str]) -> None:
+    """Run one job with an existing session."""
+    args = parser().parse_args(argv)
     from quotelens.operators import sentiment as se
     from quotelens.operators import store as st
     from quotelens.streaming import jobs
@@ -111,7 +116,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest-stream":
         _wait(jobs.start_tick_stream_ingest(_topic(spark, args, args.topic), args.table, args.quarantine,
                                             args.checkpoint, available_now=args.once), args)
-    spark.stop()
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = parser().parse_args(argv)
+    spark = build_session(f"quotelens-{args.job}")
+    try:
+        run(spark, argv if argv is not None else sys.argv[1:])
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -232,14 +232,12 @@ def merge_into_post_table(spark, envelopes: DataFrame, root: str) -> DataFrame:
     input, so a failed merge leaves the previous version intact and readers never
     see a half-written table.
     """
+    from quotelens.sources.tables import read_if_exists
     current, version = None, 0
-    try:
-        existing = spark.read.parquet(root)
+    existing = read_if_exists(spark, root)
+    if existing is not None:
         version = existing.agg(F.max("version")).first()[0] or 0
         current = existing.where(F.col("version") == version).drop("version")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
     merged = merge_posts(current, envelopes)
     merged.write.mode("errorifexists").parquet(f"{root}/version={version + 1}")
     return post_table_view(spark.read.parquet(f"{root}/version={version + 1}"))

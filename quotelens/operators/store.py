@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quotelens.config import work_dir
 from quotelens.functions import calendar as cal
 from quotelens.schemas import LANDING_COLUMNS, TICK_COLUMNS
+from quotelens.sources.tables import read_if_exists
 
 STORE_COLUMNS = TICK_COLUMNS + ["trade_date"]
 
@@ -114,12 +115,7 @@ def ingest_new_ticks(spark: SparkSession, landing: DataFrame, store_paths: list[
     the store is not re-read after it changed.
     """
     work_dir(spark)
-    stores = []
-    for p in store_paths:
-        try:
-            stores.append(spark.read.parquet(p))
-        except Exception:
-            continue  # a store that does not exist yet holds nothing
+    stores = [df for df in (read_if_exists(spark, p) for p in store_paths) if df is not None]
     rows = new_ticks(landing, stores).checkpoint()
     write_store(rows, target_path)
     return rows

@@ -95,3 +95,13 @@ def collection_sink(df: DataFrame, path_or_options: str | dict, fmt: str = "parq
         writer.options(**path_or_options).save()
     else:
         writer.save(path_or_options)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet folder, or return None when it does not exist yet (or holds no files)."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise

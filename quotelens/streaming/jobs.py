@@ -20,6 +20,7 @@ from quotelens.operators import posts as ps
 from quotelens.operators import sentiment as se
 from quotelens.operators import store as st
 from quotelens.schemas import FACTOR_COLUMNS, TICK_COLUMNS
+from quotelens.sources.tables import read_if_exists
 from quotelens.streaming.upsert import upsert_writer
 
 
@@ -126,13 +127,9 @@ def ingest_batch_writer(store_path: str, quarantine_path: str):
                      .select("_id", "t.*")
                      .withColumn("trade_date", cal.trade_date("time"))
                      .select(*st.STORE_COLUMNS))
-            try:
-                stored = spark.read.parquet(store_path)
-                held = st.store_slice_for(stored, first).select("_id")
-                first = first.join(held, "_id", "left_anti")
-            except Exception as err:  # the store does not exist before the first batch
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
+            stored = read_if_exists(spark, store_path)
+            if stored is not None:
+                first = first.join(st.store_slice_for(stored, first).select("_id"), "_id", "left_anti")
             st.write_store(first, store_path)
         finally:
             decoded.unpersist()
