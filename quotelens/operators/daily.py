@@ -22,7 +22,14 @@ def _order_key() -> F.Column:
 
 
 def daily_symbol_summary(ticks: DataFrame) -> DataFrame:
-    """Daily open, high, low, close, last close, volume, turnover and VWAP per symbol."""
+    """Daily open, high, low, close, last close, volume, turnover and VWAP per symbol.
+
+    Open and close are chosen by (time, _id). The string in that ordering key makes
+    Spark aggregate by sorting each input partition rather than hashing; the exact
+    hash-only alternative would join the whole tick table back to per-day minimum
+    and maximum times, a second shuffle of the big side, which costs more than the
+    local sort.
+    """
     valid = fx.valid_price("lastPrice")
     vkey = F.when(valid, _order_key())
     vprice = F.when(valid, F.col("lastPrice"))
