@@ -77,21 +77,24 @@ def _null_safe_key(cols: list[str], left: DataFrame, right: DataFrame) -> Column
 
 
 def store_slice_for(store: DataFrame, landing: DataFrame) -> DataFrame:
-    """The part of the store that can hold the landing rows: only their trade dates.
+    """The part of the store that can hold the landing rows: only their trade dates and symbols.
 
     With a ``trade_date`` partition column the distinct landing dates (a handful per
     batch) prune partitions; otherwise the landing time span becomes a ``time`` range
     that Parquet statistics can skip on.
     """
+    # Only the landing batch's symbols matter; their set is bounded by the symbol universe.
+    symbols = F.broadcast(landing.select("stock_code").distinct())
     if "trade_date" in store.columns:
         dates = [r[0] for r in landing.select(cal.trade_date("time").alias("d")).distinct().collect()]
-        return store.where(F.col("trade_date").isin(dates))
+        return store.where(F.col("trade_date").isin(dates)).join(symbols, "stock_code", "left_semi")
     lo, hi = landing.agg(F.min("time"), F.max("time")).first()
     if lo is None:
         return store.limit(0)
     lo_ms = (lo + cal.EXCHANGE_UTC_OFFSET_MS) // cal.DAY_MS * cal.DAY_MS - cal.EXCHANGE_UTC_OFFSET_MS
     hi_ms = ((hi + cal.EXCHANGE_UTC_OFFSET_MS) // cal.DAY_MS + 1) * cal.DAY_MS - cal.EXCHANGE_UTC_OFFSET_MS
-    return store.where((F.col("time") >= F.lit(lo_ms)) & (F.col("time") < F.lit(hi_ms)))
+    return (store.where((F.col("time") >= F.lit(lo_ms)) & (F.col("time") < F.lit(hi_ms)))
+            .join(symbols, "stock_code", "left_semi"))
 
 
 def new_ticks(landing: DataFrame, stores: list[DataFrame]) -> DataFrame:

@@ -61,7 +61,7 @@ def symbol_filter(ticks: DataFrame, symbols: list[str] | None) -> DataFrame:
 
 
 def date_range_filter(ticks: DataFrame, start: str | None = None, end: str | None = None,
-                      date_col: str | None = None) -> DataFrame:
+                      date_col: str | None = "trade_date") -> DataFrame:
     """Keep ticks whose exchange trade date lies in [start, end] (yyyyMMdd, both included).
 
     An empty bound is open. With a ``trade_date`` partition column the filter prunes

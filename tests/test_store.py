@@ -104,3 +104,15 @@ def test_union_and_multi_file_symbol_scan(spark, sf0001, tmp_path):
     back = scanned.select(*ticks.columns)
     assert back.exceptAll(ticks.where(F.col("stock_code").isin(codes))).count() == 0
     assert back.count() == ticks.where(F.col("stock_code").isin(codes)).count()
+
+
+def test_range_select_prunes_partitioned_store(spark, sf0001, tmp_path):
+    from quotelens.operators.ticks import range_select
+    store = str(tmp_path / "store")
+    st.append_ticks(spark, os.path.join(sf0001, "tick_landing.parquet"), store)
+    df = range_select(spark.read.parquet(store), None, "20250324", "20250325", ["lastPrice"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trade_date" in plan
+    flat = range_select(spark.read.parquet(os.path.join(sf0001, "tick_landing.parquet")), None,
+                        "20250324", "20250325", ["lastPrice"])
+    assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
