@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.config import work_dir
 from quotelens.functions import codec
 from quotelens.schemas import TICK_COLUMNS
 
@@ -34,9 +35,13 @@ def late_tick_report(messages: DataFrame, block: int = 4096) -> DataFrame:
     taken from a per-block table, so one partition's history never lands in a
     single task.
     """
+    # Parse payloads once: the narrow decoded projection is checkpointed to the shared
+    # checkpoint folder and both branches below read it.
+    work_dir(messages.sparkSession)
     t = (codec.decode_ticks(messages, keep=["partition", "offset"])
          .where(F.col("time").isNotNull())
-         .select("partition", "offset", "time", F.floor(F.col("offset") / block).alias("_block")))
+         .select("partition", "offset", "time", F.floor(F.col("offset") / block).alias("_block"))
+         .checkpoint())
     per_block = t.groupBy("partition", "_block").agg(F.max("time").alias("_bmax"))
     earlier_blocks = (Window.partitionBy("partition").orderBy("_block")
                       .rowsBetween(Window.unboundedPreceding, -1))
