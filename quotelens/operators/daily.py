@@ -143,15 +143,17 @@ def _members(members: DataFrame) -> DataFrame:
 
 
 def sector_daily_imbalance(ticks: DataFrame, members: DataFrame) -> DataFrame:
-    """Tick count, member symbols with ticks and mean imbalance per sector and trading day."""
-    per_symbol = (ticks.where(fx.valid_price("lastPrice"))
-                  .select("stock_code", cal.trade_date("time").alias("trade_date"), fx.obi_of_ladders().alias("OBI"))
-                  .groupBy(*KEY)
-                  .agg(F.count(F.lit(1)).alias("n"), F.count("OBI").alias("n_obi"), F.sum("OBI").alias("sum_obi")))
-    return (per_symbol.join(_members(members), "stock_code")
+    """Tick count, member symbols with ticks and mean imbalance per sector and trading day.
+
+    The members join is a map-side broadcast join, so ticks are never shuffled for it;
+    the aggregation then pre-reduces on the map side as usual.
+    """
+    valid = (ticks.where(fx.valid_price("lastPrice"))
+             .select("stock_code", cal.trade_date("time").alias("trade_date"), fx.obi_of_ladders().alias("OBI")))
+    return (valid.join(_members(members), "stock_code")
             .groupBy("sector", "trade_date")
-            .agg(F.sum("n").alias("n_ticks"), F.count(F.lit(1)).alias("n_symbols"),
-                 F.try_divide(F.sum("sum_obi"), F.sum("n_obi")).alias("avg_obi")))
+            .agg(F.count(F.lit(1)).alias("n_ticks"), F.count_distinct("stock_code").alias("n_symbols"),
+                 F.avg("OBI").alias("avg_obi")))
 
 
 def sector_daily_turnover(ticks: DataFrame, members: DataFrame) -> DataFrame:
