@@ -23,3 +23,15 @@ def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     df = spark.read.parquet(path)
     latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], out: str) -> DataFrame:
+    """Rewrite the current rows of an upsert table into one folder (as batch 0 of a new table).
+
+    A long-running stream leaves one small folder per micro-batch; readers of the
+    compacted table pay one scan instead of many. Writes to ``out`` only, never
+    touching the live table.
+    """
+    current = read_current(spark, path, keys).withColumn("batch_id", F.lit(0).cast("long"))
+    current.write.mode("errorifexists").partitionBy("batch_id").parquet(out)
+    return read_current(spark, out, keys)

@@ -181,3 +181,14 @@ def test_drop_empty_tokens(spark, sf001):
     dropped = jobs.clean_post_frame(msgs, drop_empty=True)
     assert dropped.where(F.array_contains("cleaned_data", "")).count() == 0
     assert kept.count() - dropped.count() == kept.where(F.col("trimmed") == "").count()
+
+
+def test_upsert_compaction_keeps_current_rows(spark, sf001, tmp_path):
+    from quotelens.streaming.upsert import compact
+    src = str(tmp_path / "ticks")
+    _split_topic(sf001, "tick_messages", src, 3)
+    out, ck = str(tmp_path / "latest"), str(tmp_path / "ck")
+    jobs.start_upsert_stream(jobs.latest_factor_frame(_source(spark, src)), out, ck, available_now=True).awaitTermination()
+    live = read_current(spark, out, ["stock_code"])
+    packed = compact(spark, out, ["stock_code"], str(tmp_path / "packed"))
+    assert _rows(packed.select(*live.columns)) == _rows(live)
