@@ -56,3 +56,16 @@ def late_tick_report(messages: DataFrame, block: int = 4096) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
                  F.coalesce(F.max(F.when(late, F.col("_prev") - F.col("time"))), F.lit(0)).cast("long")
                  .alias("max_lateness_ms")))
+
+
+def decode_with_quarantine(messages: DataFrame, out_path: str) -> str:
+    """Decode every tick message in one pass into a table partitioned by ``is_object``.
+
+    Rows that are not JSON objects keep their raw ``value``, so the folder
+    ``is_object=false`` is the quarantine (partition, offset and raw value); the
+    ``is_object=true`` folder holds the decoded ticks. Returns ``out_path``.
+    """
+    decoded = codec.decode_ticks(messages, keep=["partition", "offset", "value"], with_object_flag=True)
+    (decoded.withColumn("value", F.when(~F.col("is_object"), F.col("value")))
+     .write.mode("errorifexists").partitionBy("is_object").parquet(out_path))
+    return out_path

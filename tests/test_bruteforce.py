@@ -125,3 +125,14 @@ def test_replay_numbering_small_buckets(spark, sf001):
     fine = sequence_within(ticks, "stock_code", F.floor(F.col("time") / 1000), [F.col("time"), F.col("_id")])
     coarse = sequence_within(ticks, "stock_code", F.lit(0), [F.col("time"), F.col("_id")])
     assert fine.select("_id", "seq").exceptAll(coarse.select("_id", "seq")).count() == 0
+
+
+def test_quarantine_folder_holds_non_objects(spark, odd, tmp_path):
+    out = str(tmp_path / "decoded")
+    mq.tick_payload_decode(spark, odd, out_path=out)
+    bad = spark.read.parquet(f"{out}/is_object=false")
+    raw = bf.rows(odd, "tick_messages")
+    want = sorted((m["partition"], m["offset"], None if m["value"] is None else bytes(m["value"]))
+                  for m in raw if not bf.decode_tick(m["value"])[0])
+    got = sorted((r.partition, r.offset, None if r.value is None else bytes(r.value)) for r in bad.collect())
+    assert got == want
