@@ -48,7 +48,7 @@ def norm(v, digits: int = 10):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple((k, norm(x, digits)) for k, x in v.items())
+        return tuple(norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, digits) for x in v)
     return v
