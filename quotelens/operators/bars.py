@@ -52,22 +52,26 @@ def gap_filled_bars(ticks: DataFrame, period_ms: int = cal.MINUTE_MS) -> DataFra
     """Bars with every missing period between a symbol's first and last bar of a day added.
 
     A filled bar takes the previous bar's close as open, high, low and close, with
-    zero volume, turnover and ticks. The gaps are found with ``lead`` over the day's
-    bars and generated with ``sequence``; no join is needed.
+    zero volume, turnover and ticks. Each bar emits itself followed by the empty
+    periods up to the day's next bar (found with ``lead``), in one array that is
+    exploded, so the bars are computed once and no join is needed.
     """
     bars = period_bars(ticks, period_ms, keep_day=True)
     nxt = Window.partitionBy("stock_code", "trade_date").orderBy("_bar_ms")
     with_next = bars.withColumn("_next_ms", F.lead("_bar_ms").over(nxt))
-    real = with_next.select(*BAR_COLUMNS, F.lit(False).alias("filled"))
-    gaps = (with_next.where(F.col("_next_ms") > F.col("_bar_ms") + period_ms)
-            .select("stock_code", "close",
-                    F.explode(F.sequence(F.col("_bar_ms") + period_ms, F.col("_next_ms") - period_ms,
-                                         F.lit(period_ms).cast("long"))).alias("_ms"))
-            .select("stock_code", F.timestamp_millis("_ms").alias("bar_start"),
-                    F.col("close").alias("open"), F.col("close").alias("high"), F.col("close").alias("low"),
-                    "close", F.lit(0).cast("long").alias("volume"), F.lit(0.0).alias("amount"),
-                    F.lit(0).cast("long").alias("ticks"), F.lit(True).alias("filled")))
-    return real.unionByName(gaps)
+    fields = ["_ms", "open", "high", "low", "close", "volume", "amount", "ticks", "filled"]
+    real = F.struct(F.col("_bar_ms").alias("_ms"), "open", "high", "low", "close", "volume", "amount", "ticks",
+                    F.lit(False).alias("filled"))
+    gap_ms = F.when(F.col("_next_ms") > F.col("_bar_ms") + period_ms,
+                    F.sequence(F.col("_bar_ms") + period_ms, F.col("_next_ms") - period_ms,
+                               F.lit(period_ms).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    gaps = F.transform(gap_ms, lambda ms: F.struct(
+        ms.alias("_ms"), F.col("close").alias("open"), F.col("close").alias("high"), F.col("close").alias("low"),
+        F.col("close").alias("close"), F.lit(0).cast("long").alias("volume"), F.lit(0.0).alias("amount"),
+        F.lit(0).cast("long").alias("ticks"), F.lit(True).alias("filled")))
+    rows = with_next.select("stock_code", F.explode(F.concat(F.array(real), gaps)).alias("_b"))
+    return rows.select("stock_code", F.timestamp_millis("_b._ms").alias("bar_start"),
+                       *[F.col(f"_b.{f}").alias(f) for f in fields[1:]])
 
 
 def day_bars(ticks: DataFrame) -> DataFrame:
