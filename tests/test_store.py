@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import norm
@@ -69,12 +70,18 @@ def test_restart_after_partial_run_adds_each_row_once(spark, sf001, tmp_path):
     assert final.count() == final.select("_id").distinct().count() == partial.count()
 
 
-def test_sector_ingest_only_members(spark, sf001):
-    got = sq.sector_incremental_ingest(spark, sf001)
-    members = spark.read.parquet(os.path.join(sf001, "sector_members.parquet")) \
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sector_ingest_matches_definition(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = sq.sector_incremental_ingest(spark, base)
+    members = spark.read.parquet(os.path.join(base, "sector_members.parquet")) \
         .where(F.col("sector") == "沪深A股").select("stock_code")
     assert got.join(members, "stock_code", "left_anti").count() == 0
-    assert got.count() > 0
+    landing = spark.read.parquet(os.path.join(base, "tick_landing.parquet")).join(members, "stock_code", "left_semi")
+    stored = spark.read.parquet(os.path.join(base, "quote_ticks.parquet")).select(*LANDING_COLUMNS)
+    want = landing.select(*LANDING_COLUMNS).distinct().exceptAll(stored.distinct())
+    assert got.count() > 0 and _content(got) == _content(want)
+    assert got.select("_id").distinct().count() == got.count()
 
 
 def test_time_range_reads_prune(spark, tmp_path, sf0001):

@@ -153,6 +153,8 @@ def test_publish_stream_round_trips(spark, sf001, tmp_path):
     out, ck = str(tmp_path / "topic"), str(tmp_path / "ck")
     jobs.start_post_publish_stream(env, "twitter", ck, fmt="parquet", path=out, available_now=True).awaitTermination()
     got = spark.read.parquet(out)
+    stored = spark.read.parquet(os.path.join(sf001, "post_envelopes.parquet"))
+    assert got.count() == stored.where(F.col("data").isNotNull() & F.col("data.text").isNotNull()).count()
     assert got.where(F.col("message").contains(",")).count() == 0
     back = got.select("message", codec.message_text("value").alias("parsed"))
     assert back.where(~F.col("message").eqNullSafe(F.col("parsed"))).count() == 0
