@@ -17,11 +17,12 @@ from quotelens.schemas import BROKER_SCHEMA
 
 def topic_source(spark: SparkSession, topic: str, fmt: str = "kafka", path: str | None = None,
                  starting_offsets: str = "earliest", schema=BROKER_SCHEMA,
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None, glob: str | None = None) -> DataFrame:
     """A streaming DataFrame with the broker columns of one topic.
 
-    Kafka: subscribes to ``topic`` from ``starting_offsets``. Files: ``path`` is a file
-    or folder of recorded messages (Parquet or JSON lines) of that topic.
+    Kafka: subscribes to ``topic`` from ``starting_offsets``. Files: ``path`` is a folder
+    of recorded messages (Parquet or JSON lines) of that topic, optionally narrowed by
+    the file-name pattern ``glob``; a local single file is read as its folder plus its name.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -32,8 +33,8 @@ def topic_source(spark: SparkSession, topic: str, fmt: str = "kafka", path: str
         return reader.load()
     if path is None:
         raise ValueError("a file-backed topic needs a path")
-    folder, glob = path, None
-    if os.path.isfile(path) or path.endswith(".parquet") and not os.path.isdir(path):
+    folder = path
+    if glob is None and os.path.isfile(path):
         folder, glob = os.path.dirname(path), os.path.basename(path)
     reader = spark.readStream.format(fmt).schema(schema)
     if glob:
