@@ -74,3 +74,15 @@ def test_registered_history_query_covers_sector(spark, sf001):
     assert out.join(members, "stock_code", "left_anti").count() == 0
     assert out.select("stock_code").distinct().count() == members.select("stock_code").distinct().count()
     assert out.groupBy("stock_code").count().where("count > 1000").count() == 0
+
+
+def test_history_forward_adjustment_and_five_minute_bars(spark, sf001):
+    ticks = spark.read.parquet(f"{sf001}/quote_ticks.parquet")
+    actions = spark.read.parquet(f"{sf001}/corporate_actions.parquet")
+    fwd = hi.history_query(ticks, actions, fields=["_id", "lastPrice"], dividend_type="front")
+    adj = tq.price_adjusted_ticks(spark, sf001).select("_id", F.col("lastPrice_fwd").alias("lastPrice"))
+    assert fwd.join(adj, "_id").where(~fwd["lastPrice"].eqNullSafe(adj["lastPrice"])).count() == 0
+    five = hi.history_query(ticks, actions, period="5m", fields=["open", "close", "ticks"])
+    assert five.where(F.pmod("time", F.lit(300000)) != 0).count() == 0
+    valid = ticks.where(fx.valid_price())
+    assert five.agg(F.sum("ticks")).first()[0] == valid.count()
