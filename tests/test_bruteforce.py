@@ -136,3 +136,39 @@ def test_quarantine_folder_holds_non_objects(spark, odd, tmp_path):
                   for m in raw if not bf.decode_tick(m["value"])[0])
     got = sorted((r.partition, r.offset, None if r.value is None else bytes(r.value)) for r in bad.collect())
     assert got == want
+
+
+def _py_factors(t):
+    def total(v):
+        if v is None or any(x is None for x in v):
+            return None
+        return sum(v)
+    a, b = total(t["askVol"]), total(t["bidVol"])
+    obi = None if a is None or b is None or a + b == 0 else (a - b) / (a + b)
+    first = [None if not t[k] else t[k][0] for k in ("askPrice", "bidPrice", "askVol", "bidVol")]
+    if any(x is None for x in first) or first[2] + first[3] == 0:
+        mp = None
+    else:
+        mp = (first[0] * first[3] + first[1] * first[2]) / (first[2] + first[3])
+    return obi, mp
+
+
+def test_latest_factor_per_symbol_stream(spark, sf001):
+    from quotelens.plans import stream_queries
+    best = {}
+    for m in bf.rows(sf001, "tick_messages"):
+        ok, t = bf.decode_tick(m["value"])
+        p = t["lastPrice"]
+        if not ok or p is None or math.isnan(p) or p <= 0 or t["time"] is None or t["stock_code"] is None:
+            continue
+        rank = (t["time"], (t["_id"] is not None, t["_id"] or ""), m["timestamp"], m["partition"], m["offset"])
+        if t["stock_code"] not in best or rank > best[t["stock_code"]][0]:
+            best[t["stock_code"]] = (rank, t)
+    got = {r.stock_code: r for r in stream_queries.latest_factor_per_symbol_stream(spark, sf001).collect()}
+    assert set(got) == set(best)
+    for code, (_, t) in best.items():
+        obi, mp = _py_factors(t)
+        r = got[code]
+        assert (r.time, r._id, r.lastPrice) == (t["time"], t["_id"], t["lastPrice"])
+        assert (r.OBI is None and obi is None) or math.isclose(r.OBI, obi, rel_tol=1e-12)
+        assert (r.MicroPrice is None and mp is None) or math.isclose(r.MicroPrice, mp, rel_tol=1e-12)

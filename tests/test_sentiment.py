@@ -89,3 +89,22 @@ def test_sentiment_window_stream_matches_scores(spark, sf001):
             .groupBy(F.window("timestamp", "10 minutes").start.alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("k")))
     assert got == {r.w: (r.n, r.k) for r in want.collect()}
+
+
+def test_daily_return_of_latest_valid_tick(spark, sf001):
+    import datetime as dt
+    import math
+    import bruteforce as bf
+    latest = {}
+    for t in bf.rows(sf001, "quote_ticks"):
+        p = t["lastPrice"]
+        if p is None or math.isnan(p) or p <= 0:
+            continue
+        day = (t["time"] + 8 * 3600 * 1000) // 86_400_000
+        key = (t["stock_code"], day)
+        if key not in latest or (t["time"], t["_id"]) > (latest[key]["time"], latest[key]["_id"]):
+            latest[key] = t
+    for r in sq.sentiment_vs_returns(spark, sf001).collect():
+        t = latest[(r.stock_code, (r.trade_date - dt.date(1970, 1, 1)).days)]
+        want = None if not t["lastClose"] else t["lastPrice"] / t["lastClose"] - 1
+        assert (r.daily_return is None and want is None) or math.isclose(r.daily_return, want, rel_tol=1e-12)
