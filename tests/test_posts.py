@@ -140,3 +140,14 @@ def test_approx_distinct_terms_within_bounds(spark, sf001):
     close = [abs(got[t][1] - len(s)) <= 0.05 * len(s) for t, (n, s) in exact.items()]
     assert all(got[t][0] == n for t, (n, s) in exact.items())
     assert sum(close) >= 0.95 * len(close)
+
+
+def test_archive_writes_unescaped_utf8(spark, sf0001, tmp_path):
+    from quotelens.sources.tables import write_json_archive
+    env = spark.read.parquet(f"{sf0001}/post_envelopes.parquet")
+    out = tmp_path / "archive"
+    write_json_archive(env, str(out))
+    text = "".join(p.read_text(encoding="utf-8") for p in out.glob("part-*.json"))
+    assert any(ord(ch) > 0x4E00 for ch in text)
+    assert "\\u" not in text.replace("\\\\u", "")
+    assert len(text.strip().splitlines()) == env.count()
