@@ -25,6 +25,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parsed_once(parsed: Column) -> Column:
+    """Produce a parse result from a generator, so that it is computed once per row.
+
+    A filter on parsed fields would otherwise be pushed below the projection that
+    parses, copying the (non-code-generated) parse into the filter and running it
+    again there. Filters on a generator's output stay above it. Use as the single
+    generator of a ``select``.
+    """
+    return F.explode(F.array(parsed))
+
+
 def payload_text(value: str | Column = "value") -> Column:
     """Binary payload as a string, invalid UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(_col(value).cast("string"))
@@ -55,7 +66,7 @@ def decode_ticks(df: DataFrame, value: str = "value", keep: list[str] | None = N
     text = payload_text(value)
     parsed = F.from_json(text, _TICK_PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
                                                    "allowNonNumericNumbers": "true"})
-    staged = df.select(*keep, text.alias("_payload"), parsed.alias("_tick"))
+    staged = df.select(*keep, text.alias("_payload"), parsed_once(parsed).alias("_tick"))
     obj = is_json_object("_payload", F.col("_tick"))
     fields = [F.when(F.col("_is_object"), F.col("_tick")[name]).alias(name) for name in TICK_COLUMNS]
     out = staged.withColumn("_is_object", obj).select(*keep, F.col("_is_object").alias("is_object"), *fields)

@@ -211,7 +211,7 @@ def decode_post_messages(messages: DataFrame, keep: list[str] | None = None) ->
     keep = keep or []
     payload = codec.payload_text("value")
     return messages.select(*keep, payload.alias("message")) \
-        .withColumn("text", codec.decode_message("message")["message"])
+        .select(*keep, "message", codec.parsed_once(codec.decode_message("message")["message"]).alias("text"))
 
 
 def route_envelopes(validated: DataFrame, post_path: str, quarantine_path: str, mode: str = "append") -> None:

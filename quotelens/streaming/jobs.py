@@ -151,7 +151,7 @@ def clean_post_frame(messages: DataFrame, drop_empty: bool = False) -> DataFrame
     Text that cleans to nothing keeps its row with tokens ``[""]`` unless ``drop_empty``.
     """
     staged = (messages.select(codec.payload_text("value").alias("message"))
-              .withColumn("value", codec.decode_message("message")))
+              .select("message", codec.parsed_once(codec.decode_message("message")).alias("value")))
     out = tx.clean_text(staged.where(F.col("value.message").isNotNull()), F.col("value.message"))
     return out.where(F.col("trimmed") != F.lit("")) if drop_empty else out
 
@@ -166,7 +166,7 @@ def start_post_clean_stream(messages: DataFrame, table_path: str, checkpoint: st
 def post_text_frame(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decoded post text of every message that carries one."""
     keep = keep or []
-    return (messages.select(*keep, codec.message_text("value").alias("message"))
+    return (messages.select(*keep, codec.parsed_once(codec.message_text("value")).alias("message"))
             .where(F.col("message").isNotNull()))
 
 

@@ -43,3 +43,16 @@ def test_collection_scan_and_sink_round_trip(spark, sf0001, tmp_path):
     assert by_col.count() == ticks.where("stockStatus = 3").count()
     none = collection_scan(spark, path, {"stock_code": code, "stockStatus": None})
     assert none.count() == 0
+
+
+def test_payloads_are_parsed_once(spark, sf0001):
+    from quotelens.operators import posts as ps
+    from quotelens.streaming import jobs
+    ticks = spark.read.parquet(f"{sf0001}/tick_messages.parquet")
+    posts = spark.read.parquet(f"{sf0001}/post_messages.parquet")
+    frames = [jobs.tick_factor_frame(ticks), jobs.signal_frame(ticks), jobs.clean_post_frame(posts),
+              jobs.post_text_frame(posts),
+              ps.decode_post_messages(posts).where("text IS NOT NULL")]
+    for frame in frames:
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, plan
