@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelens.functions.once import once
 from quotelens.schemas import MESSAGE_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 
 _CORRUPT = "_corrupt_record"
@@ -26,14 +27,8 @@ def _col(c: str | Column) -> Column:
 
 
 def parsed_once(parsed: Column) -> Column:
-    """Produce a parse result from a generator, so that it is computed once per row.
-
-    A filter on parsed fields would otherwise be pushed below the projection that
-    parses, copying the (non-code-generated) parse into the filter and running it
-    again there. Filters on a generator's output stay above it. Use as the single
-    generator of a ``select``.
-    """
-    return F.explode(F.array(parsed))
+    """A parse result produced once per row, so later filters on its fields do not parse again."""
+    return once(parsed)
 
 
 def payload_text(value: str | Column = "value") -> Column:

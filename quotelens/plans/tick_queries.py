@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
 from quotelens.functions import factors as fx
+from quotelens.functions.once import once
 from quotelens.operators import adjust, bars, daily, ticks as tk
 from quotelens.operators.forward import first_at_or_after
 from quotelens.operators.replay import replay_messages
@@ -164,12 +165,14 @@ def adjusted_daily_bars(spark: SparkSession, base: str) -> DataFrame:
 def obi_forward_returns(spark: SparkSession, base: str, horizon_ms: int = 60_000) -> DataFrame:
     """Mean forward return one minute ahead per imbalance decile."""
     valid = tk.valid_ticks(_ticks(spark, base)).select(
-        "stock_code", cal.trade_date("time").alias("trade_date"), "time", "_id", "lastPrice",
-        fx.obi_of_ladders().alias("OBI"))
-    queries = valid.where(F.col("OBI").isNotNull()).select(
-        "stock_code", "trade_date", F.col("_id").alias("qid"), (F.col("time") + horizon_ms).alias("target"),
-        "lastPrice", "OBI")
-    fwd = first_at_or_after(queries, valid, "lastPrice").where(F.col("fwd_value").isNotNull())
+        "stock_code", cal.trade_date("time").alias("trade_date"), "time", "_id", "lastPrice", "askVol", "bidVol")
+    # Only the query side needs the imbalance; candidates stay narrow.
+    queries = (valid.select("stock_code", "trade_date", F.col("_id").alias("qid"),
+                            (F.col("time") + horizon_ms).alias("target"), "lastPrice",
+                            once(fx.obi_of_ladders()).alias("OBI"))
+               .where(F.col("OBI").isNotNull()))
+    candidates = valid.select("stock_code", "trade_date", "time", "_id", "lastPrice")
+    fwd = first_at_or_after(queries, candidates, "lastPrice").where(F.col("fwd_value").isNotNull())
     bucket = F.least(F.floor((F.col("OBI") + 1) * 5).cast("int"), F.lit(9))
     return (fwd.select(bucket.alias("bucket"), (F.col("fwd_value") / F.col("lastPrice") - 1).alias("ret"), "OBI")
             .groupBy("bucket")
@@ -178,7 +181,7 @@ def obi_forward_returns(spark: SparkSession, base: str, horizon_ms: int = 60_000
 
 def approx_obi_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of imbalance per symbol (mergeable sketches)."""
-    obi = tk.valid_ticks(_ticks(spark, base)).select("stock_code", fx.obi_of_ladders().alias("OBI")) \
+    obi = tk.valid_ticks(_ticks(spark, base)).select("stock_code", once(fx.obi_of_ladders()).alias("OBI")) \
         .where(F.col("OBI").isNotNull())
     q = F.percentile_approx("OBI", [0.5, 0.9], accuracy)
     return (obi.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
