@@ -71,7 +71,8 @@ def test_post_clean_and_signal_streams_equal_batch(spark, sf001, tmp_path):
     tsrc = str(tmp_path / "ticks")
     _split_topic(sf001, "tick_messages", tsrc, 3)
     out2, ck2 = str(tmp_path / "sig"), str(tmp_path / "ck2")
-    jobs.start_signal_stream(_source(spark, tsrc), out2, ck2, available_now=True).awaitTermination()
+    for _ in range(2):
+        jobs.start_signal_stream(_source(spark, tsrc), out2, ck2, available_now=True).awaitTermination()
     batch2 = jobs.signal_frame(spark.read.parquet(os.path.join(sf001, "tick_messages.parquet")))
     assert _rows(spark.read.parquet(out2).select(*batch2.columns)) == _rows(batch2)
     with pytest.raises(ValueError):
@@ -104,7 +105,9 @@ def test_stateful_streams_keep_state_across_restart(spark, sf001, tmp_path):
     psrc = str(tmp_path / "posts")
     _split_topic(sf001, "post_messages", psrc, 3)
     out3, ck3 = str(tmp_path / "rate"), str(tmp_path / "ck3")
-    jobs.start_upsert_stream(jobs.post_rate_frame(_source(spark, psrc)), out3, ck3, available_now=True).awaitTermination()
+    for _ in range(2):
+        jobs.start_upsert_stream(jobs.post_rate_frame(_source(spark, psrc)), out3, ck3,
+                                 available_now=True).awaitTermination()
     rate = read_current(spark, out3, ["window_start"])
     pm = spark.read.parquet(os.path.join(sf001, "post_messages.parquet"))
     want3 = (pm.select(F.window("timestamp", "10 minutes").start.alias("window_start"),
@@ -151,7 +154,8 @@ def test_publish_stream_round_trips(spark, sf001, tmp_path):
     env = topic_source(spark, "e", fmt="parquet", path=os.path.join(sf001, "post_envelopes.parquet"),
                        schema=spark.read.parquet(os.path.join(sf001, "post_envelopes.parquet")).schema)
     out, ck = str(tmp_path / "topic"), str(tmp_path / "ck")
-    jobs.start_post_publish_stream(env, "twitter", ck, fmt="parquet", path=out, available_now=True).awaitTermination()
+    for _ in range(2):
+        jobs.start_post_publish_stream(env, "twitter", ck, fmt="parquet", path=out, available_now=True).awaitTermination()
     got = spark.read.parquet(out)
     stored = spark.read.parquet(os.path.join(sf001, "post_envelopes.parquet"))
     assert got.count() == stored.where(F.col("data").isNotNull() & F.col("data.text").isNotNull()).count()
@@ -194,3 +198,17 @@ def test_upsert_compaction_keeps_current_rows(spark, sf001, tmp_path):
     live = read_current(spark, out, ["stock_code"])
     packed = compact(spark, out, ["stock_code"], str(tmp_path / "packed"))
     assert _rows(packed.select(*live.columns)) == _rows(live)
+
+
+def test_sentiment_window_stream_restart(spark, sf001, tmp_path):
+    from quotelens.operators import sentiment as se
+    model = se.load_model(sq.fitted_model_path(spark, sf001))
+    src = str(tmp_path / "posts")
+    _split_topic(sf001, "post_messages", src, 3)
+    out, ck = str(tmp_path / "win"), str(tmp_path / "ck")
+    for _ in range(2):
+        jobs.start_upsert_stream(jobs.sentiment_window_frame(_source(spark, src), model), out, ck,
+                                 available_now=True).awaitTermination()
+    got = read_current(spark, out, ["window_start"])
+    batch = jobs.sentiment_window_frame(spark.read.parquet(os.path.join(sf001, "post_messages.parquet")), model)
+    assert _rows(got.select(*batch.columns)) == _rows(batch)
