@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
 from quotelens.functions import codec, text as tx
+from quotelens.functions.once import once
 
 
 def envelope_texts(envelopes: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def exchange_day_of_iso(c: str | Column, strict: bool = False) -> Column:
 def tag_post_counts_daily(envelopes: DataFrame) -> DataFrame:
     """Envelope rows and distinct posts per tag and exchange-calendar day."""
     return (_tagged(envelopes)
-            .select("tag", exchange_day_of_iso("data.created_at").alias("day"), F.col("data.id").alias("post_id"))
+            .select("tag", F.col("data.id").alias("post_id"), once(exchange_day_of_iso("data.created_at")).alias("day"))
             .where(F.col("day").isNotNull())
             .groupBy("tag", "day")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("post_id").alias("n_posts")))
