@@ -67,6 +67,8 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--once", action="store_true", help="process what is available, then stop")
         if name == "score-posts":
             p.add_argument("--model", required=True)
+            p.add_argument("--text", default="message", choices=["message", "payload", "trimmed"],
+                           help="text the model reads: decoded text, raw payload or cleaned text")
         if name == "signals":
             p.add_argument("--buy-below", type=float, default=-0.3)
             p.add_argument("--sell-above", type=float, default=0.3)
@@ -106,7 +108,7 @@ def run(spark, argv: list[str]) -> None:
                                            available_now=args.once), args)
     elif args.job == "score-posts":
         _wait(jobs.start_post_sentiment_stream(spark, _topic(spark, args, args.topic), args.model, args.table,
-                                               args.checkpoint, available_now=args.once), args)
+                                               args.checkpoint, available_now=args.once, text_col=args.text), args)
     elif args.job == "tick-factors":
         _wait(jobs.start_tick_factor_stream(_topic(spark, args, args.topic), args.table, args.checkpoint,
                                             available_now=args.once), args)

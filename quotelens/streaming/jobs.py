@@ -170,19 +170,34 @@ def post_text_frame(messages: DataFrame, keep: list[str] | None = None) -> DataF
             .where(F.col("message").isNotNull()))
 
 
-def sentiment_frame(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    """message (the decoded text) and its predicted class."""
-    return se.score(model, post_text_frame(messages), "message", keep=["message"])
+SCORED_TEXTS = ("message", "payload", "trimmed")
+
+
+def sentiment_frame(messages: DataFrame, model: PipelineModel, text_col: str = "message") -> DataFrame:
+    """message (the decoded text) and the predicted class of the chosen text.
+
+    ``text_col`` picks what the model reads: "message" (decoded text, prepared as in
+    training), "payload" (the raw JSON payload string) or "trimmed" (the cleaned,
+    letter-only text). Rows are those with decoded text in every case.
+    """
+    if text_col not in SCORED_TEXTS:
+        raise ValueError(f"text_col must be one of {SCORED_TEXTS}")
+    if text_col == "message":
+        return se.score(model, post_text_frame(messages), "message", keep=["message"])
+    cleaned = clean_post_frame(messages).select(F.col("value.message").alias("decoded"),
+                                                F.col("message").alias("payload"), "trimmed")
+    return se.score(model, cleaned, text_col, keep=["decoded"]).withColumnRenamed("decoded", "message")
 
 
 def start_post_sentiment_stream(spark: SparkSession, messages: DataFrame, model_path: str, table: str,
-                                checkpoint: str, available_now: bool = False) -> StreamingQuery:
+                                checkpoint: str, available_now: bool = False,
+                                text_col: str = "message") -> StreamingQuery:
     """Score each post with the saved model (loaded once) into a named table.
 
     ``table`` is a catalog table name, or a folder path for a path-based table.
     """
     model = se.load_model(model_path)
-    w = sentiment_frame(messages, model).writeStream.outputMode("append")
+    w = sentiment_frame(messages, model, text_col).writeStream.outputMode("append")
     name = table.rstrip("/").split("/")[-1]
     if "/" in table:
         return _start(w.format("parquet"), checkpoint, available_now, query_name=name, path=table)

@@ -212,3 +212,16 @@ def test_sentiment_window_stream_restart(spark, sf001, tmp_path):
     got = read_current(spark, out, ["window_start"])
     batch = jobs.sentiment_window_frame(spark.read.parquet(os.path.join(sf001, "post_messages.parquet")), model)
     assert _rows(got.select(*batch.columns)) == _rows(batch)
+
+
+def test_sentiment_text_choice(spark, sf001):
+    from quotelens.operators import sentiment as se
+    model = se.load_model(sq.fitted_model_path(spark, sf001))
+    msgs = spark.read.parquet(os.path.join(sf001, "post_messages.parquet"))
+    decoded = jobs.sentiment_frame(msgs, model)
+    for choice in ("payload", "trimmed"):
+        other = jobs.sentiment_frame(msgs, model, choice)
+        assert other.count() == decoded.count()
+        assert other.select("message").exceptAll(decoded.select("message")).count() == 0
+    with pytest.raises(ValueError):
+        jobs.sentiment_frame(msgs, model, "words")
