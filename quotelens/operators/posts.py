@@ -53,7 +53,8 @@ def exchange_day_of_iso(c: str | Column, strict: bool = False) -> Column:
 def tag_post_counts_daily(envelopes: DataFrame) -> DataFrame:
     """Envelope rows and distinct posts per tag and exchange-calendar day."""
     return (_tagged(envelopes)
-            .select("tag", F.col("data.id").alias("post_id"), once(exchange_day_of_iso("data.created_at")).alias("day"))
+            .select("tag", F.col("data.id").alias("post_id"),
+                    once(exchange_day_of_iso("data.created_at")).alias("day"))
             .where(F.col("day").isNotNull())
             .groupBy("tag", "day")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("post_id").alias("n_posts")))

@@ -22,7 +22,8 @@ STORE_COLUMNS = TICK_COLUMNS + ["trade_date"]
 
 def content_id(cols: list[str] = LANDING_COLUMNS) -> Column:
     """A 24-hex-digit record id derived from the full tick content (equal content, equal id)."""
-    return F.substring(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256), 1, 24)
+    content = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    return F.substring(F.sha2(content, 256), 1, 24)
 
 
 def run_ids(df: DataFrame, run_id: str) -> Column:

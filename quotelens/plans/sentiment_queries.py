@@ -111,7 +111,8 @@ def tag_sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
 def sentiment_vs_returns(spark: SparkSession, base: str) -> DataFrame:
     """Each stock's daily post sentiment next to its daily price return."""
     sentiment = tag_sentiment_daily(spark, base)
-    names = read_table(spark, base, "sector_members").select("stock_code", F.col("stock_name").alias("tag")).distinct()
+    names = (read_table(spark, base, "sector_members")
+             .select("stock_code", F.col("stock_name").alias("tag")).distinct())
     by_stock = sentiment.join(F.broadcast(names), "tag").select(
         "stock_code", F.col("day").alias("trade_date"), "n_posts", "positive_share")
     ticks = read_table(spark, base, "quote_ticks")

@@ -193,7 +193,8 @@ def approx_active_symbols_per_minute(spark: SparkSession, base: str, rsd: float
     return (tk.valid_ticks(_ticks(spark, base))
             .select(cal.minute_start("time").alias("minute_start"), "stock_code")
             .groupBy("minute_start")
-            .agg(F.count(F.lit(1)).alias("n_ticks"), F.approx_count_distinct("stock_code", rsd).alias("approx_symbols")))
+            .agg(F.count(F.lit(1)).alias("n_ticks"),
+                 F.approx_count_distinct("stock_code", rsd).alias("approx_symbols")))
 
 
 def tick_replay_export(spark: SparkSession, base: str) -> DataFrame:

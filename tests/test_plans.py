@@ -9,8 +9,16 @@ from quotelens.plans import message_queries, post_queries, sentiment_queries, ti
 from quotelens.sources.tables import collection_scan, collection_sink
 
 MODULES = [tick_queries, post_queries, sentiment_queries, message_queries]
+
+
+def _is_query(module, name, fn) -> bool:
+    params = list(inspect.signature(fn).parameters)[:2]
+    return (fn.__module__ == module.__name__ and not name.startswith("_") and name != "fitted_model_path"
+            and params == ["spark", "base"])
+
+
 BATCH = [(m.__name__.split(".")[-1], n, f) for m in MODULES for n, f in inspect.getmembers(m, inspect.isfunction)
-         if f.__module__ == m.__name__ and not n.startswith("_") and n != "fitted_model_path" and list(inspect.signature(f).parameters)[:2] == ["spark", "base"]]
+         if _is_query(m, n, f)]
 
 
 @pytest.mark.parametrize("module,name,fn", BATCH, ids=[b[1] for b in BATCH])
