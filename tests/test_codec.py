@@ -75,3 +75,27 @@ def test_message_encode_round_trip(spark):
         raw = bytes(r.v).decode("utf-8")
         assert json.loads(raw) == {"message": r.m}
         assert "\\u" not in raw
+
+
+def test_invalid_utf8_repair_agrees_with_sql_and_python(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as papq
+    from compare import diff, duck
+    from quotelens.plans.oracle import load_oracle_sql
+    from quotelens.plans.post_queries import post_message_decode
+    # Made-up payloads with deliberately corrupted bytes: stray continuation bytes, overlong forms,
+    # surrogates, code points past U+10FFFF and sequences cut short, inside and outside JSON strings.
+    bad = [b"\xff", b"\x80", b"\xc0\xaf", b"\xe4\xbd", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xf0\x9f\x98",
+           b"\xe0\x80\x80", b"\xf8\x88\x80\x80\x80", b"\xc3", b"\xe2\x82", b"a\xffb\xfe", b"\xef\xbf\xbd"]
+    values = [b'{"message": "x' + b + b'y"}' for b in bad] + bad + [None, b"", '{"message": "股价"}'.encode()]
+    n = len(values)
+    table = pa.table({"key": pa.array([None] * n, pa.binary()), "value": pa.array(values, pa.binary()),
+                      "topic": ["twitter"] * n, "partition": pa.array([0] * n, pa.int32()),
+                      "offset": pa.array(range(n), pa.int64()),
+                      "timestamp": pa.array([0] * n, pa.timestamp("us", tz="UTC")),
+                      "timestampType": pa.array([0] * n, pa.int32())})
+    papq.write_table(table, str(tmp_path / "post_messages.parquet"))
+    got = post_message_decode(spark, str(tmp_path))
+    assert diff(got, duck(str(tmp_path)), load_oracle_sql()["post_message_decode"]) is None
+    py = {i: (None if v is None else v.decode("utf-8", "replace")) for i, v in enumerate(values)}
+    assert {r.offset: r.message for r in got.collect()} == py
