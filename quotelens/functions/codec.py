@@ -43,10 +43,13 @@ def is_json_object(text: str | Column, parsed: Column | None = None) -> Column:
     object; only the rest need the second, structural check.
     """
     t = _col(text)
+    # The parsers stop after the first value, so text after the object is checked here:
+    # a complete object's text ends with its closing brace (JSON white space aside).
+    closed = F.endswith(F.rtrim(t, F.lit(" \t\r\n")), F.lit("}"))
     structural = F.json_object_keys(F.regexp_replace(t, _NON_FINITE_TOKEN, "$1null")).isNotNull()
     if parsed is None:
-        return F.coalesce(structural, F.lit(False))
-    return (F.when(parsed.isNull(), F.lit(False))
+        return F.coalesce(closed & structural, F.lit(False))
+    return (F.when(parsed.isNull() | ~F.coalesce(closed, F.lit(False)), F.lit(False))
             .when(parsed[_CORRUPT].isNull(), F.lit(True))
             .otherwise(F.coalesce(structural, F.lit(False))))
 

@@ -37,6 +37,8 @@ def test_tick_decode_dirt(spark):
         json.dumps({**BASE, "source": "x", "extra": {"a": [1]}}).encode(),
         b'{"_id": "a", "time": 1, "stock_code": "6\xc3\xa9\xff"}',
         json.dumps({**BASE, "volume": 99999999999999999999}).encode(),
+        good + b" trailing",
+        good + b" \r\n",
     ])
     assert rows[0].is_object and rows[0].lastPrice == 14.8 and rows[0].askVol == [1, 2]
     assert rows[1].is_object and rows[1].lastPrice is None
@@ -49,6 +51,8 @@ def test_tick_decode_dirt(spark):
     assert rows[10].is_object and rows[10].stock_code == BASE["stock_code"]
     assert rows[11].is_object and rows[11].stock_code == "6\u00e9\ufffd"
     assert rows[12].is_object and rows[12].volume is None
+    assert rows[13].is_object is False and rows[13].time is None
+    assert rows[14].is_object and rows[14].time == BASE["time"]
 
 
 def test_tick_encode_round_trip(spark, sf0001):
