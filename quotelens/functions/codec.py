@@ -45,7 +45,7 @@ def is_json_object(text: str | Column, parsed: Column | None = None) -> Column:
     t = _col(text)
     # The parsers stop after the first value, so text after the object is checked here:
     # a complete object's text ends with its closing brace (JSON white space aside).
-    closed = F.endswith(F.rtrim(t, F.lit(" \t\r\n")), F.lit("}"))
+    closed = _closed(t)
     structural = F.json_object_keys(F.regexp_replace(t, _NON_FINITE_TOKEN, "$1null")).isNotNull()
     if parsed is None:
         return F.coalesce(closed & structural, F.lit(False))
@@ -77,9 +77,15 @@ def encode_tick(cols: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
+def _closed(text: Column) -> Column:
+    """True when the text ends with a closing brace (JSON white space aside)."""
+    return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+
+
 def decode_message(text: str | Column) -> Column:
-    """The struct ``{message}`` of a post payload string; message is NULL unless present as a string."""
-    return F.from_json(_col(text), MESSAGE_SCHEMA)
+    """The struct ``{message}`` of a post payload string; NULL unless the payload is one complete object."""
+    t = _col(text)
+    return F.when(_closed(t), F.from_json(t, MESSAGE_SCHEMA))
 
 
 def message_text(value: str | Column = "value") -> Column:

@@ -65,10 +65,11 @@ def test_tick_encode_round_trip(spark, sf0001):
 def test_message_decode(spark):
     # Made-up post payloads covering the dirty forms.
     payloads = [b'{"message": "caf\\u00e9 ok"}', b'{"message": null}', b'{"text": "x"}', b'{"m',
-                None, b'{"message": "a", "x": 1}', '{"message": "股价"}'.encode(), b'{"message": "a\xffb"}']
+                None, b'{"message": "a", "x": 1}', '{"message": "股价"}'.encode(), b'{"message": "a\xffb"}',
+                b'{"message": "a"} trailing', b'{"message": "a"}\n']
     df = spark.createDataFrame([(bytearray(p) if p is not None else None,) for p in payloads], "value binary")
     got = [r.t for r in df.select(codec.message_text("value").alias("t")).collect()]
-    assert got == ["café ok", None, None, None, None, "a", "股价", "a�b"]
+    assert got == ["café ok", None, None, None, None, "a", "股价", "a\ufffdb", None, "a"]
 
 
 def test_message_encode_round_trip(spark):
