@@ -36,7 +36,14 @@ def payload_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def is_json_object(text: str | Column, parsed: Column | None = None) -> Column:
+def closed_payload(value: str | Column) -> Column:
+    """``_closed`` of a binary payload, reading only its last byte in the usual case."""
+    v = _col(value)
+    last = F.substring(v, -1, 1)
+    return F.when(last == F.lit(bytearray(b"}")), F.lit(True)).otherwise(_closed(v.cast("string")))
+
+
+def is_json_object(text: str | Column, parsed: Column | None = None, closed: Column | None = None) -> Column:
     """True when the text is one complete JSON object.
 
     When a schema parse already succeeded without a corrupt record the text is an
@@ -45,7 +52,7 @@ def is_json_object(text: str | Column, parsed: Column | None = None) -> Column:
     t = _col(text)
     # The parsers stop after the first value, so text after the object is checked here:
     # a complete object's text ends with its closing brace (JSON white space aside).
-    closed = _closed(t)
+    closed = _closed(t) if closed is None else closed
     structural = F.json_object_keys(F.regexp_replace(t, _NON_FINITE_TOKEN, "$1null")).isNotNull()
     if parsed is None:
         return F.coalesce(closed & structural, F.lit(False))
@@ -64,8 +71,9 @@ def decode_ticks(df: DataFrame, value: str = "value", keep: list[str] | None = N
     text = payload_text(value)
     parsed = F.from_json(text, _TICK_PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
                                                    "allowNonNumericNumbers": "true"})
-    staged = df.select(*keep, text.alias("_payload"), parsed_once(parsed).alias("_tick"))
-    obj = is_json_object("_payload", F.col("_tick"))
+    staged = df.select(*keep, text.alias("_payload"), closed_payload(value).alias("_closed"),
+                       parsed_once(parsed).alias("_tick"))
+    obj = is_json_object("_payload", F.col("_tick"), F.col("_closed"))
     fields = [F.when(F.col("_is_object"), F.col("_tick")[name]).alias(name) for name in TICK_COLUMNS]
     out = staged.withColumn("_is_object", obj).select(*keep, F.col("_is_object").alias("is_object"), *fields)
     return out if with_object_flag else out.drop("is_object")
