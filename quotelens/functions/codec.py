@@ -90,15 +90,18 @@ def _closed(text: Column) -> Column:
     return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
 
 
-def decode_message(text: str | Column) -> Column:
-    """The struct ``{message}`` of a post payload string; NULL unless the payload is one complete object."""
+def decode_message(text: str | Column, closed: Column | None = None) -> Column:
+    """The struct ``{message}`` of a post payload string; NULL unless the payload is one complete object.
+
+    ``closed`` may pass a precomputed closing-brace test (``closed_payload`` of the raw bytes).
+    """
     t = _col(text)
-    return F.when(_closed(t), F.from_json(t, MESSAGE_SCHEMA))
+    return F.when(_closed(t) if closed is None else closed, F.from_json(t, MESSAGE_SCHEMA))
 
 
 def message_text(value: str | Column = "value") -> Column:
     """Post text of a binary post-topic payload, or NULL."""
-    return decode_message(payload_text(value))["message"]
+    return decode_message(payload_text(value), closed_payload(value))["message"]
 
 
 def encode_message(message: str | Column) -> Column:

@@ -150,8 +150,9 @@ def clean_post_frame(messages: DataFrame, drop_empty: bool = False) -> DataFrame
 
     Text that cleans to nothing keeps its row with tokens ``[""]`` unless ``drop_empty``.
     """
-    staged = (messages.select(codec.payload_text("value").alias("message"))
-              .select("message", codec.parsed_once(codec.decode_message("message")).alias("value")))
+    staged = (messages.select(codec.payload_text("value").alias("message"),
+                              codec.closed_payload("value").alias("_closed"))
+              .select("message", codec.parsed_once(codec.decode_message("message", F.col("_closed"))).alias("value")))
     out = tx.clean_text(staged.where(F.col("value.message").isNotNull()), F.col("value.message"))
     return out.where(F.col("trimmed") != F.lit("")) if drop_empty else out
 
