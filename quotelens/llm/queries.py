@@ -9,6 +9,7 @@ from quotelens.functions.once import once
 from quotelens.llm.exact_dedup import exact_duplicates
 from quotelens.llm.licenses import find_licenses
 from quotelens.llm.ngram_join import ngram_components
+from quotelens.llm.secrets import CANDIDATE, PATTERNS, find_secrets, labelled_samples, train_ratio
 from quotelens.llm.tables import documents
 
 
@@ -36,3 +37,20 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text, ignoring white space."""
     return exact_duplicates(documents(spark, folder).select("doc_id", "text")).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of secrets in every document, by fixed pattern and by character models trained on the same documents."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = find_secrets(docs, train_ratio(labelled_samples(docs, "doc_id", "text"))).select("doc_id", "secrets")
+    kinds = F.array(*[F.lit(p.kind) for p in (*PATTERNS, CANDIDATE)])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def of(kind: int):
+        return F.filter("secrets", lambda s: s["kind"] == kind)
+
+    return found.select(
+        "doc_id", *[F.size(of(i)).cast("long").alias(f"n_{p.kind}") for i, p in enumerate(PATTERNS)],
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"] < len(PATTERNS))), 256).alias("base_sha256"), joined("secrets").alias("spans"))
