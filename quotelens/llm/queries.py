@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.once import once
+from quotelens.llm.bpe import encoded_documents
 from quotelens.llm.exact_dedup import exact_duplicates
 from quotelens.llm.licenses import find_licenses
 from quotelens.llm.ngram_join import ngram_components
 from quotelens.llm.secrets import CANDIDATE, PATTERNS, find_secrets, labelled_samples, train_ratio
 from quotelens.llm.tables import documents
+from quotelens.llm.token_store import new_store_path, read_documents, write_token_store
+
+
+def tokenizer_definition(name: str) -> str:
+    """The JSON text of a tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +64,15 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of(i)).cast("long").alias(f"n_{p.kind}") for i, p in enumerate(PATTERNS)],
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"] < len(PATTERNS))), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
+def token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token store and read each back through its index."""
+    docs, path = documents(spark, folder).select("doc_id", "text"), new_store_path(spark)
+    write_token_store(docs, path, tokenizer_definition("word_bpe_49k.json"), end_id=2)
+    return read_documents(docs.select("doc_id"), path)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode it again."""
+    return encoded_documents(documents(spark, folder), tokenizer_definition("byte_bpe_50k.json"))

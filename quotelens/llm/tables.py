@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from quotelens.config import fresh_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and return that table.
 
     Cuts the lineage: what follows reads files that any executor can reach, so a
-    lost executor costs a re-read and nothing upstream runs twice.
+    lost executor costs a re-read and nothing upstream runs twice. The shuffle files of
+    the write are removed as soon as the table stands.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
