@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import struct
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -76,13 +77,13 @@ class BytePairCodec:
         self.lengths = [len(names.get(i, "")) for i in range(top)]
         self.automaton = ahocorasick.Automaton()
         for i, name in names.items():
-            self.automaton.add_word(name, (i, len(name)))
+            self.automaton.add_word(name, i)
         self.automaton.make_automaton()
         self.shorter = [self._longest_prefix(names.get(i, "")) for i in range(top)]
         self.compatible: dict[tuple[int, int], bool] = {}
         # Tokens that their own text doesn't encode to, for which a whole piece needs the walk.
         self.unreachable = {i for i in names if not self._makes(i)}
-        self.encoded_pieces = _Memory(lambda piece: np.array(self._encode_piece(piece.encode("utf-8", "surrogatepass").decode("latin-1")), "<u4").tobytes())
+        self.encoded_pieces = _Memory(lambda piece: self._encode_piece(piece if piece.isascii() else piece.encode("utf-8", "surrogatepass").decode("latin-1")))
         #: Words as they follow a space.
         self.encoded_words = _Memory(lambda word: self._encode_text(" " + word))
         self.pieces = regex.compile(PIECES)
@@ -121,15 +122,16 @@ class BytePairCodec:
         rank, left, right = self.rank[token], self.left[token], self.right[token]
         return rank < 0 or self._makes(left) and self._makes(right) and self._keeps_boundary(left, right, rank)
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
         """Ids of one piece, whose bytes are given as Latin-1 letters."""
         whole = self.ids.get(piece)
         if whole is not None and whole not in self.unreachable:
-            return [whole]
+            return struct.pack("<I", whole)
         longest: list[int | None] = [None] * (len(piece) + 1)
-        for end, (token, length) in self.automaton.iter(piece):
-            longest[end - length + 1] = token
-        compatible, lengths, latest = self.compatible, self.lengths, len(self.merge_rank)
+        lengths = self.lengths
+        for end, token in self.automaton.iter(piece):
+            longest[end - lengths[token] + 1] = token
+        compatible, latest = self.compatible, len(self.merge_rank)
         if len(compatible) > 2 * REMEMBERED:
             compatible.clear()
         ids: list[int] = []
@@ -155,7 +157,7 @@ class BytePairCodec:
                 token = ids.pop()
                 at -= lengths[token]
                 last = ids[-1] if ids else None
-        return ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_text(self, text: str) -> bytes:
         return b"".join(map(self.encoded_pieces.__getitem__, self.pieces.findall(text)))

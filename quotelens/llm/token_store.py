@@ -31,6 +31,7 @@ BLOCK_IDS = 1 << 20
 BUCKET_KEYS = 50_000
 #: Encoded words that a task remembers.
 REMEMBERED = 600_000
+MARK = "\x01"
 #: Stands for a missing key.
 NO_KEY = -2**63
 
@@ -46,19 +47,31 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        # Unknown words are encoded in one string, with a control character as a word between them.
+        ids = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark_id = ids[0] if len(ids) == 1 else None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, found in zip(new, self._encode_words(new), strict=True):
+            self.known[word] = found
         encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
         if len(self.known) > REMEMBERED:  # common words came early: forget the latest
             for word in new:
                 del self.known[word]
         return encoded
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        joined = f" {MARK} ".join(words)
+        if self.mark_id is None or joined.count(MARK) != len(words) - 1:
+            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip(np.append(0, ends[:-1] + 4).tolist(), ends.tolist(), strict=True)]
+
 
 @functools.lru_cache(maxsize=2)
 def encoder_of(definition: str) -> WordEncoder:
