@@ -11,7 +11,9 @@ from quotelens.functions.once import once
 from quotelens.llm.bpe import encoded_documents
 from quotelens.llm.exact_dedup import exact_duplicates
 from quotelens.llm.licenses import find_licenses
+from quotelens.llm.mixing import mix_sources
 from quotelens.llm.ngram_join import ngram_components
+from quotelens.llm.repetition import repetition_rules
 from quotelens.llm.secrets import CANDIDATE, PATTERNS, find_secrets, labelled_samples, train_ratio
 from quotelens.llm.tables import documents
 from quotelens.llm.token_store import new_store_path, read_documents, write_token_store
@@ -76,3 +78,13 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode it again."""
     return encoded_documents(documents(spark, folder), tokenizer_definition("byte_bpe_50k.json"))
+
+
+def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition measures of every document and whether it passes the rules on them."""
+    return repetition_rules(documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from every document."""
+    return mix_sources(documents(spark, folder))

@@ -37,27 +37,42 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class HashedTexts:
+    """UTF-8 bytes of many texts in a row, each followed by a line feed, with the hash of any stretch of them at hand."""
+
+    def __init__(self, texts: list[str | None], table: bytes | None = None):
+        """``table`` maps bytes before anything else looks at them. A null text is empty."""
+        raw = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
+        joined = b"\n".join(raw) + b"\n"
+        self.data = np.frombuffer(joined.translate(table) if table else joined, np.uint8)
+        self.ends = np.cumsum([len(r) + 1 for r in raw]) if raw else np.zeros(0, np.int64)
+        self.sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[self.data] * _power_table(_BASE, len(self.data)), out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * _power_table(_INVERSE, len(self.data) + 1)[starts])
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of all words."""
+        space = _SPACE[self.data]
+        change = np.flatnonzero(space[1:] != space[:-1]) + 1
+        if not space[0]:
+            change = np.concatenate(([0], change))
+        return change[0::2], change[1::2]
+
+    def per_text(self, places: np.ndarray) -> np.ndarray:
+        """How many of the ascending ``places`` fall into each text."""
+        return np.diff(np.searchsorted(places, self.ends), prepend=0)
+
+
 def hash_words(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of all words of all texts in order, number of words of each text).
 
     ``lower`` folds A-Z (and no other letters) first. A null text has no words.
     """
-    raw = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
-    joined = b"\n".join(raw) + b"\n"
-    if lower:
-        joined = joined.translate(_LOWER)
-    data = np.frombuffer(joined, np.uint8)
-    space = _SPACE[data]
-    change = np.flatnonzero(space[1:] != space[:-1]) + 1
-    if not space[0]:
-        change = np.concatenate(([0], change))
-    starts, ends = change[0::2], change[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
-    text_ends = np.cumsum([len(r) + 1 for r in raw]) if raw else np.zeros(0, np.int64)
-    upto = np.searchsorted(starts, text_ends)
-    return hashes, np.diff(upto, prepend=0)
+    hashed = HashedTexts(texts, _LOWER if lower else None)
+    starts, ends = hashed.words()
+    return hashed.hashes(starts, ends), hashed.per_text(starts)
 
 
 def text_runs(texts, budget: int = 4_000_000):
