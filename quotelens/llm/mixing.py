@@ -71,13 +71,13 @@ def settle(chance: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
 def land(chance: np.ndarray, settled: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Round what ``settle`` left, then exchange decisions, largest document first, while that brings the words closer to their expectation.
 
-    Only documents whose ``chance`` was open are exchanged. A few exchanges do, as each halves the distance or more.
+    Only documents whose ``chance`` was open are exchanged. The early exchanges do nearly all of it.
     """
     taken = np.rint(settled)
     away = float(taken @ size - chance @ size)
     for i in np.argsort(-size, kind="stable").tolist():
         change = (1 - 2 * taken[i]) * size[i]
-        if 0 < chance[i] < 1 and abs(away + change) < abs(away) / 2:
+        if 0 < chance[i] < 1 and abs(away + change) < abs(away):
             taken[i] = 1 - taken[i]
             away += change
     return taken
