@@ -75,52 +75,56 @@ def _segments(words: int, fragments: int):
                 order = np.lexsort((owner, piece))
                 grams, owner, piece = grams[order], owner[order], piece[order]
                 bounds = np.searchsorted(piece, np.arange(fragments + 1))
-                rows = [(f, grams[a:b].tobytes(), owner[a:b].astype(np.int32).tobytes(), node.tobytes(), n.tobytes(), None)
-                        for f, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+                rows = []
+                for f, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                    if b > a:
+                        first = np.flatnonzero(np.concatenate(([True], owner[a + 1:b] != owner[a:b - 1])))
+                        lengths = np.diff(first, append=b - a).astype(np.int32)
+                        rows.append((f, grams[a:b].tobytes(), lengths.tobytes(), node[owner[a:b][first]].tobytes(), None, None))
                 home = int(node[0].view(np.uint64) % np.uint64(fragments))
-                rows.append((home, b"", b"", node.tobytes(), n.tobytes(), ids[run].astype(np.int64).tobytes()))
-                yield pd.DataFrame(rows, columns=["fragment", "grams", "owners", "nodes", "sizes", "ids"])
+                rows.append((home, None, None, node.tobytes(), n.tobytes(), ids[run].astype(np.int64).tobytes()))
+                yield pd.DataFrame(rows, columns=["fragment", "grams", "lengths", "nodes", "sizes", "ids"])
     return cut
 
 
 def _shared_grams(rows: pd.DataFrame) -> pd.DataFrame:
     """One fragment: every document's n-grams that another document holds too, with their document counts."""
     out = []
-    grams, nodes, sizes = [], [], []
-    for g, o, node, n, ids in zip(rows["grams"], rows["owners"], rows["nodes"], rows["sizes"], rows["ids"], strict=True):
-        node, n = np.frombuffer(node, np.int64), np.frombuffer(n, np.int64)
+    grams, nodes = [], []
+    for g, lengths, node, n, ids in zip(rows["grams"], rows["lengths"], rows["nodes"], rows["sizes"], rows["ids"], strict=True):
+        node = np.frombuffer(node, np.int64)
         if ids is not None:
-            out.append(pd.DataFrame({"node": node, "size": n, "id": pd.array(np.frombuffer(ids, np.int64), "Int64"), "held": 0, "grams": None, "counts": None}))
+            out.append(pd.DataFrame({"node": node, "size": np.frombuffer(n, np.int64), "id": pd.array(np.frombuffer(ids, np.int64), "Int64"), "held": 0, "grams": None, "counts": None}))
             continue
-        owner = np.frombuffer(o, np.int32)
         grams.append(np.frombuffer(g, np.uint64))
-        nodes.append(node[owner])
-        sizes.append(n[owner])
+        nodes.append(np.repeat(node, np.frombuffer(lengths, np.int32)))
     if grams:
-        grams, nodes, sizes = np.concatenate(grams), np.concatenate(nodes), np.concatenate(sizes)
+        grams, nodes = np.concatenate(grams), np.concatenate(nodes)
         order = np.argsort(grams, kind="stable")
         grams = grams[order]
         new = np.ones(len(grams), bool)
         new[1:] = grams[1:] != grams[:-1]
-        group = np.cumsum(new) - 1
-        several = np.bincount(group)[group] > 1
-        grams, nodes, sizes, group = grams[several], nodes[order][several], sizes[order][several], group[several]
+        several = ~new
+        several[:-1] |= ~new[1:]
+        group = np.cumsum(new)[several]
+        grams, nodes = grams[several], nodes[order[several]]
         # Copies of one set count once.
         order = np.lexsort((nodes, group))
-        grams, nodes, sizes, group = grams[order], nodes[order], sizes[order], group[order]
+        grams, nodes, group = grams[order], nodes[order], group[order]
         new = np.ones(len(grams), bool)
         new[1:] = (group[1:] != group[:-1]) | (nodes[1:] != nodes[:-1])
-        grams, nodes, sizes, group = grams[new], nodes[new], sizes[new], group[new]
-        counts = np.bincount(group)[group] if len(group) else group
+        grams, nodes, group = grams[new], nodes[new], group[new]
+        _, group, counts = np.unique(group, return_inverse=True, return_counts=True)
+        counts = counts[group]
         several = counts > 1
-        grams, nodes, sizes, counts = grams[several], nodes[several], sizes[several], counts[several]
+        grams, nodes, counts = grams[several], nodes[several], counts[several]
         if len(grams):
             order = np.argsort(nodes, kind="stable")
-            grams, nodes, sizes, counts = grams[order], nodes[order], sizes[order], counts[order].astype(np.int32)
+            grams, nodes, counts = grams[order], nodes[order], counts[order].astype(np.int32)
             first = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
             ends = np.append(first[1:], len(nodes))
             out.append(pd.DataFrame({
-                "node": nodes[first], "size": sizes[first], "id": pd.array([None] * len(first), "Int64"), "held": ends - first,
+                "node": nodes[first], "size": 0, "id": pd.array([None] * len(first), "Int64"), "held": ends - first,
                 "grams": [grams[a:b].tobytes() for a, b in zip(first, ends, strict=True)],
                 "counts": [counts[a:b].tobytes() for a, b in zip(first, ends, strict=True)]}))
     return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["node", "size", "id", "held", "grams", "counts"])
@@ -208,13 +212,13 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # A missing id travels as the largest long, which is never the smallest id of a component.
     none = 2**63 - 1
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(none)).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = saved(rows.mapInPandas(_segments(words, fragments), "fragment long, grams binary, owners binary, nodes binary, sizes binary, ids binary")
+    found = saved(rows.mapInPandas(_segments(words, fragments), "fragment long, grams binary, lengths binary, nodes binary, sizes binary, ids binary")
                   .groupBy("fragment").applyInPandas(_shared_grams, "node long, size long, id long, held long, grams binary, counts binary"), "ngrams")
     members = found.filter("id is not null").select("id", "node", "size")
 
-    near = saved(found.filter("id is null").groupBy("node", "size")
-                 .agg(F.sum("held").alias("held"), F.collect_list("grams").alias("grams"), F.collect_list("counts").alias("counts"))
-                 .filter(F.col("held") * 100 >= F.col("size") * percent), "near")
+    near = saved(found.groupBy("node")
+                 .agg(F.max("size").alias("size"), F.sum("held").alias("held"), F.collect_list("grams").alias("grams"), F.collect_list("counts").alias("counts"))
+                 .filter((F.col("held") > 0) & (F.col("held") * 100 >= F.col("size") * percent)), "near")
     prefix = saved(near.select("node", "size", "grams", "counts").mapInPandas(_prefixes(percent), "node long, gram long"), "prefix")
     hubs = prefix.groupBy("gram").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
     groups = connected_components(prefix.join(hubs, "gram").select(F.col("node").alias("a"), "b"))
