@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.once import once
 from quotelens.llm.bpe import encoded_documents
 from quotelens.llm.exact_dedup import exact_duplicates
+from quotelens.llm.language import fit_language_model, identify_language
 from quotelens.llm.licenses import find_licenses
 from quotelens.llm.mixing import mix_sources
 from quotelens.llm.ngram_join import ngram_components
@@ -88,3 +89,15 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document."""
     return mix_sources(documents(spark, folder))
+
+
+def id_remainder(divisor: int):
+    """Splits documents by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents that are not held out."""
+    docs, held_out = documents(spark, folder), id_remainder(4) == 2
+    model = fit_language_model(docs, ~held_out)
+    return identify_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
