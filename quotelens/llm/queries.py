@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotelens.functions.once import once
 from quotelens.llm.bpe import encoded_documents
 from quotelens.llm.exact_dedup import exact_duplicates
+from quotelens.llm.interpolation import score_texts
 from quotelens.llm.language import fit_language_model, identify_language
 from quotelens.llm.licenses import find_licenses
 from quotelens.llm.mixing import mix_sources
@@ -101,3 +102,8 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = documents(spark, folder), id_remainder(4) == 2
     model = fit_language_model(docs, ~held_out)
     return identify_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a bigram model of those that are not held out."""
+    return score_texts(documents(spark, folder), id_remainder(7) != 2)
