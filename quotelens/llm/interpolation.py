@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.tables import saved, shuffle_partitions
-from quotelens.llm.wordhash import hash_words, mix
+from quotelens.llm.wordhash import hash_words, mix, text_runs
 
 #: Characters of text in one block, about.
-BLOCK_CHARACTERS = 10_000_000
+BLOCK_CHARACTERS = 5_000_000
 #: Buckets of context frequency, by powers of two; the last one is open.
 BUCKETS = 32
 #: Steps per power of two when estimates are counted for the learning of weights, and their range.
@@ -33,19 +33,45 @@ class _Tokens:
     """Tokens of a block of texts (their words, then an end each) and the keys under which they are counted."""
 
     def __init__(self, texts: list[str | None]):
-        words, n = hash_words(texts)
-        ends = np.cumsum(n)
-        token = np.insert(words, ends, _END[0])
+        hashed = [hash_words(texts[part]) for part in text_runs(texts, 2_000_000)]
+        words, n = (np.concatenate(x) for x in zip(*hashed, strict=True))
+        token = np.insert(words, np.cumsum(n), _END[0])
         self.counts = n + 1
         self.owner = np.repeat(np.arange(len(n)), self.counts)
+        starts = np.cumsum(self.counts) - self.counts
         before = np.concatenate((_START, token[:-1]))
-        before[np.cumsum(self.counts) - self.counts] = _START[0]
-        # A start is seen as often as an end. Keys of single tokens are even, those of pairs odd.
-        single, pair = mix(token) & ~np.uint64(1), mix(mix(before) + token) | np.uint64(1)
-        context = np.where(before == _START, mix(_END), mix(before)) & ~np.uint64(1)
-        self.keys, place = np.unique(np.concatenate((single, pair)), return_inverse=True)
-        self.single, self.pair = place[:len(token)], place[len(token):]
-        self.context = np.searchsorted(self.keys, context)
+        before[starts] = _START[0]
+        # Keys of single tokens are even, those of pairs odd.
+        single, singles = _distinct(mix(token) & ~np.uint64(1))
+        pair, pairs = _distinct(mix(mix(before) + token) | np.uint64(1))
+        self.keys = np.concatenate((singles, pairs))
+        order = np.argsort(self.keys)
+        self.keys = self.keys[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.single, self.pair = place[single], place[pair + len(singles)]
+        # A start is seen as often as an end, which is every text's last token.
+        self.context = np.concatenate((self.single[-1:], self.single[:-1]))
+        self.context[starts] = self.single[-1]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pd.factorize(keys)
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, byte by byte: the high bytes are 0 and compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _narrow(counts: np.ndarray) -> tuple[bytes, int]:
+    """Counts in as few bytes each as the largest needs, and that number."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return counts.astype(kind).tobytes(), kind.itemsize
 
 
 def _ask(fragments: int):
@@ -56,19 +82,20 @@ def _ask(fragments: int):
         counts = np.bincount(tokens.single[learned], minlength=len(tokens.keys)) + np.bincount(tokens.pair[learned], minlength=len(tokens.keys))
         edges = (np.arange(1, fragments, dtype=object) * 2**64 // fragments).astype(np.uint64)
         bounds = np.concatenate(([0], np.searchsorted(tokens.keys, edges), [len(tokens.keys)]))
-        return pd.DataFrame([(f, key[0], tokens.keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes())
-                             for f, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a], columns=["fragment", "block", "keys", "counts"])
+        return pd.DataFrame([(f, key[0], _packed(tokens.keys[a:b]), *_narrow(counts[a:b]))
+                             for f, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a], columns=["fragment", "block", "keys", "counts", "width"])
     return ask
 
 
 def _answer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Total counts of one range of keys, for each block in the order in which it asked."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    keys = [_unpacked(k) for k in rows["keys"]]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(place, np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]]), len(distinct)).astype("<u8")
+    total = np.bincount(place, np.concatenate([np.frombuffer(c, f"u{w}") for c, w in zip(rows["counts"], rows["width"], strict=True)]), len(distinct)).astype(np.int64)
     single = total[distinct % np.uint64(2) == 0]
     ends = np.cumsum([len(k) for k in keys])
-    out = pd.DataFrame({"fragment": key[0], "block": rows["block"], "totals": [total[place[a:b]].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)]})
+    answers = [_narrow(total[place[a:b]]) for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)]
+    out = pd.DataFrame({"fragment": key[0], "block": rows["block"], "totals": [t for t, _ in answers], "width": [w for _, w in answers]})
     out["seen"], out["known"] = 0, 0
     out.loc[out.index[0], ["seen", "known"]] = int(single.sum()), int((single > 0).sum())
     return out
@@ -76,7 +103,8 @@ def _answer(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 def _estimates(tokens: _Tokens, answers: pd.DataFrame, seen: int, deleted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(bucket, pair estimate, single estimate) of each token; ``deleted`` is 1 for tokens to take out of the counts."""
-    total = np.frombuffer(b"".join(answers.sort_values("fragment")["totals"]), "<u8").astype(np.int64)
+    answers = answers.sort_values("fragment")
+    total = np.concatenate([np.frombuffer(t, f"u{w}").astype(np.int64) for t, w in zip(answers["totals"], answers["width"], strict=True)])
     context = np.maximum(total[tokens.context] - deleted, 0)
     pair = np.maximum(total[tokens.pair] - deleted, 0) / np.maximum(context, 1)
     single = np.maximum(total[tokens.single] - deleted, 0) / max(1, seen - 1 if deleted.any() else seen)
@@ -119,18 +147,19 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     texts = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(int(size // BLOCK_CHARACTERS) + 1))).groupBy("block")
 
-    answers = saved(texts.applyInPandas(_ask(shuffle_partitions(spark)), "fragment long, block long, keys binary, counts binary")
-                    .groupBy("fragment").applyInPandas(_answer, "fragment long, block long, totals binary, seen long, known long"), "counts")
+    answers = saved(texts.applyInPandas(_ask(shuffle_partitions(spark)), "fragment long, block long, keys binary, counts binary, width int")
+                    .groupBy("fragment").applyInPandas(_answer, "fragment long, block long, totals binary, width int, seen long, known long"), "counts")
     seen, known = (int(x or 0) for x in answers.agg(F.sum("seen"), F.sum("known")).first())
-    by_block = answers.select("fragment", "block", "totals").groupBy("block")
-    uniform = 1 / (known + 1)
+    by_block = answers.select("fragment", "block", "totals", "width").groupBy("block")
+    uniform, steps = 1 / (known + 1), POWERS * STEPS + 2
 
     def tally(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         tokens = _Tokens(rows["text"].tolist())
         learned = rows["learn"].to_numpy(bool)[tokens.owner]
         bucket, pair, single = _estimates(tokens, answers, seen, learned.astype(np.int64))
-        cell, n = np.unique(np.stack([bucket, _step(pair), _step(single)])[:, learned], axis=1, return_counts=True)
-        return pd.DataFrame({"bucket": cell[0], "pair": cell[1], "single": cell[2], "n": n})
+        n = np.bincount(((bucket * steps + _step(pair)) * steps + _step(single))[learned])
+        cell = np.flatnonzero(n)
+        return pd.DataFrame({"bucket": cell // steps**2, "pair": cell // steps % steps, "single": cell % steps, "n": n[cell]})
 
     # At most BUCKETS * (POWERS * STEPS + 2)^2 cells, whatever the size of the corpus.
     cells = saved(texts.cogroup(by_block).applyInPandas(tally, "bucket long, pair long, single long, n long")
