@@ -75,7 +75,7 @@ def hash_words(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray,
     return hashed.hashes(starts, ends), hashed.per_text(starts)
 
 
-def text_runs(texts, budget: int = 4_000_000):
+def text_runs(texts, budget: int = 2_000_000):
     """Slices of ``texts`` with about ``budget`` characters each; a longer text has a slice of its own."""
     begin = size = 0
     for i, text in enumerate(texts):
