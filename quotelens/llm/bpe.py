@@ -21,10 +21,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.llm.tables import limit_batches
+
 #: How byte-level vocabularies cut text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Encoded strings that a worker remembers, and the longest of them.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 40
 
 
 def _byte_letters() -> dict[str, str]:
@@ -190,6 +192,7 @@ def encoded_documents(docs: DataFrame, definition: str, id_col: str = "doc_id",
     integers), decoded_sha256 (of the decoded text in UTF-8), and with ``keep_ids`` the ids themselves as a
     binary column. Null counts as the empty text, which has no ids. Other input columns are not looked at.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.llm.tables import limit_batches
 from quotelens.llm.wordhash import HashedTexts, mix, text_runs
 
 #: What a text without letters gets.
@@ -190,6 +191,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     A null text, one without a letter, or any text under a model that knows no language gets ``und`` and 0. Input columns
     of these names are replaced.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     own = [c for c in docs.columns if c not in ("lang_pred", "score")]
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.components import connected_components
-from quotelens.llm.tables import saved, shuffle_partitions
+from quotelens.llm.tables import limit_batches, saved, shuffle_partitions
 from quotelens.llm.wordhash import hash_words, mix, text_runs
 
 #: Documents in one block of an all-against-all count.
@@ -208,6 +208,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     each return their own row. Other input columns are not looked at.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     fragments = 2 * shuffle_partitions(spark)
     # A missing id travels as the largest long, which is never the smallest id of a component.
     none = 2**63 - 1

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.llm.tables import limit_batches
 from quotelens.llm.wordhash import HashedTexts, mix, text_runs
 
 #: Shortest repeated run of words that counts.
@@ -142,6 +143,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 found.insert(0, "id", batch["id"].to_numpy()[part])
                 yield found
 
+    limit_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text")).mapInPandas(
         run, "id string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, longest_repeat long")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelens.config import fresh_dir
 
 
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +34,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in smaller batches than Spark's default, which is meant for narrow rows. A size set by the user stays."""
+    if spark.conf.get(BATCH) == "10000":
+        spark.conf.set(BATCH, "1000")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

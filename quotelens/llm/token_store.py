@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelens.config import fresh_dir
-from quotelens.llm.tables import CLEANUP
+from quotelens.llm.tables import CLEANUP, limit_batches
 from quotelens.llm.wordhash import mix
 
 #: Ids in a block of the payload, from which on it is closed.
@@ -122,6 +122,7 @@ def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int,
     all are written, next to each other, and the index leads to the first. Other input columns are not looked at.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(definition)
     width = "<u2" if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 2**16 else "<u4"
 
