@@ -28,15 +28,15 @@ def valid_price(price: str | Column = "lastPrice") -> Column:
 def ladder_total(ladder: str | Column) -> Column:
     """Sum of all levels of a size ladder as a 64-bit integer.
 
-    Empty ladder -> 0; NULL ladder or any NULL level -> NULL.
+    Empty ladder -> 0; NULL ladder, any NULL level or a sum beyond 64 bits -> NULL.
     """
-    return F.aggregate(_col(ladder), F.lit(0).cast("long"), lambda acc, x: acc + x)
+    return F.aggregate(_col(ladder), F.lit(0).cast("long"), lambda acc, x: F.try_add(acc, x))
 
 
 def order_book_imbalance(total_ask: str | Column, total_bid: str | Column) -> Column:
-    """(ask - bid) / (ask + bid); positive when more is offered than bid. NULL on a zero book."""
+    """(ask - bid) / (ask + bid); positive when more is offered than bid. NULL on a zero book or beyond 64 bits."""
     a, b = _col(total_ask), _col(total_bid)
-    return F.try_divide(a - b, a + b)
+    return F.try_divide(F.try_subtract(a, b), F.try_add(a, b))
 
 
 def micro_price(ask_price: str | Column = "askPrice", bid_price: str | Column = "bidPrice",

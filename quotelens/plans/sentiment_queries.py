@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.config import table_path, work_dir
+from quotelens.config import fresh_dir, work_dir
 from quotelens.functions import calendar as cal
 from quotelens.operators import posts as ps
 from quotelens.operators import sentiment as se
@@ -44,36 +44,46 @@ def _split(train: DataFrame):
 
 
 def _model_path(spark: SparkSession, base: str) -> str:
-    src = table_path(base, "sentiment_training")
-    try:
-        stamp = f"{os.path.getmtime(src)}:{os.path.getsize(src)}"
-    except OSError:
-        stamp = "remote"
-    digest = hashlib.sha1(f"{os.path.abspath(src)}|{stamp}".encode()).hexdigest()[:16]
+    """A path that depends on the training rows alone, wherever they are stored."""
+    rows = read_table(spark, base, "sentiment_training")
+    stamp = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(f"{stamp[0]}|{stamp[1]}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/sentiment-model-{digest}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def fitted_model_path(spark: SparkSession, base: str) -> str:
-    """Path of the sentiment model fitted on this folder's training set (fitted and saved once)."""
+    """Path of the sentiment model fitted on this folder's training rows (fitted and saved once).
+
+    A marker written after the model tells a complete model from one whose saving broke off, which is fitted again.
+    """
     path = _model_path(spark, base)
-    try:
-        se.load_model(path)
-        return path
-    except Exception:
-        pass
-    fit_rows, _ = _split(_training(spark, base))
-    model = se.fit_sentiment(fit_rows)
-    se.save_model(model, path, overwrite=True)
+    if not _exists(spark, f"{path}-complete"):
+        fit_rows, _ = _split(_training(spark, base))
+        se.save_model(se.fit_sentiment(fit_rows), path, overwrite=True)
+        spark.range(1).write.mode("ignore").parquet(f"{path}-complete")
     return path
 
 
 def sentiment_model_training(spark: SparkSession, base: str, model_path: str | None = None,
-                             overwrite: bool = True) -> DataFrame:
-    """Fit the classifier on the non-held-out rows, save it, and predict the held-out rows."""
+                             overwrite: bool = False) -> DataFrame:
+    """Fit the classifier on the non-held-out rows, save it, and predict the held-out rows.
+
+    Without ``model_path`` the model goes to a new folder. An existing path is replaced only with ``overwrite``.
+    """
     train = _training(spark, base)
     fit_rows, held = _split(train)
     model = se.fit_sentiment(fit_rows)
-    se.save_model(model, model_path or _model_path(spark, base), overwrite=overwrite)
+    se.save_model(model, model_path or fresh_dir(spark, "sentiment-model"), overwrite=overwrite)
     distinct_held = held.select("id", "message", "label").distinct()
     return se.score(model, distinct_held).select("id", "label", "prediction")
 

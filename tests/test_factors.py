@@ -76,3 +76,9 @@ def test_laws(spark, ask, bid, ap, spread):
     assert math.isclose(r1.OBI, -r2.OBI, abs_tol=1e-12)
     if ask[0] > 0 and bid[0] > 0:
         assert bp - 1e-9 <= r1.MicroPrice <= ap + 1e-9
+
+
+def test_ladders_beyond_64_bits_give_null_instead_of_failing(spark):
+    huge = spark.createDataFrame([([2**62, 2**62], [1]), ([2**62], [2**62])], "askVol array<bigint>, bidVol array<bigint>")
+    found = huge.select(fx.ladder_total("askVol").alias("total"), fx.obi_of_ladders().alias("obi")).collect()
+    assert [tuple(r) for r in found] == [(None, None), (2**62, None)]

@@ -108,3 +108,18 @@ def test_daily_return_of_latest_valid_tick(spark, sf001):
         t = latest[(r.stock_code, (r.trade_date - dt.date(1970, 1, 1)).days)]
         want = None if not t["lastClose"] else t["lastPrice"] / t["lastClose"] - 1
         assert (r.daily_return is None and want is None) or math.isclose(r.daily_return, want, rel_tol=1e-12)
+
+
+def test_changed_training_rows_give_a_new_model_and_the_same_rows_reuse_it(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/sentiment_training.parquet")
+    rows.write.parquet(str(tmp_path / "a" / "sentiment_training.parquet"))
+    rows.filter("id % 7 <> 3").write.parquet(str(tmp_path / "b" / "sentiment_training.parquet"))
+    first, again, other = (sq.fitted_model_path(spark, str(tmp_path / d)) for d in "aab")
+    assert first == again != other
+
+
+def test_training_refuses_an_existing_path(spark, sf001, tmp_path):
+    path = str(tmp_path / "kept")
+    sq.sentiment_model_training(spark, sf001, model_path=path)
+    with pytest.raises(Exception, match="already exists"):
+        sq.sentiment_model_training(spark, sf001, model_path=path)
