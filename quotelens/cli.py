@@ -41,6 +41,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--sector")
     p.add_argument("--members", help="sector membership table, needed with --sector")
 
+    p = sub.add_parser("settle", help="write the ticks that ingest-stream landed to a new store, one row per record id")
+    p.add_argument("--landed", required=True)
+    p.add_argument("--store", required=True)
+
     p = sub.add_parser("replay", help="publish stored ticks to the tick topic in time order per symbol")
     p.add_argument("--store", required=True)
     p.add_argument("--topic", default="stock")
@@ -56,7 +60,7 @@ def parser() -> argparse.ArgumentParser:
                        ("score-posts", "classify post messages with a saved model"),
                        ("tick-factors", "compute factors of each tick message"),
                        ("signals", "emit imbalance signals for each tick message"),
-                       ("ingest-stream", "land tick messages in the store once per record id")]:
+                       ("ingest-stream", "land tick messages by batch and trade date")]:
         p = sub.add_parser(name, help=text)
         p.add_argument("--topic", required=True)
         p.add_argument("--kafka-servers")
@@ -92,6 +96,8 @@ def run(spark, argv: list[str]) -> None:
         if args.sector:
             landing = st.member_landing(landing, spark.read.parquet(args.members), args.sector)
         st.ingest_new_ticks(spark, landing, [args.store], args.store)
+    elif args.job == "settle":
+        st.write_store(st.landed_ticks(spark, args.landed), args.store, mode="errorifexists")
     elif args.job == "replay":
         from quotelens.operators.replay import publish_replay
         ticks = spark.read.parquet(args.store)

@@ -13,15 +13,23 @@ from quotelens.config import EXCHANGE_UTC_OFFSET_MS
 
 DAY_MS = 86_400_000
 MINUTE_MS = 60_000
+# Epoch ms of 0001-01-02 and 9999-12-31 (UTC): the days that dates and timestamps can hold in every time zone.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def on_calendar(time_ms: str | Column) -> Column:
+    """An epoch-ms time, or NULL where it lies outside the years 1 to 9999 (a time in another unit, say)."""
+    t = _col(time_ms)
+    return F.when(t.between(FIRST_MS, LAST_MS), t)
+
+
 def exchange_day_number(time_ms: str | Column) -> Column:
-    """Days since 1970-01-01 on the exchange clock (UTC+8)."""
-    return F.floor((_col(time_ms) + F.lit(EXCHANGE_UTC_OFFSET_MS)) / F.lit(DAY_MS)).cast("int")
+    """Days since 1970-01-01 on the exchange clock (UTC+8); NULL for a time off the calendar."""
+    return F.floor((on_calendar(time_ms) + F.lit(EXCHANGE_UTC_OFFSET_MS)) / F.lit(DAY_MS)).cast("int")
 
 
 def trade_date(time_ms: str | Column) -> Column:
@@ -41,8 +49,8 @@ def floor_ms(time_ms: str | Column, step_ms: int) -> Column:
 
 
 def minute_start(time_ms: str | Column) -> Column:
-    """The UTC minute of an epoch-ms time, as a timestamp."""
-    return F.timestamp_millis(floor_ms(time_ms, MINUTE_MS))
+    """The UTC minute of an epoch-ms time, as a timestamp; NULL for a time off the calendar."""
+    return F.timestamp_millis(floor_ms(on_calendar(time_ms), MINUTE_MS))
 
 
 def date_key(yyyymmdd: str) -> str:

@@ -43,11 +43,11 @@ def micro_price(ask_price: str | Column = "askPrice", bid_price: str | Column =
                 ask_vol: str | Column = "askVol", bid_vol: str | Column = "bidVol") -> Column:
     """Size-weighted mid at the best level: (ask0*bidVol0 + bid0*askVol0) / (askVol0 + bidVol0).
 
-    NULL when any best level is missing or NULL, or both best sizes are 0.
+    NULL when any best level is missing or NULL, or the best sizes add up to 0 or beyond 64 bits.
     """
     ap, bp = F.get(_col(ask_price), 0), F.get(_col(bid_price), 0)
     av, bv = F.get(_col(ask_vol), 0), F.get(_col(bid_vol), 0)
-    return F.try_divide(ap * bv + bp * av, av + bv)
+    return F.try_divide(ap * bv + bp * av, F.try_add(av, bv))
 
 
 def obi_of_ladders(ask_vol: str | Column = "askVol", bid_vol: str | Column = "bidVol") -> Column:

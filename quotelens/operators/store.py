@@ -11,10 +11,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelens.config import work_dir
 from quotelens.functions import calendar as cal
-from quotelens.schemas import LANDING_COLUMNS, TICK_COLUMNS
+from quotelens.schemas import LANDING_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
 from quotelens.sources.tables import read_if_exists
 
 STORE_COLUMNS = TICK_COLUMNS + ["trade_date"]
@@ -51,6 +52,23 @@ def write_store(df: DataFrame, store_path: str, mode: str = "append") -> None:
      .write.mode(mode).partitionBy("trade_date").parquet(store_path))
 
 
+def first_arrivals(ticks: DataFrame) -> DataFrame:
+    """Of ticks that share an _id, the one that arrived first (``arrival``: timestamp, partition, offset)."""
+    rest = [c for c in TICK_COLUMNS if c != "_id"]
+    return (ticks.groupBy("_id").agg(F.min(F.struct("arrival", *rest)).alias("t"))
+            .select("t.arrival", "_id", *[f"t.{c}" for c in rest]))
+
+
+def landed_ticks(spark: SparkSession, path: str) -> DataFrame:
+    """The ticks a stream has landed under ``path``, one per _id, in store column order.
+
+    Resends in later batches, also under another symbol or trade date, give way to the first arrival.
+    """
+    arrival = T.StructType().add("timestamp", "timestamp").add("partition", "integer").add("offset", "long")
+    parts = spark.read.schema(T.StructType([T.StructField("arrival", arrival), *TICK_SCHEMA.fields])).parquet(path)
+    return first_arrivals(parts).withColumn("trade_date", cal.trade_date("time")).select(*STORE_COLUMNS)
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """A downloaded tick batch (Parquet) with its file metadata available for stable ids."""
     return spark.read.parquet(path).select(*LANDING_COLUMNS, "_metadata")

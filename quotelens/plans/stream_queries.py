@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelens.config import fresh_dir, table_path
 from quotelens.operators import sentiment as se
+from quotelens.operators import store as st
 from quotelens.plans.sentiment_queries import fitted_model_path
 from quotelens.schemas import ENVELOPE_SCHEMA
 from quotelens.streaming import jobs
+from quotelens.streaming.running import RunningTable
 from quotelens.streaming.topics import topic_source
-from quotelens.streaming.upsert import read_current
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -31,6 +32,11 @@ def _topic(spark: SparkSession, base: str, table: str, topic: str) -> DataFrame:
     return topic_source(spark, topic, fmt="parquet", path=table_path(base, table))
 
 
+def _running(spark: SparkSession, messages: DataFrame, table: RunningTable, run: str) -> DataFrame:
+    _drain(jobs.start_running_table(messages, table, f"{run}/table", f"{run}/checkpoint", available_now=True))
+    return table.read(spark, f"{run}/table")
+
+
 def tick_factor_stream(spark: SparkSession, base: str) -> DataFrame:
     """Factor rows of every valid tick message, appended by the streaming job."""
     run = fresh_dir(spark, "tick-factor-stream")
@@ -48,19 +54,15 @@ def signal_stream(spark: SparkSession, base: str, buy_below: float = -0.3, sell_
 
 
 def factor_minute_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per symbol and event-time minute factor averages, kept as streaming state."""
+    """Per symbol and event-time minute factor averages, added up over the batches of the stream."""
     run = fresh_dir(spark, "factor-minute-stream")
-    frame = jobs.factor_minute_frame(_topic(spark, base, "tick_messages", "stock"))
-    _drain(jobs.start_upsert_stream(frame, f"{run}/table", f"{run}/checkpoint", available_now=True))
-    return read_current(spark, f"{run}/table", ["stock_code", "window_start"])
+    return _running(spark, _topic(spark, base, "tick_messages", "stock"), jobs.factor_minutes(), run)
 
 
 def latest_factor_per_symbol_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Newest valid tick per symbol with its factors, kept as streaming state."""
+    """Newest valid tick per symbol with its factors, added up over the batches of the stream."""
     run = fresh_dir(spark, "latest-factor-stream")
-    frame = jobs.latest_factor_frame(_topic(spark, base, "tick_messages", "stock"))
-    _drain(jobs.start_upsert_stream(frame, f"{run}/table", f"{run}/checkpoint", available_now=True))
-    return read_current(spark, f"{run}/table", ["stock_code"])
+    return _running(spark, _topic(spark, base, "tick_messages", "stock"), jobs.latest_factors(), run)
 
 
 def tick_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +70,7 @@ def tick_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_dir(spark, "tick-stream-ingest")
     _drain(jobs.start_tick_stream_ingest(_topic(spark, base, "tick_messages", "stock"), f"{run}/store",
                                          f"{run}/quarantine", f"{run}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{run}/store")
+    return st.landed_ticks(spark, f"{run}/store")
 
 
 def post_clean_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -89,20 +91,16 @@ def post_sentiment_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_rate_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Messages and messages with text per ten-minute arrival window, kept as streaming state."""
+    """Messages and messages with text per ten-minute arrival window, added up over the batches of the stream."""
     run = fresh_dir(spark, "post-rate-stream")
-    frame = jobs.post_rate_frame(_topic(spark, base, "post_messages", "twitter"))
-    _drain(jobs.start_upsert_stream(frame, f"{run}/table", f"{run}/checkpoint", available_now=True))
-    return read_current(spark, f"{run}/table", ["window_start"])
+    return _running(spark, _topic(spark, base, "post_messages", "twitter"), jobs.post_rates(), run)
 
 
 def sentiment_window_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Positive share of posts per ten-minute arrival window, kept as streaming state."""
+    """Positive share of posts per ten-minute arrival window, added up over the batches of the stream."""
     run = fresh_dir(spark, "sentiment-window-stream")
     model = se.load_model(fitted_model_path(spark, base))
-    frame = jobs.sentiment_window_frame(_topic(spark, base, "post_messages", "twitter"), model)
-    _drain(jobs.start_upsert_stream(frame, f"{run}/table", f"{run}/checkpoint", available_now=True))
-    return read_current(spark, f"{run}/table", ["window_start"])
+    return _running(spark, _topic(spark, base, "post_messages", "twitter"), jobs.sentiment_windows(model), run)
 
 
 def post_publish_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -3,14 +3,13 @@
 Each job is split into a frame builder (a pure DataFrame transformation, usable on
 a batch table too) and a ``start_*`` function that wires the source, the sink, the
 checkpoint and the trigger. Per-tick and per-post paths are narrow (no shuffle);
-stateful jobs keep their aggregation state in the checkpoint and write to an
-upsert table (see ``upsert``).
+aggregating jobs are running tables, whose batches add up on read (see ``running``).
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +19,7 @@ from quotelens.operators import posts as ps
 from quotelens.operators import sentiment as se
 from quotelens.operators import store as st
 from quotelens.schemas import FACTOR_COLUMNS, TICK_COLUMNS
-from quotelens.sources.tables import read_if_exists
-from quotelens.streaming.upsert import upsert_writer
+from quotelens.streaming.running import RunningTable
 
 
 def _start(writer, checkpoint: str, available_now: bool, query_name: str | None = None,
@@ -67,70 +65,64 @@ def start_signal_stream(messages: DataFrame, table_path: str, checkpoint: str, b
     return _start(w, checkpoint, available_now, path=table_path)
 
 
-def factor_minute_frame(messages: DataFrame, late_limit: str = "1 day") -> DataFrame:
-    """Per symbol and event-time minute: tick count, mean imbalance, mean micro-price.
-
-    The watermark only bounds how long a minute's state is kept; messages arriving
-    within ``late_limit`` of the newest event time still update their minute.
-    """
+def _factor_minute_partial(messages: DataFrame) -> DataFrame:
     t = (_valid_decoded(messages)
-         .where(F.col("time").isNotNull() & F.col("stock_code").isNotNull())
-         .select("stock_code", F.timestamp_millis("time").alias("event_ts"),
-                 fx.obi_of_ladders().alias("OBI"), fx.micro_price().alias("MicroPrice")))
-    return (t.withWatermark("event_ts", late_limit)
-            .groupBy("stock_code", F.window("event_ts", "1 minute"))
-            .agg(F.count(F.lit(1)).alias("n_ticks"), F.avg("OBI").alias("avg_obi"),
-                 F.avg("MicroPrice").alias("avg_micro_price"))
-            .select("stock_code", F.col("window.start").alias("window_start"), "n_ticks", "avg_obi",
-                    "avg_micro_price"))
+         .select("stock_code", cal.minute_start("time").alias("window_start"),
+                 fx.obi_of_ladders().alias("obi"), fx.micro_price().alias("micro"))
+         .where(F.col("window_start").isNotNull() & F.col("stock_code").isNotNull()))
+    return (t.groupBy("stock_code", "window_start")
+            .agg(F.count(F.lit(1)).alias("n_ticks"), F.sum("obi").alias("obi_sum"), F.count("obi").alias("obi_n"),
+                 F.sum("micro").alias("micro_sum"), F.count("micro").alias("micro_n")))
 
 
-def latest_factor_frame(messages: DataFrame) -> DataFrame:
-    """Per symbol, the newest valid tick (time, then _id, timestamp, partition, offset) with its factors.
+def factor_minutes() -> RunningTable:
+    """Per symbol and event-time minute: tick count, mean imbalance, mean micro-price.
 
-    State is one row per symbol, bounded by the symbol universe.
+    A time that no calendar minute holds (such as nanoseconds sent for milliseconds) counts nowhere.
     """
+    return RunningTable(("stock_code", "window_start"), _factor_minute_partial, F.sum, lambda t: t.select(
+        "stock_code", "window_start", "n_ticks", F.try_divide("obi_sum", "obi_n").alias("avg_obi"),
+        F.try_divide("micro_sum", "micro_n").alias("avg_micro_price")))
+
+
+def _latest_factor_partial(messages: DataFrame) -> DataFrame:
     t = (_valid_decoded(messages, keep=["timestamp", "partition", "offset"])
          .where(F.col("time").isNotNull() & F.col("stock_code").isNotNull())
          .select("stock_code", F.struct("time", "_id", "timestamp", "partition", "offset", "lastPrice",
                                         fx.obi_of_ladders().alias("OBI"), fx.micro_price().alias("MicroPrice"))
                  .alias("t")))
-    return (t.groupBy("stock_code").agg(F.max("t").alias("t"))
-            .select("stock_code", "t.time", "t._id", "t.lastPrice", "t.OBI", "t.MicroPrice"))
+    return t.groupBy("stock_code").agg(F.max("t").alias("t"))
+
+
+def latest_factors() -> RunningTable:
+    """Per symbol, the newest valid tick (time, then _id, timestamp, partition, offset) with its factors."""
+    return RunningTable(("stock_code",), _latest_factor_partial, F.max, lambda t: t.select(
+        "stock_code", "t.time", "t._id", "t.lastPrice", "t.OBI", "t.MicroPrice"))
 
 
-def start_upsert_stream(frame: DataFrame, table_path: str, checkpoint: str,
+def start_running_table(messages: DataFrame, table: RunningTable, table_path: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Run a stateful frame in update mode into an upsert table."""
-    w = frame.writeStream.outputMode("update").foreachBatch(upsert_writer(table_path))
-    return _start(w, checkpoint, available_now)
+    """Add each micro-batch of messages to a running table."""
+    return _start(messages.writeStream.foreachBatch(table.writer(table_path)), checkpoint, available_now)
 
 
 def ingest_batch_writer(store_path: str, quarantine_path: str):
-    """``foreachBatch`` function landing decoded tick messages in the store, once per _id.
+    """``foreachBatch`` function landing decoded tick messages, each _id once per batch.
 
-    Non-object payloads go to the quarantine folder. Within a batch the message with
-    the smallest (timestamp, partition, offset) wins; ids already in the store for the
-    batch's trade dates are skipped, so a replayed batch adds nothing.
+    Non-object payloads go to the quarantine folder. Every batch has a folder of its
+    own, partitioned by trade date, which a replay overwrites; an _id that several
+    batches hold is settled on read (``st.landed_ticks``), so no batch reads the store.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         decoded = codec.decode_ticks(batch, keep=["partition", "offset", "timestamp", "value"],
                                      with_object_flag=True).persist()
         try:
             (decoded.where(~F.col("is_object")).select("partition", "offset", "timestamp", "value")
              .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
-            keyed = decoded.where(F.col("is_object") & F.col("_id").isNotNull() & F.col("time").isNotNull())
-            first = (keyed.groupBy("_id")
-                     .agg(F.min_by(F.struct(*[c for c in TICK_COLUMNS if c != "_id"]),
-                                   F.struct("timestamp", "partition", "offset")).alias("t"))
-                     .select("_id", "t.*")
-                     .withColumn("trade_date", cal.trade_date("time"))
-                     .select(*st.STORE_COLUMNS))
-            stored = read_if_exists(spark, store_path)
-            if stored is not None:
-                first = first.join(st.store_slice_for(stored, first).select("_id"), "_id", "left_anti")
-            st.write_store(first, store_path)
+            keyed = (decoded.where(F.col("is_object") & F.col("_id").isNotNull() & F.col("time").isNotNull())
+                     .select(F.struct("timestamp", "partition", "offset").alias("arrival"), *TICK_COLUMNS))
+            st.write_store(st.first_arrivals(keyed).withColumn("trade_date", cal.trade_date("time")),
+                           f"{store_path}/batch_id={batch_id}", mode="overwrite")
         finally:
             decoded.unpersist()
     return write
@@ -138,7 +130,7 @@ def ingest_batch_writer(store_path: str, quarantine_path: str):
 
 def start_tick_stream_ingest(messages: DataFrame, store_path: str, quarantine_path: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
-    """Land tick messages into the store partitioned by trade date, surviving restarts."""
+    """Land tick messages by batch and trade date, surviving restarts; read them with ``st.landed_ticks``."""
     w = messages.writeStream.foreachBatch(ingest_batch_writer(store_path, quarantine_path))
     return _start(w, checkpoint, available_now)
 
@@ -208,23 +200,26 @@ def start_post_sentiment_stream(spark: SparkSession, messages: DataFrame, model_
     return w.toTable(table)
 
 
-def post_rate_frame(messages: DataFrame, late_limit: str = "10 minutes") -> DataFrame:
+def _arrival_window() -> Column:
+    return F.window("timestamp", "10 minutes")["start"].alias("window_start")
+
+
+def post_rates() -> RunningTable:
     """Messages and messages with text per ten-minute window of arrival time."""
-    t = messages.select("timestamp", codec.message_text("value").alias("text"))
-    return (t.withWatermark("timestamp", late_limit)
-            .groupBy(F.window("timestamp", "10 minutes"))
-            .agg(F.count(F.lit(1)).alias("n_messages"), F.count("text").alias("n_text"))
-            .select(F.col("window.start").alias("window_start"), "n_messages", "n_text"))
+    def partial(messages: DataFrame) -> DataFrame:
+        return (messages.select(_arrival_window(), codec.message_text("value").alias("text")).groupBy("window_start")
+                .agg(F.count(F.lit(1)).alias("n_messages"), F.count("text").alias("n_text")))
+    return RunningTable(("window_start",), partial, F.sum, lambda t: t)
 
 
-def sentiment_window_frame(messages: DataFrame, model: PipelineModel, late_limit: str = "10 minutes") -> DataFrame:
+def sentiment_windows(model: PipelineModel) -> RunningTable:
     """Kept messages, positive predictions and positive share per ten-minute arrival window."""
-    scored = se.score(model, post_text_frame(messages, keep=["timestamp"]), "message", keep=["timestamp"])
-    return (scored.withWatermark("timestamp", late_limit)
-            .groupBy(F.window("timestamp", "10 minutes"))
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("n_positive"))
-            .select(F.col("window.start").alias("window_start"), "n", "n_positive",
-                    (F.col("n_positive") / F.col("n")).alias("positive_share")))
+    def partial(messages: DataFrame) -> DataFrame:
+        scored = se.score(model, post_text_frame(messages, keep=["timestamp"]), "message", keep=["timestamp"])
+        return (scored.select(_arrival_window(), "prediction").groupBy("window_start")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")))
+    return RunningTable(("window_start",), partial, F.sum, lambda t: t.withColumn(
+        "positive_share", F.col("n_positive") / F.col("n")))
 
 
 def publish_frame(envelopes: DataFrame) -> DataFrame:

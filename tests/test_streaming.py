@@ -1,18 +1,21 @@
 """Streaming jobs equal their batch counterparts and restart from checkpoints without repeats."""
 
+import datetime
+import json
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from compare import norm
 from quotelens.functions import codec
+from quotelens.operators import store as st
 from quotelens.plans import sentiment_queries as sq
 from quotelens.schemas import FACTOR_COLUMNS, TICK_COLUMNS
 from quotelens.streaming import jobs
 from quotelens.streaming.topics import topic_source
-from quotelens.streaming.upsert import read_current
 
 
 def _split_topic(base, table, folder, parts):
@@ -79,41 +82,83 @@ def test_post_clean_and_signal_streams_equal_batch(spark, sf001, tmp_path):
         jobs.signal_frame(spark.read.parquet(os.path.join(sf001, "tick_messages.parquet")), 0.3, -0.3)
 
 
-def test_stateful_streams_keep_state_across_restart(spark, sf001, tmp_path):
-    src = str(tmp_path / "ticks")
-    _split_topic(sf001, "tick_messages", src, 4)
-    msgs = spark.read.parquet(os.path.join(sf001, "tick_messages.parquet"))
-    out, ck = str(tmp_path / "minute"), str(tmp_path / "ck")
-    jobs.start_upsert_stream(jobs.factor_minute_frame(_source(spark, src)), out, ck, available_now=True).awaitTermination()
-    jobs.start_upsert_stream(jobs.factor_minute_frame(_source(spark, src)), out, ck, available_now=True).awaitTermination()
-    got = read_current(spark, out, ["stock_code", "window_start"])
-    decoded = codec.decode_ticks(msgs)
-    from quotelens.functions import factors as fx
-    want = (decoded.where(fx.valid_price("lastPrice") & F.col("time").isNotNull() & F.col("stock_code").isNotNull())
-            .groupBy("stock_code", F.timestamp_millis(F.col("time") - F.pmod("time", F.lit(60000))).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("n_ticks"), F.avg(fx.obi_of_ladders()).alias("avg_obi"),
-                 F.avg(fx.micro_price()).alias("avg_micro_price")))
-    assert _rows(got.select(*want.columns)) == _rows(want)
-
-    out2, ck2 = str(tmp_path / "latest"), str(tmp_path / "ck2")
-    for _ in range(2):
-        jobs.start_upsert_stream(jobs.latest_factor_frame(_source(spark, src)), out2, ck2,
-                                 available_now=True).awaitTermination()
-    latest = read_current(spark, out2, ["stock_code"])
-    assert _rows(latest) == _rows(jobs.latest_factor_frame(msgs))
-
-    psrc = str(tmp_path / "posts")
-    _split_topic(sf001, "post_messages", psrc, 3)
-    out3, ck3 = str(tmp_path / "rate"), str(tmp_path / "ck3")
+def _run_in_two(spark, base, table, tmp_path, start):
+    """Stream a recorded topic one broker partition after another, in two runs with new input between them."""
+    t = pq.read_table(os.path.join(base, f"{table}.parquet"))
+    src = str(tmp_path / f"{table}-by-partition")
+    os.makedirs(src)
+    partitions = sorted(set(t["partition"].to_pylist()), reverse=True)
+    assert len(partitions) > 1
+    for n, p in enumerate(partitions):
+        if n == len(partitions) // 2:
+            start(_source(spark, src)).awaitTermination()
+        pq.write_table(t.filter(pc.equal(t["partition"], p)), os.path.join(src, f"part-{n:03d}.parquet"))
+    start(_source(spark, src)).awaitTermination()
+    return spark.read.parquet(os.path.join(base, f"{table}.parquet"))
+
+
+@pytest.mark.parametrize("name", ["factor_minutes", "latest_factors", "post_rates", "sentiment_windows"])
+def test_running_tables_count_late_messages_once(spark, sf001, tmp_path, name):
+    from quotelens.operators import sentiment as se
+    args = [se.load_model(sq.fitted_model_path(spark, sf001))] if name == "sentiment_windows" else []
+    table = getattr(jobs, name)(*args)
+    topic = "tick_messages" if "factor" in name else "post_messages"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    msgs = _run_in_two(spark, sf001, topic, tmp_path,
+                       lambda m: jobs.start_running_table(m, table, out, ck, available_now=True))
+    want = _rows(table.of(msgs))
+    assert want and _rows(table.read(spark, out)) == want
+    # Folded batches and the newest one give the same table.
+    folded = str(tmp_path / "folded")
+    table.fold(spark, out, folded)
+    assert _rows(table.read(spark, out, folded)) == want
+
+
+def test_running_table_replayed_batch_counts_once(spark, sf0001, tmp_path):
+    msgs = spark.read.parquet(os.path.join(sf0001, "post_messages.parquet"))
+    table, out = jobs.post_rates(), str(tmp_path / "out")
     for _ in range(2):
-        jobs.start_upsert_stream(jobs.post_rate_frame(_source(spark, psrc)), out3, ck3,
-                                 available_now=True).awaitTermination()
-    rate = read_current(spark, out3, ["window_start"])
-    pm = spark.read.parquet(os.path.join(sf001, "post_messages.parquet"))
-    want3 = (pm.select(F.window("timestamp", "10 minutes").start.alias("window_start"),
-                       codec.message_text("value").alias("text"))
-             .groupBy("window_start").agg(F.count(F.lit(1)).alias("n_messages"), F.count("text").alias("n_text")))
-    assert _rows(rate.select(*want3.columns)) == _rows(want3)
+        table.writer(out)(msgs, 0)
+    assert _rows(table.read(spark, out)) == _rows(table.of(msgs))
+
+
+def _tick_message(offset, **fields):
+    # Made-up tick payloads.
+    tick = {"_id": "a", "time": 1740964524000, "lastPrice": 1.0, "stock_code": "600036.SH", "askVol": [1],
+            "bidVol": [3], "askPrice": [2.0], "bidPrice": [1.0], **fields}
+    return (bytearray(json.dumps(tick).encode()), 0, offset, datetime.datetime(2025, 3, 3, 1, 0, offset))
+
+
+MESSAGE_COLUMNS = "value binary, partition int, offset long, timestamp timestamp"
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_ingest_keeps_the_first_arrival_of_an_id(spark, tmp_path, order):
+    next_day = 1740964524000 + 86_400_000
+    batches = [
+        [_tick_message(1, _id="a", stock_code=None), _tick_message(2, _id="b"), _tick_message(3, _id="c")],
+        [_tick_message(4, _id="a", stock_code=None), _tick_message(5, _id="b", stock_code="000001.SZ"),
+         _tick_message(6, _id="c", time=next_day), _tick_message(7, _id="d", time=1740964524000 * 10**6)]]
+    store = str(tmp_path / "store")
+    write = jobs.ingest_batch_writer(store, str(tmp_path / "q"))
+    for n, k in enumerate(order):
+        for _ in range(2):  # the second time as a replay
+            write(spark.createDataFrame(batches[k], MESSAGE_COLUMNS), n)
+    got = {r._id: (r.stock_code, r.time, str(r.trade_date)) for r in st.landed_ticks(spark, store).collect()}
+    first = (1740964524000, "2025-03-03")
+    assert st.landed_ticks(spark, store).count() == 4
+    assert got == {"a": (None, *first), "b": ("600036.SH", *first), "c": ("600036.SH", *first),
+                   "d": ("600036.SH", 1740964524000 * 10**6, "None")}
+
+
+def test_unusable_values_do_not_stop_tick_streams(spark):
+    msgs = spark.createDataFrame([
+        _tick_message(1), _tick_message(2, _id="nanoseconds", time=1740964524000 * 10**6),
+        _tick_message(3, _id="last", time=2**63 - 1), _tick_message(4, _id="sizes", askVol=[2**63 - 1, 5])], MESSAGE_COLUMNS)
+    assert [r.n_ticks for r in jobs.factor_minutes().of(msgs).collect()] == [2]
+    assert jobs.latest_factors().of(msgs).first()._id == "last"
+    assert len(jobs.tick_factor_frame(msgs).collect()) == 4
+    assert {r._id: r.signal for r in jobs.signal_frame(msgs).collect()}["a"] == "BUY"
 
 
 def test_tick_stream_ingest_once_per_id(spark, sf001, tmp_path):
@@ -122,7 +167,7 @@ def test_tick_stream_ingest_once_per_id(spark, sf001, tmp_path):
     store, quarantine, ck = str(tmp_path / "store"), str(tmp_path / "q"), str(tmp_path / "ck")
     for _ in range(2):
         jobs.start_tick_stream_ingest(_source(spark, src), store, quarantine, ck, available_now=True).awaitTermination()
-    landed = spark.read.parquet(store)
+    landed = st.landed_ticks(spark, store)
     assert landed.count() == landed.select("_id").distinct().count()
     msgs = spark.read.parquet(os.path.join(sf001, "tick_messages.parquet"))
     decoded = codec.decode_ticks(msgs, keep=["timestamp", "partition", "offset"])
@@ -189,31 +234,6 @@ def test_drop_empty_tokens(spark, sf001):
     assert kept.count() - dropped.count() == kept.where(F.col("trimmed") == "").count()
 
 
-def test_upsert_compaction_keeps_current_rows(spark, sf001, tmp_path):
-    from quotelens.streaming.upsert import compact
-    src = str(tmp_path / "ticks")
-    _split_topic(sf001, "tick_messages", src, 3)
-    out, ck = str(tmp_path / "latest"), str(tmp_path / "ck")
-    jobs.start_upsert_stream(jobs.latest_factor_frame(_source(spark, src)), out, ck, available_now=True).awaitTermination()
-    live = read_current(spark, out, ["stock_code"])
-    packed = compact(spark, out, ["stock_code"], str(tmp_path / "packed"))
-    assert _rows(packed.select(*live.columns)) == _rows(live)
-
-
-def test_sentiment_window_stream_restart(spark, sf001, tmp_path):
-    from quotelens.operators import sentiment as se
-    model = se.load_model(sq.fitted_model_path(spark, sf001))
-    src = str(tmp_path / "posts")
-    _split_topic(sf001, "post_messages", src, 3)
-    out, ck = str(tmp_path / "win"), str(tmp_path / "ck")
-    for _ in range(2):
-        jobs.start_upsert_stream(jobs.sentiment_window_frame(_source(spark, src), model), out, ck,
-                                 available_now=True).awaitTermination()
-    got = read_current(spark, out, ["window_start"])
-    batch = jobs.sentiment_window_frame(spark.read.parquet(os.path.join(sf001, "post_messages.parquet")), model)
-    assert _rows(got.select(*batch.columns)) == _rows(batch)
-
-
 def test_sentiment_text_choice(spark, sf001):
     from quotelens.operators import sentiment as se
     model = se.load_model(sq.fitted_model_path(spark, sf001))
