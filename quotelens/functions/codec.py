@@ -1,10 +1,10 @@
 """JSON codecs for the tick and post topics.
 
-Decoding is ``from_json`` with a fixed schema, which already gives the permissive
-semantics the topics need: keys are case-sensitive, unknown keys are ignored, a
-field of the wrong JSON type or out of 64-bit range is NULL, an array with an
-unfit element is NULL, and bare ``NaN`` reads as NaN. Payload bytes are decoded
-as UTF-8 with invalid sequences replaced by U+FFFD.
+Decoding is ``from_json`` with a fixed schema: keys are case-sensitive, unknown keys
+are ignored, a field of the wrong JSON type or out of 64-bit range is NULL, an array
+with an unfit element is NULL, and bare ``NaN`` reads as NaN. A payload must be one
+complete JSON object. Payload bytes are decoded as UTF-8 with invalid sequences
+replaced by U+FFFD.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 from quotelens.functions.once import once
 from quotelens.schemas import MESSAGE_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_TICK_PARSE_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-# Non-finite number tokens that the parser accepts but strict JSON object checks do not.
-_NON_FINITE_TOKEN = r"([:\[,]\s*)[+-]?(NaN|Infinity|INF)"
+# Closes the array that a payload is parsed in, see _parse.
+_END = "_end_of_payload"
+_STRINGS = [f.name for f in TICK_SCHEMA if isinstance(f.dataType, T.StringType)]
+# A non-finite number in quotes, as the value of a number field or an element of a list.
+_QUOTED_NUMBER = (r'(?<!"(?:' + "|".join(_STRINGS) + r')"\s{0,9}:\s{0,9})(?<=[:\[,]\s{0,9})'
+                  r'"([+-]?(?:NaN|INF|Infinity))"')
 
 
 def _col(c: str | Column) -> Column:
@@ -36,29 +38,33 @@ def payload_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def closed_payload(value: str | Column) -> Column:
-    """``_closed`` of a binary payload, reading only its last byte in the usual case."""
-    v = _col(value)
-    last = F.substring(v, -1, 1)
-    return F.when(last == F.lit(bytearray(b"}")), F.lit(True)).otherwise(_closed(v.cast("string")))
+def _parse(text: Column, fields: list[T.StructField]) -> Column:
+    """The payload parsed as the first of two array elements; the second one marks the end.
 
+    The JSON reader ignores what follows the first complete value. Inside an array, text
+    after the object breaks the array or moves the mark, which ``_is_object`` sees.
+    String fields are read as variants, as the reader would turn any other value into text.
+    """
+    types = [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in fields]
+    schema = T.ArrayType(T.StructType([*types, T.StructField(_END, T.BooleanType())]))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"' + _END + '":true}]')), schema,
+                       {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
 
-def is_json_object(text: str | Column, parsed: Column | None = None, closed: Column | None = None) -> Column:
-    """True when the text is one complete JSON object.
 
-    When a schema parse already succeeded without a corrupt record the text is an
-    object; only the rest need the second, structural check.
-    """
-    t = _col(text)
-    # The parsers stop after the first value, so text after the object is checked here:
-    # a complete object's text ends with its closing brace (JSON white space aside).
-    closed = _closed(t) if closed is None else closed
-    structural = F.json_object_keys(F.regexp_replace(t, _NON_FINITE_TOKEN, "$1null")).isNotNull()
-    if parsed is None:
-        return F.coalesce(closed & structural, F.lit(False))
-    return (F.when(parsed.isNull() | ~F.coalesce(closed, F.lit(False)), F.lit(False))
-            .when(parsed[_CORRUPT].isNull(), F.lit(True))
-            .otherwise(F.coalesce(structural, F.lit(False))))
+def _is_object(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END], F.lit(False))
+
+
+def _field(parsed: Column, field: T.StructField) -> Column:
+    value = F.get(parsed, 0)[field.name]
+    if isinstance(field.dataType, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return value
+
+
+def is_json_object(text: str | Column) -> Column:
+    """True when the text is one complete JSON object."""
+    return _is_object(_parse(_col(text), []))
 
 
 def decode_ticks(df: DataFrame, value: str = "value", keep: list[str] | None = None,
@@ -69,39 +75,33 @@ def decode_ticks(df: DataFrame, value: str = "value", keep: list[str] | None = N
     """
     keep = keep or []
     text = payload_text(value)
-    parsed = F.from_json(text, _TICK_PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
-                                                   "allowNonNumericNumbers": "true"})
-    staged = df.select(*keep, text.alias("_payload"), closed_payload(value).alias("_closed"),
-                       parsed_once(parsed).alias("_tick"))
-    obj = is_json_object("_payload", F.col("_tick"), F.col("_closed"))
-    fields = [F.when(F.col("_is_object"), F.col("_tick")[name]).alias(name) for name in TICK_COLUMNS]
-    out = staged.withColumn("_is_object", obj).select(*keep, F.col("_is_object").alias("is_object"), *fields)
-    return out if with_object_flag else out.drop("is_object")
+    # The reader takes a quoted NaN for a number; any other string in its place is unfit.
+    quoted = F.contains(text, F.lit('NaN"')) | F.contains(text, F.lit('INF"')) | F.contains(text, F.lit('Infinity"'))
+    text = F.when(quoted, F.regexp_replace(text, _QUOTED_NUMBER, '"not a number"')).otherwise(text)
+    staged = df.select(*keep, parsed_once(_parse(text, TICK_SCHEMA.fields)).alias("_tick")).withColumn(
+        "is_object", _is_object(F.col("_tick")))
+    fields = [F.when(F.col("is_object"), _field(F.col("_tick"), f)).alias(f.name) for f in TICK_SCHEMA]
+    return staged.select(*keep, *(["is_object"] if with_object_flag else []), *fields)
 
 
 def encode_tick(cols: list[str] | None = None) -> Column:
-    """One JSON object per tick with every field, NULLs written as null."""
+    """One JSON object per tick with every field, NULLs written as null and NaN as a bare token."""
     cols = cols or TICK_COLUMNS
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-
-
-def _closed(text: Column) -> Column:
-    """True when the text ends with a closing brace (JSON white space aside)."""
-    return F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, _QUOTED_NUMBER, "$1")
 
 
-def decode_message(text: str | Column, closed: Column | None = None) -> Column:
-    """The struct ``{message}`` of a post payload string; NULL unless the payload is one complete object.
-
-    ``closed`` may pass a precomputed closing-brace test (``closed_payload`` of the raw bytes).
-    """
-    t = _col(text)
-    return F.when(_closed(t) if closed is None else closed, F.from_json(t, MESSAGE_SCHEMA))
+def decode_message(text: str | Column) -> Column:
+    """The struct ``{message}`` of a post payload string; NULL unless the payload is one complete object."""
+    # The one-element array binds the parse to a name, so that it is evaluated once.
+    parsed = F.array(_parse(_col(text), MESSAGE_SCHEMA.fields))
+    return F.get(F.transform(parsed, lambda p: F.when(
+        _is_object(p), F.struct(_field(p, MESSAGE_SCHEMA["message"]).alias("message")))), 0)
 
 
 def message_text(value: str | Column = "value") -> Column:
     """Post text of a binary post-topic payload, or NULL."""
-    return decode_message(payload_text(value), closed_payload(value))["message"]
+    return decode_message(payload_text(value))["message"]
 
 
 def encode_message(message: str | Column) -> Column:

@@ -212,9 +212,9 @@ def decode_post_messages(messages: DataFrame, keep: list[str] | None = None) ->
     """Raw post-topic rows -> message (payload as text) and text (the JSON "message" string)."""
     keep = keep or []
     payload = codec.payload_text("value")
-    return (messages.select(*keep, payload.alias("message"), codec.closed_payload("value").alias("_closed"))
+    return (messages.select(*keep, payload.alias("message"))
             .select(*keep, "message",
-                    codec.parsed_once(codec.decode_message("message", F.col("_closed"))["message"]).alias("text")))
+                    codec.parsed_once(codec.decode_message("message")["message"]).alias("text")))
 
 
 def route_envelopes(validated: DataFrame, post_path: str, quarantine_path: str, mode: str = "append") -> None:

@@ -55,6 +55,29 @@ def test_tick_decode_dirt(spark):
     assert rows[14].is_object and rows[14].time == BASE["time"]
 
 
+def test_only_one_complete_object_of_fitting_types_is_decoded(spark):
+    # Made-up payloads: glued objects, surplus brackets, single quotes; then values of another JSON type.
+    good = json.dumps(BASE).encode()
+    bad = [good + good, good + b"}", good + b"," + good, good + b"] " + good, good.replace(b'"', b"'"), good[:-1]]
+    rows = _decode(spark, [*bad, json.dumps({**BASE, "_id": 123, "lastPrice": "NaN", "stock_code": "NaN"}).encode(),
+                           json.dumps({**BASE, "_id": {"a": 1}, "askPrice": [1.5, "NaN"], "high": -math.inf}).encode()])
+    for k in range(len(bad)):
+        assert rows[k].is_object is False and all(rows[k][c] is None for c in TICK_COLUMNS), k
+    assert rows[6].is_object and rows[6]._id is None and rows[6].lastPrice is None and rows[6].stock_code == "NaN"
+    assert rows[7]._id is None and rows[7].askPrice is None and rows[7].high == -math.inf and rows[7].time == BASE["time"]
+    posts = [b'{"message": "a"}{"message": "b"}', b'{"message": "a"}}', b"{'message': 'a'}", b'{"message": 5}',
+             b'{"message": {"a":1}}', b'{"message": true}', b'{"message": "5"}']
+    df = spark.createDataFrame([(bytearray(p),) for p in posts], "value binary")
+    assert [r.t for r in df.select(codec.message_text("value").alias("t")).collect()] == [None] * 6 + ["5"]
+
+
+def test_nan_is_written_as_a_bare_token(spark):
+    df = spark.createDataFrame([("NaN", math.nan, [1.0, math.nan, math.nan], None)],
+                               "_id string, lastPrice double, askPrice array<double>, open double")
+    payload = df.select(codec.encode_tick(df.columns).alias("p")).first().p
+    assert payload == '{"_id":"NaN","lastPrice":NaN,"askPrice":[1.0,NaN,NaN],"open":null}'
+
+
 def test_tick_encode_round_trip(spark, sf0001):
     ticks = spark.read.parquet(f"{sf0001}/quote_ticks.parquet")
     enc = ticks.select("_id", codec.encode_tick().alias("payload"))
