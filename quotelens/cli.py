@@ -15,18 +15,37 @@ import sys
 from quotelens.config import build_session
 
 
-def _topic(spark, args, topic: str):
+def _options(args) -> dict[str, str]:
+    """Broker address and the ``--option`` settings of a topic."""
+    given = dict(o.split("=", 1) for o in args.option)
+    return {"kafka.bootstrap.servers": args.kafka_servers, **given} if args.kafka_servers else given
+
+
+def _topic(spark, args, topic: str, source: str | None = None):
     from quotelens.streaming.topics import topic_source
-    if args.kafka_servers:
-        return topic_source(spark, topic, fmt="kafka", starting_offsets=args.starting_offsets,
-                            options={"kafka.bootstrap.servers": args.kafka_servers})
-    return topic_source(spark, topic, fmt="parquet", path=args.source)
+    return topic_source(spark, topic, fmt="kafka" if args.kafka_servers else "parquet", path=None if args.kafka_servers else source or args.source,
+                        starting_offsets=args.starting_offsets, options=_options(args))
 
 
 def _wait(query, args) -> None:
     query.awaitTermination()
 
 
+def _setting(text: str) -> str:
+    if "=" not in text:
+        raise argparse.ArgumentTypeError("write key=value")
+    return text
+
+
+def _add_broker(p, default_topic: str | None = None, out: bool = False) -> None:
+    p.add_argument("--topic", default=default_topic, required=default_topic is None)
+    p.add_argument("--kafka-servers")
+    p.add_argument("--option", action="append", default=[], type=_setting, metavar="KEY=VALUE",
+                   help="setting of the topic source or sink, such as kafka.security.protocol=SSL or maxOffsetsPerTrigger=100000; repeatable")
+    if out:
+        p.add_argument("--out", help="write the messages to this folder instead of Kafka")
+
+
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="quotelens")
     sub = root.add_subparsers(dest="job", required=True)
@@ -47,23 +66,48 @@ def parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("replay", help="publish stored ticks to the tick topic in time order per symbol")
     p.add_argument("--store", required=True)
-    p.add_argument("--topic", default="stock")
-    p.add_argument("--kafka-servers")
-    p.add_argument("--out", help="write the messages to this folder instead of Kafka")
+    _add_broker(p, "stock", out=True)
+
+    p = sub.add_parser("repair", help="write a store that holds each tick once, and set surplus copies aside")
+    p.add_argument("--store", required=True)
+    p.add_argument("--out", required=True, help="the new store")
+    p.add_argument("--quarantine", required=True)
+
+    p = sub.add_parser("publish-drafts", help="shape generated text blocks into posts, save their envelopes and publish them")
+    p.add_argument("--drafts", required=True)
+    p.add_argument("--archive", required=True, help="new folder for the envelopes, as JSON")
+    _add_broker(p, "twitter", out=True)
+
+    p = sub.add_parser("publish-posts", help="publish post envelopes as they arrive in a folder")
+    p.add_argument("--envelopes", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--once", action="store_true", help="publish what is there, then stop")
+    _add_broker(p, "twitter", out=True)
 
     p = sub.add_parser("train", help="fit and save the sentiment model from a labelled CSV")
     p.add_argument("--training", required=True)
     p.add_argument("--model", required=True)
     p.add_argument("--overwrite", action="store_true")
 
+    p = sub.add_parser("factor-sentiment", help="live table of imbalance and post sentiment per stock and hour, from both topics")
+    _add_broker(p, "stock")
+    p.add_argument("--post-topic", default="twitter")
+    p.add_argument("--starting-offsets", default="earliest")
+    p.add_argument("--source", help="folder of recorded tick messages when no Kafka servers are given")
+    p.add_argument("--post-source", help="folder of recorded post messages")
+    p.add_argument("--aliases", required=True, help="table of stock_code and alias")
+    p.add_argument("--model", required=True)
+    p.add_argument("--table", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--once", action="store_true", help="process what is available, then stop")
+
     for name, text in [("clean-posts", "clean post messages into tokens"),
                        ("score-posts", "classify post messages with a saved model"),
                        ("tick-factors", "compute factors of each tick message"),
                        ("signals", "emit imbalance signals for each tick message"),
                        ("ingest-stream", "land tick messages by batch and trade date")]:
         p = sub.add_parser(name, help=text)
-        p.add_argument("--topic", required=True)
-        p.add_argument("--kafka-servers")
+        _add_broker(p)
         p.add_argument("--starting-offsets", default="earliest")
         p.add_argument("--source", help="folder of recorded topic files when no Kafka servers are given")
         p.add_argument("--table", required=True, help="output table: a folder, or a table name for score-posts")
@@ -101,10 +145,17 @@ def run(spark, argv: list[str]) -> None:
     elif args.job == "replay":
         from quotelens.operators.replay import publish_replay
         ticks = spark.read.parquet(args.store)
-        if args.kafka_servers:
-            publish_replay(ticks, args.topic, options={"kafka.bootstrap.servers": args.kafka_servers})
-        else:
-            publish_replay(ticks, args.topic, fmt="parquet", path=args.out)
+        publish_replay(ticks, args.topic, fmt="kafka" if args.kafka_servers else "parquet", path=args.out, options=_options(args))
+    elif args.job == "repair":
+        st.repair_store(spark.read.parquet(args.store), args.out, args.quarantine)
+    elif args.job == "publish-drafts":
+        from quotelens.operators.posts import publish_drafts
+        publish_drafts(spark.read.parquet(args.drafts), args.archive, args.topic, "kafka" if args.kafka_servers else "parquet", args.out, _options(args))
+    elif args.job == "publish-posts":
+        from quotelens.schemas import ENVELOPE_SCHEMA
+        envelopes = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(args.envelopes)
+        _wait(jobs.start_post_publish_stream(envelopes, args.topic, args.checkpoint, "kafka" if args.kafka_servers else "parquet", args.out,
+                                             _options(args), available_now=args.once), args)
     elif args.job == "train":
         from quotelens.sources.tables import read_training_csv
         model = se.fit_sentiment(se.training_rows(read_training_csv(spark, args.training)))
@@ -121,6 +172,10 @@ def run(spark, argv: list[str]) -> None:
     elif args.job == "signals":
         _wait(jobs.start_signal_stream(_topic(spark, args, args.topic), args.table, args.checkpoint,
                                        args.buy_below, args.sell_above, available_now=args.once), args)
+    elif args.job == "factor-sentiment":
+        table = jobs.factor_sentiment_hours(se.load_model(args.model), spark.read.parquet(args.aliases))
+        messages = jobs.both_topics(_topic(spark, args, args.topic), _topic(spark, args, args.post_topic, args.post_source))
+        _wait(jobs.start_running_table(messages, table, args.table, args.checkpoint, available_now=args.once), args)
     elif args.job == "ingest-stream":
         _wait(jobs.start_tick_stream_ingest(_topic(spark, args, args.topic), args.table, args.quarantine,
                                             args.checkpoint, available_now=args.once), args)

@@ -48,9 +48,9 @@ def floor_ms(time_ms: str | Column, step_ms: int) -> Column:
     return t - F.pmod(t, F.lit(step_ms))
 
 
-def minute_start(time_ms: str | Column) -> Column:
-    """The UTC minute of an epoch-ms time, as a timestamp; NULL for a time off the calendar."""
-    return F.timestamp_millis(floor_ms(on_calendar(time_ms), MINUTE_MS))
+def minute_start(time_ms: str | Column, step_ms: int = MINUTE_MS) -> Column:
+    """The UTC minute (or longer step) of an epoch-ms time, as a timestamp; NULL for a time off the calendar."""
+    return F.timestamp_millis(floor_ms(on_calendar(time_ms), step_ms))
 
 
 def date_key(yyyymmdd: str) -> str:

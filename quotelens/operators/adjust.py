@@ -2,7 +2,7 @@
 
 The actions table holds a few rows per symbol and does not grow with tick volume,
 so it is turned into per-symbol segments [from, to) with their cumulative backward
-and forward factors and broadcast into a range join keyed on the symbol.
+and forward factors and looked up with a range join keyed on the symbol.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def action_segments(actions: DataFrame) -> DataFrame:
 
 def with_adjustment_factors(df: DataFrame, actions: DataFrame, time_col: str = "time") -> DataFrame:
     """Add back_factor and fwd_factor for the time in ``time_col`` (1.0 for symbols without actions)."""
-    seg = F.broadcast(action_segments(actions).withColumnRenamed("stock_code", "_seg_code"))
+    seg = action_segments(actions).withColumnRenamed("stock_code", "_seg_code")
     cond = ((F.col("stock_code") == F.col("_seg_code"))
             & (F.col(time_col) >= F.col("seg_from")) & (F.col(time_col) < F.col("seg_to")))
     return (df.join(seg, cond, "left")

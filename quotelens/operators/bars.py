@@ -22,7 +22,7 @@ def _bar_aggregates(ticks: DataFrame, period_ms: int) -> DataFrame:
     k = F.struct("time", "_id")
     return (ticks.where(fx.valid_price("lastPrice"))
             .select("stock_code", "lastPrice", "volume", "amount", k.alias("_k"),
-                    cal.floor_ms("time", period_ms).alias("_bar_ms"),
+                    (cal.floor_ms(F.col("time") + cal.EXCHANGE_UTC_OFFSET_MS, period_ms) - cal.EXCHANGE_UTC_OFFSET_MS).alias("_bar_ms"),
                     cal.trade_date("time").alias("trade_date"))
             .groupBy("stock_code", "trade_date", "_bar_ms")
             .agg(F.min_by("lastPrice", "_k").alias("open"), F.max("lastPrice").alias("high"),
@@ -34,8 +34,8 @@ def _bar_aggregates(ticks: DataFrame, period_ms: int) -> DataFrame:
 def period_bars(ticks: DataFrame, period_ms: int = cal.MINUTE_MS, keep_day: bool = False) -> DataFrame:
     """OHLC, traded volume, turnover and tick count per symbol and bar (default one minute).
 
-    Bars are labelled by their UTC start. A bar never spans two trade dates as long
-    as the period divides a day.
+    Bars are labelled by their UTC start and aligned to 00:00 on the exchange clock, so a bar
+    never spans two trade dates as long as the period divides a day.
     """
     bars = _bar_aggregates(ticks, period_ms)
     earlier = (Window.partitionBy("stock_code", "trade_date").orderBy("_bar_ms")

@@ -3,7 +3,7 @@
 All of these are hash aggregations with map-side partial aggregation, so a symbol
 holding a large share of the ticks is pre-reduced in every input task before the
 shuffle. Sector rollups aggregate per (symbol, day) first and only then join the
-small members table (broadcast: bounded by the symbol universe).
+small members table (bounded by the symbol universe, so the planner broadcasts it).
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ def tick_duplicate_report(ticks: DataFrame) -> DataFrame:
 
 def _members(members: DataFrame) -> DataFrame:
     # Membership rows repeated in (sector, stock_code) count once.
-    return F.broadcast(members.select("sector", "stock_code").distinct())
+    return members.select("sector", "stock_code").distinct()
 
 
 def sector_daily_imbalance(ticks: DataFrame, members: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
 from quotelens.operators import adjust, bars, ticks as tk
+from quotelens.operators.numbering import latest
 
 PRICE_COLUMNS = ["lastPrice", "open", "high", "low", "lastClose"]
 _UNITS_MS = {"s": 1000, "m": cal.MINUTE_MS, "h": 3_600_000, "d": cal.DAY_MS}
@@ -58,17 +59,18 @@ def history_query(ticks: DataFrame, actions: DataFrame, fields: list[str] | None
     """Query stored history; returns stock_code, time and the chosen fields.
 
     ``symbols`` is a list, or a DataFrame with a ``stock_code`` column (for example a
-    sector's members), applied as a broadcast semi-join.
+    sector's members), applied as a semi-join. Bars start at multiples of the period after
+    00:00 exchange time; a period that does not divide a day is refused.
     """
     if isinstance(symbols, DataFrame):
         rows = tk.date_range_filter(
-            ticks.join(F.broadcast(symbols.select("stock_code").distinct()), "stock_code", "left_semi"), start, end)
+            ticks.join(symbols.select("stock_code").distinct(), "stock_code", "left_semi"), start, end)
     else:
         rows = tk.range_select(ticks, symbols, start, end, None)
     rows = adjust_prices(rows, actions, dividend_type)
     step = period_ms(period)
     if step is not None:
-        if cal.DAY_MS % step and step % cal.DAY_MS:
+        if step == 0 or cal.DAY_MS % step:
             raise ValueError("a bar period must divide a day")
         if fill_data and step < cal.DAY_MS:
             out = bars.gap_filled_bars(rows, step).withColumn("time", F.unix_millis("bar_start"))
@@ -79,8 +81,7 @@ def history_query(ticks: DataFrame, actions: DataFrame, fields: list[str] | None
         out = rows
         order = [F.col("time").desc(), F.col("_id").desc()]
     if count is not None and count >= 0:
-        w = Window.partitionBy("stock_code").orderBy(*order)
-        out = out.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= count).drop("_n")
+        out = latest(out, count, order, "_n").drop("_n")
     if fields:
         return out.select("stock_code", "time", *[f for f in fields if f not in ("stock_code", "time")])
     return out

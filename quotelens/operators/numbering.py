@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.functions import calendar as cal
+
+#: Up to this rank, Spark drops rows before the shuffle (its default for spark.sql.optimizer.windowGroupLimitThreshold).
+EARLY_LIMIT = 1000
+
 
 def sequence_within(df: DataFrame, key: str, bucket: Column, order: list[Column], out: str = "seq") -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``key`` ordered by ``order``.
@@ -30,3 +35,15 @@ def sequence_within(df: DataFrame, key: str, bucket: Column, order: list[Column]
     return (numbered.join(offsets, [key, b], "inner")
             .withColumn(out, (F.col("_seq_base") + F.col("_seq_local")).cast("long"))
             .drop(b, "_seq_local", "_seq_base"))
+
+
+def latest(df: DataFrame, n: int | None, order: list[Column], out: str) -> DataFrame:
+    """Rows with their rank ``out`` within stock_code by ``order``, which starts with descending time; the first ``n``, or all for None or -1.
+
+    With a small ``n`` every input partition ships at most ``n`` rows of a symbol; otherwise ranks are built from the minutes' counts.
+    """
+    if n is not None and 0 <= n <= EARLY_LIMIT:
+        ranked = df.withColumn(out, F.row_number().over(Window.partitionBy("stock_code").orderBy(*order)))
+    else:
+        ranked = sequence_within(df, "stock_code", -F.floor(F.col("time") / cal.MINUTE_MS), order, out)
+    return ranked if n is None or n < 0 else ranked.where(F.col(out) <= n)

@@ -7,12 +7,15 @@ struct, which pre-aggregates on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
 from quotelens.functions import codec, text as tx
 from quotelens.functions.once import once
+from quotelens.sources.tables import write_json_archive, write_topic
 
 
 def envelope_texts(envelopes: DataFrame) -> DataFrame:
@@ -132,25 +135,24 @@ def current_posts(envelopes: DataFrame) -> DataFrame:
                     F.col("_best.created_at").alias("created_at"), "n_versions"))
 
 
-def merge_posts(current: DataFrame | None, envelopes: DataFrame) -> DataFrame:
-    """Merge new envelopes into an existing post table keyed by root_id.
+def post_versions(envelopes: DataFrame) -> DataFrame:
+    """Per root post id the latest edit with its rank, and the ids of all versions seen."""
+    cand = envelopes.where(F.col("data").isNotNull() & (F.size("data.edit_history_tweet_ids") > 0))
+    return (cand.select(F.element_at("data.edit_history_tweet_ids", 1).alias("root_id"), "data",
+                        _version_rank().alias("_rank"))
+            .groupBy("root_id")
+            .agg(F.max_by("data", "_rank").alias("best"), F.max("_rank").alias("best_rank"),
+                 F.collect_set("data.id").alias("version_ids")))
+
 
-    The post table keeps, per root, the winning version and the set of version ids,
-    so merging the same input again changes nothing and an older version arriving
-    later never replaces a newer one.
+def combined_versions(parts: DataFrame) -> DataFrame:
+    """One row per root from the ``post_versions`` of several inputs, in whatever order they came.
+
+    The same input twice changes nothing, and an older version never replaces a newer one.
     """
-    cand = envelopes.where(F.col("data").isNotNull() & (F.size("data.edit_history_tweet_ids") > 0))
-    incoming = (cand.select(F.element_at("data.edit_history_tweet_ids", 1).alias("root_id"), "data",
-                            _version_rank().alias("_rank"))
-                .groupBy("root_id")
-                .agg(F.max_by("data", "_rank").alias("best"), F.max("_rank").alias("best_rank"),
-                     F.array_distinct(F.collect_list("data.id")).alias("version_ids")))
-    if current is None:
-        return incoming
-    both = current.unionByName(incoming)
-    return (both.groupBy("root_id")
+    return (parts.groupBy("root_id")
             .agg(F.max_by("best", "best_rank").alias("best"), F.max("best_rank").alias("best_rank"),
-                 F.array_distinct(F.flatten(F.collect_list("version_ids"))).alias("version_ids")))
+                 F.array_distinct(F.flatten(F.collect_set("version_ids"))).alias("version_ids")))
 
 
 def post_table_view(merged: DataFrame) -> DataFrame:
@@ -208,6 +210,23 @@ def publishable_messages(envelopes: DataFrame) -> DataFrame:
             .withColumn("value", codec.encode_message("message")))
 
 
+def draft_messages(posts: DataFrame) -> DataFrame:
+    """The topic message of every built post: batch_id, line_no, comma-free text and its UTF-8 JSON payload."""
+    return (posts.select("batch_id", "line_no", tx.strip_commas("text").alias("message"))
+            .withColumn("value", codec.encode_message("message")))
+
+
+def publish_drafts(drafts: DataFrame, archive: str, topic: str, fmt: str = "kafka", path: str | None = None,
+                   options: dict[str, str] | None = None) -> None:
+    """Shape generated text blocks into posts, save their envelopes as JSON under ``archive`` and publish each post.
+
+    Post ids derive from the blocks, so publishing the same blocks again sends the same posts.
+    """
+    posts = build_posts(drafts)
+    write_json_archive(posts_to_envelopes(posts), archive)
+    write_topic(draft_messages(posts), topic, fmt, path, options)
+
+
 def decode_post_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw post-topic rows -> message (payload as text) and text (the JSON "message" string)."""
     keep = keep or []
@@ -228,19 +247,28 @@ def route_envelopes(validated: DataFrame, post_path: str, quarantine_path: str,
         validated.unpersist()
 
 
-def merge_into_post_table(spark, envelopes: DataFrame, root: str) -> DataFrame:
-    """Merge envelopes into the versioned post table under ``root`` and return its current view.
+def _add_versions(versions: DataFrame, root: str) -> None:
+    merge = f"m-{uuid.uuid4().hex}"
+    versions.write.parquet(f"{root}/merges/merge_id={merge}")
+    versions.sparkSession.range(1).select(F.lit(merge).alias("merge_id")).write.mode("append").parquet(f"{root}/complete")
+
 
-    Each merge writes a new ``version=N`` folder from the previous version plus the
-    input, so a failed merge leaves the previous version intact and readers never
-    see a half-written table.
+def stored_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per root post from all completed merges of a post table."""
+    complete = spark.read.parquet(f"{root}/complete")
+    return combined_versions(spark.read.parquet(f"{root}/merges").join(complete, "merge_id", "left_semi").drop("merge_id"))
+
+
+def merge_into_post_table(spark: SparkSession, envelopes: DataFrame, root: str) -> DataFrame:
+    """Merge envelopes into the post table under ``root`` and return its current view.
+
+    A merge writes the versions of its own input only, to a new folder, and then lists that folder as complete. Readers combine the
+    listed ones, so they never see half a merge, and what a broken-off merge left behind is ignored.
     """
-    from quotelens.sources.tables import read_if_exists
-    current, version = None, 0
-    existing = read_if_exists(spark, root)
-    if existing is not None:
-        version = existing.agg(F.max("version")).first()[0] or 0
-        current = existing.where(F.col("version") == version).drop("version")
-    merged = merge_posts(current, envelopes)
-    merged.write.mode("errorifexists").parquet(f"{root}/version={version + 1}")
-    return post_table_view(spark.read.parquet(f"{root}/version={version + 1}"))
+    _add_versions(post_versions(envelopes), root)
+    return post_table_view(stored_versions(spark, root))
+
+
+def fold_post_table(spark: SparkSession, root: str, out: str) -> None:
+    """Write the post table anew under ``out`` as a single merge, so that readers combine fewer folders."""
+    _add_versions(stored_versions(spark, root), out)

@@ -143,10 +143,27 @@ def ingest_new_ticks(spark: SparkSession, landing: DataFrame, store_paths: list[
     return rows
 
 
+def repair_store(ticks: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
+    """Write a store that holds each tick once, and the surplus copies to a quarantine table; returns the new store.
+
+    Copies agree in every column but _id, and the smallest _id stays. A removed row carries the _id kept in its place as
+    ``kept_id``. The old store is only read, so a run that breaks off loses nothing: start again with new paths.
+    """
+    kept = ticks.groupBy(*LANDING_COLUMNS).agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("copies"))
+    several = kept.where(F.col("copies") > 1).withColumnRenamed("_id", "kept_id").drop("copies")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"k.{c}")) for c in LANDING_COLUMNS]
+    surplus = (ticks.alias("t").join(several.alias("k"), same)
+               .where(F.col("t._id") != F.col("kept_id")).select(*[f"t.{c}" for c in TICK_COLUMNS], "kept_id"))
+    surplus.write.mode("errorifexists").parquet(quarantine_path)
+    write_store(kept.withColumn("trade_date", cal.trade_date("time")).select(*STORE_COLUMNS), store_path, mode="errorifexists")
+    schema = T.StructType([*TICK_SCHEMA.fields, T.StructField("trade_date", T.DateType())])
+    return ticks.sparkSession.read.schema(schema).parquet(store_path)
+
+
 def member_landing(landing: DataFrame, members: DataFrame, sector: str) -> DataFrame:
-    """Landing rows of the member symbols of a sector (members broadcast: bounded by the universe)."""
+    """Landing rows of the member symbols of a sector."""
     syms = members.where(F.col("sector") == F.lit(sector)).select("stock_code").distinct()
-    return landing.join(F.broadcast(syms), "stock_code", "left_semi")
+    return landing.join(syms, "stock_code", "left_semi")
 
 
 def symbol_tag(df: DataFrame, stock_code: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Selections and per-tick computations over the tick store.
 
 Every function takes and returns DataFrames. Filters are plain column predicates
-so they reach the Parquet scan; joins against the sector universe broadcast the
-members table, whose size is bounded by the number of listed symbols.
+so they reach the Parquet scan; the members table is bounded by the number of listed
+symbols, so the planner broadcasts it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
 from quotelens.functions import factors as fx
+from quotelens.operators.numbering import latest
 from quotelens.schemas import TICK_COLUMNS
 
 
@@ -106,10 +107,10 @@ def sector_members(members: DataFrame, sector: str) -> DataFrame:
 def sector_ticks(ticks: DataFrame, members: DataFrame, sector: str) -> DataFrame:
     """Stored ticks of every member symbol of a sector, each tick once.
 
-    The members side is bounded by the symbol universe, so it is broadcast and the
-    tick table is never shuffled.
+    The members side is bounded by the symbol universe, so the planner broadcasts it and the
+    tick table is not shuffled.
     """
-    return ticks.join(F.broadcast(sector_members(members, sector)), "stock_code", "left_semi") \
+    return ticks.join(sector_members(members, sector), "stock_code", "left_semi") \
         .select(*ticks.columns)
 
 
@@ -126,13 +127,9 @@ def ticks_at_times(ticks: DataFrame, symbol: str) -> DataFrame:
 def latest_per_symbol(ticks: DataFrame, n: int = 100) -> DataFrame:
     """The latest ``n`` ticks of each symbol by time then _id, with rank (1 = latest); -1 keeps all.
 
-    For n <= 1000 Spark applies the rank limit on the map side before the shuffle,
-    so even the busiest symbol ships at most n rows per input partition.
+    See ``numbering.latest`` for how the busiest symbol is kept from being one task.
     """
-    w = Window.partitionBy("stock_code").orderBy(F.col("time").desc(), F.col("_id").desc())
-    ranked = ticks.withColumn("rank", F.row_number().over(w))
-    if n is not None and n >= 0:
-        ranked = ranked.where(F.col("rank") <= n)
+    ranked = latest(ticks, n, [F.col("time").desc(), F.col("_id").desc()], "rank")
     return ranked.select(*[c for c in TICK_COLUMNS if c in ticks.columns], "rank")
 
 

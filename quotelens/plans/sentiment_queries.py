@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelens.config import fresh_dir, work_dir
@@ -118,21 +118,52 @@ def tag_sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("positive_share", F.col("n_positive") / F.col("n_posts")))
 
 
-def sentiment_vs_returns(spark: SparkSession, base: str) -> DataFrame:
-    """Each stock's daily post sentiment next to its daily price return."""
-    sentiment = tag_sentiment_daily(spark, base)
-    names = (read_table(spark, base, "sector_members")
-             .select("stock_code", F.col("stock_name").alias("tag")).distinct())
-    by_stock = sentiment.join(F.broadcast(names), "tag").select(
-        "stock_code", F.col("day").alias("trade_date"), "n_posts", "positive_share")
-    ticks = read_table(spark, base, "quote_ticks")
+def _sentiment_by_stock(spark: SparkSession, base: str) -> DataFrame:
+    names = read_table(spark, base, "sector_members").select("stock_code", F.col("stock_name").alias("tag")).distinct()
+    return tag_sentiment_daily(spark, base).join(names, "tag")
+
+
+def _daily_returns(ticks: DataFrame) -> DataFrame:
+    """Return of each symbol's latest valid tick of a day against the last close; NULL where that is 0."""
     latest = (tk.valid_ticks(ticks)
               .select("stock_code", cal.trade_date("time").alias("trade_date"),
                       F.struct("time", "_id").alias("_k"), "lastPrice", "lastClose")
               .groupBy("stock_code", "trade_date")
               .agg(F.max_by(F.struct("lastPrice", "lastClose"), "_k").alias("_last")))
-    returns = latest.select("stock_code", "trade_date",
-                            F.when(F.col("_last.lastClose") != 0,
-                                   F.col("_last.lastPrice") / F.col("_last.lastClose") - 1).alias("daily_return"))
-    return by_stock.join(returns, ["stock_code", "trade_date"]).select(
+    return latest.select("stock_code", "trade_date",
+                         F.when(F.col("_last.lastClose") != 0,
+                                F.col("_last.lastPrice") / F.col("_last.lastClose") - 1).alias("daily_return"))
+
+
+def sentiment_vs_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Each stock's daily post sentiment next to its daily price return."""
+    by_stock = _sentiment_by_stock(spark, base).withColumnRenamed("day", "trade_date")
+    return by_stock.join(_daily_returns(read_table(spark, base, "quote_ticks")), ["stock_code", "trade_date"]).select(
         "stock_code", "trade_date", "n_posts", "positive_share", "daily_return")
+
+
+def sentiment_lead_lag(spark: SparkSession, base: str) -> DataFrame:
+    """One row: correlation of stocks' daily positive share with their return on the next trading day, across all stocks."""
+    returns = _daily_returns(read_table(spark, base, "quote_ticks"))
+    sentiment = _sentiment_by_stock(spark, base).select("stock_code", "day", "positive_share")
+    return lead_lag(sentiment, returns)
+
+
+def lead_lag(sentiment: DataFrame, returns: DataFrame) -> DataFrame:
+    """n_pairs, n_stocks and correlation of ``positive_share`` (stock_code, day) with ``daily_return`` on the first trade_date after it.
+
+    Days on which any symbol has a row in ``returns`` are trading days. Pairs without a return are left out; the correlation is
+    NULL when either side doesn't vary.
+    """
+    # One row per calendar day, so the ordered window is small.
+    days = (sentiment.select("day", F.lit(None).cast("date").alias("trading"))
+            .unionByName(returns.select(F.col("trade_date").alias("day"), F.col("trade_date").alias("trading")))
+            .groupBy("day").agg(F.max("trading").alias("trading")))
+    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    following = days.select("day", F.last("trading", ignorenulls=True).over(later).alias("trade_date"))
+    pairs = (sentiment.join(following, "day").join(returns, ["stock_code", "trade_date"])
+             .where(F.col("daily_return").isNotNull() & ~F.isnan("daily_return")))
+    varies = (F.min("positive_share") < F.max("positive_share")) & (F.min("daily_return") < F.max("daily_return"))
+    spread = F.stddev_pop("positive_share") * F.stddev_pop("daily_return")
+    return pairs.agg(F.count(F.lit(1)).alias("n_pairs"), F.count_distinct("stock_code").alias("n_stocks"),
+                     F.when(varies, F.try_divide(F.covar_pop("positive_share", "daily_return"), spread)).alias("correlation"))

@@ -25,6 +25,12 @@ def tick_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     return st.ingest_new_ticks(spark, landing, [table_path(base, "quote_ticks")], fresh_dir(spark, "tick-store"))
 
 
+def tick_store_repair(spark: SparkSession, base: str) -> DataFrame:
+    """The tick store with each tick once; surplus copies go to a quarantine table next to it."""
+    run = fresh_dir(spark, "tick-store-repair")
+    return st.repair_store(read_table(spark, base, "quote_ticks"), f"{run}/store", f"{run}/quarantine")
+
+
 def sector_incremental_ingest(spark: SparkSession, base: str, sector: str = MAIN_BOARD_SECTOR) -> DataFrame:
     """Bring a whole sector's history up to date from the downloaded batch."""
     landing = st.member_landing(read_table(spark, base, "tick_landing"),

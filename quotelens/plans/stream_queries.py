@@ -16,6 +16,7 @@ from quotelens.operators import sentiment as se
 from quotelens.operators import store as st
 from quotelens.plans.sentiment_queries import fitted_model_path
 from quotelens.schemas import ENVELOPE_SCHEMA
+from quotelens.sources.tables import read_table
 from quotelens.streaming import jobs
 from quotelens.streaming.running import RunningTable
 from quotelens.streaming.topics import topic_source
@@ -103,6 +104,14 @@ def sentiment_window_stream(spark: SparkSession, base: str) -> DataFrame:
     return _running(spark, _topic(spark, base, "post_messages", "twitter"), jobs.sentiment_windows(model), run)
 
 
+def factor_sentiment_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Per stock and hour, order-book imbalance from the tick topic next to post sentiment from the post topic."""
+    run = fresh_dir(spark, "factor-sentiment-stream")
+    table = jobs.factor_sentiment_hours(se.load_model(fitted_model_path(spark, base)), read_table(spark, base, "stock_aliases"))
+    messages = jobs.both_topics(_topic(spark, base, "tick_messages", "stock"), _topic(spark, base, "post_messages", "twitter"))
+    return _running(spark, messages, table, run)
+
+
 def post_publish_stream(spark: SparkSession, base: str) -> DataFrame:
     """Comma-free JSON messages produced from the stored envelopes by the publishing stream."""
     run = fresh_dir(spark, "post-publish-stream")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelens.functions import calendar as cal
 from quotelens.functions import factors as fx
 from quotelens.functions.once import once
-from quotelens.operators import adjust, bars, daily, ticks as tk
+from quotelens.operators import adjust, backtest, bars, daily, flow, ticks as tk
 from quotelens.operators.forward import first_at_or_after
 from quotelens.operators.replay import replay_messages
 from quotelens.schemas import TICK_COLUMNS, FACTOR_COLUMNS
@@ -179,6 +179,17 @@ def obi_forward_returns(spark: SparkSession, base: str, horizon_ms: int = 60_000
             .agg(F.count(F.lit(1)).alias("n"), F.avg("ret").alias("avg_ret"), F.avg("OBI").alias("avg_obi")))
 
 
+def order_flow_imbalance(spark: SparkSession, base: str) -> DataFrame:
+    """Net change of best bid size minus best ask size between consecutive ticks, per symbol and minute."""
+    return flow.order_flow_imbalance(_ticks(spark, base))
+
+
+def signal_backtest(spark: SparkSession, base: str, buy_below: float = -0.3, sell_above: float = 0.3) -> DataFrame:
+    """Every position that the buy and sell signals would have opened on stored history, with its return."""
+    fx.check_thresholds(buy_below, sell_above)
+    return backtest.signal_positions(_ticks(spark, base), read_table(spark, base, "corporate_actions"), buy_below, sell_above)
+
+
 def approx_obi_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of imbalance per symbol (mergeable sketches)."""
     obi = tk.valid_ticks(_ticks(spark, base)).select("stock_code", once(fx.obi_of_ladders()).alias("OBI")) \

@@ -97,6 +97,15 @@ def collection_sink(df: DataFrame, path_or_options: str | dict, fmt: str = "parq
         writer.save(path_or_options)
 
 
+def write_topic(df: DataFrame, topic: str, fmt: str = "kafka", path: str | None = None, options: dict[str, str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Publish the rows' ``value`` (and ``key``, if there is one) to a topic; any other format than Kafka writes all columns to ``path``."""
+    if fmt == "kafka":
+        df.select(*[c for c in ("key", "value") if c in df.columns]).write.format("kafka").options(**(options or {})).option("topic", topic).save()
+    else:
+        df.write.format(fmt).options(**(options or {})).mode(mode).save(path)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet folder, or return None when it does not exist yet (or holds no files)."""
     try:

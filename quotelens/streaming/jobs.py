@@ -18,6 +18,7 @@ from quotelens.functions import calendar as cal
 from quotelens.operators import posts as ps
 from quotelens.operators import sentiment as se
 from quotelens.operators import store as st
+from quotelens.operators.mentions import mentioned_stocks
 from quotelens.schemas import FACTOR_COLUMNS, TICK_COLUMNS
 from quotelens.streaming.running import RunningTable
 
@@ -221,6 +222,40 @@ def sentiment_windows(model: PipelineModel) -> RunningTable:
         "positive_share", F.col("n_positive") / F.col("n")))
 
 
+HOUR_MS = 60 * cal.MINUTE_MS
+
+
+def factor_sentiment_hours(model: PipelineModel, aliases: DataFrame) -> RunningTable:
+    """Per stock and hour, mean imbalance of its ticks and sentiment of the posts that name it.
+
+    Takes the messages of both topics together, told apart by ``is_tick``. A post counts once for every stock that its text mentions.
+    """
+    def partial(messages: DataFrame) -> DataFrame:
+        none = F.lit(0).cast("long")
+        ticks = (_valid_decoded(messages.where("is_tick"))
+                 .select("stock_code", cal.minute_start("time", HOUR_MS).alias("window_start"), fx.obi_of_ladders().alias("obi"))
+                 .where(F.col("window_start").isNotNull() & F.col("stock_code").isNotNull())
+                 .groupBy("stock_code", "window_start")
+                 .agg(F.count(F.lit(1)).alias("n_ticks"), F.sum("obi").alias("obi_sum"), F.count("obi").alias("obi_n")))
+        place = ["partition", "offset", "timestamp"]
+        scored = se.score(model, post_text_frame(messages.where("NOT is_tick"), keep=place), "message", keep=[*place, "message"])
+        named = mentioned_stocks(scored, aliases, "message").distinct()
+        posts = (named.groupBy("stock_code", F.window("timestamp", "1 hour")["start"].alias("window_start"))
+                 .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")))
+        return ticks.select("*", none.alias("n_posts"), none.alias("n_positive")).unionByName(
+            posts.select("*", none.alias("n_ticks"), F.lit(0.0).alias("obi_sum"), none.alias("obi_n")))
+
+    return RunningTable(("stock_code", "window_start"), partial, F.sum, lambda t: t.select(
+        "stock_code", "window_start", "n_ticks", F.try_divide("obi_sum", "obi_n").alias("avg_obi"), "n_posts", "n_positive",
+        F.try_divide("n_positive", "n_posts").alias("positive_share")))
+
+
+def both_topics(ticks: DataFrame, posts: DataFrame) -> DataFrame:
+    """Messages of the tick and the post topic in one stream, with ``is_tick``; one checkpoint then covers both."""
+    columns = ["value", "partition", "offset", "timestamp"]
+    return ticks.select(*columns, F.lit(True).alias("is_tick")).unionByName(posts.select(*columns, F.lit(False).alias("is_tick")))
+
+
 def publish_frame(envelopes: DataFrame) -> DataFrame:
     """Comma-free message text and its JSON payload for each envelope with text."""
     return ps.publishable_messages(envelopes)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["quote_ticks", "tick_landing", "tick_messages", "post_drafts", "post_envelopes", "post_messages",
-          "sentiment_training", "sector_members", "corporate_actions"]
+          "sentiment_training", "sector_members", "corporate_actions", "stock_aliases"]
 
 
 def duck(base: str):
