@@ -4,7 +4,8 @@ Every source gets a target size from its weight. A document is taken a whole num
 with some probability. The cube method settles these probabilities: within small blocks it moves
 them along directions that change neither the number of words nor the number of documents taken, until almost
 all are 0 or 1. What is left of the blocks is gathered and treated again, until a handful of documents per source
-remains, which are rounded so that the words come closest to the target.
+remains. These join one block of their source that has waited untouched, and decisions are exchanged among all of them
+until the words come closest to the target: what is left tends to be long, and only shorter documents can make up for it.
 """
 
 from __future__ import annotations
@@ -116,19 +117,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             return rows.assign(chance=land(chance, settled, size) if last else settled)
         return run
 
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.pmod(F.xxhash64("id", "size"), F.col("blocks")))
+
     blocks = max((-(-r["n"] // BLOCK) for r in per_source), default=0)
-    done = []
-    while blocks:
-        block = F.pmod(F.xxhash64("id", "size"), F.col("blocks"))
-        # Sources and blocks make the groups; the last pass has one group of a few documents per source.
-        rows = saved(rows.withColumn("block", block).groupBy("source", "block").applyInPandas(balance(blocks == 1), schema), "mix")
-        if blocks == 1:
-            break
-        between = (F.col("chance") > 0) & (F.col("chance") < 1)
+    # One block of each source waits for the last pass; of most sources that is all.
+    rows = dealt(rows)
+    waiting, rows, done = rows.filter("block = 0"), rows.filter("block > 0"), []
+    between = (F.col("chance") > 0) & (F.col("chance") < 1)
+    while blocks > 1:
+        rows = saved(rows.groupBy("source", "block").applyInPandas(balance(False), schema), "mix")
         done.append(rows.filter(~between))
         # Each block leaves two documents at most.
-        rows = rows.filter(between).withColumn("blocks", F.ceil(F.col("blocks") * 2 / BLOCK).cast("long"))
+        rows = dealt(rows.filter(between).withColumn("blocks", F.ceil(F.col("blocks") * 2 / BLOCK).cast("long")))
         blocks = -(-blocks * 2 // BLOCK)
+    rows = saved(waiting.unionByName(rows).groupBy("source").applyInPandas(balance(True), schema), "mix")
     for part in done:
         rows = rows.unionByName(part)
     copies = F.col("whole") + F.round("chance").cast("long")
