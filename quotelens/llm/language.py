@@ -19,9 +19,12 @@ from quotelens.llm.wordhash import HashedTexts, mix, text_runs
 
 #: What a text without letters gets.
 UNDETERMINED = "und"
-#: Labelled documents that the model is fitted on, in expectation, and the words used of them.
-TRAINING_DOCUMENTS = 3_000
-TRAINING_WORDS = 400_000
+#: Labelled documents that the model is fitted on, shared evenly by the languages, and the fewest for each, both in expectation.
+TRAINING_DOCUMENTS = 2_000
+LANGUAGE_DOCUMENTS = 50
+#: Words used of each of them, and letters in these at most.
+TRAINING_WORDS = 200
+TRAINING_LETTERS = 4_000
 #: Feature weights; features share them by hash.
 SLOTS = 1 << 17
 #: Words in a chain. Longer texts are several chains, in which all words take part.
@@ -169,20 +172,24 @@ def fit_language_model(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
                        documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS) -> LanguageModel:
     """Fit the model on a bounded sample of the labelled documents for which ``learn`` holds.
 
-    The sample is drawn by hashed id, about ``documents`` of them, and stops at the document with which it
-    exceeds ``words`` words. Without labelled documents the model knows no language.
+    Every language that labels a text with letters is learned, however rare it is: each gives about as many documents,
+    drawn by hash, and each document its first ``words`` words. Without labelled documents the model knows no language.
     """
-    labelled = docs.filter(learn & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, documents / max(1, labelled.count()))
-    drawn = labelled.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).select(id_col, text_col, label_col)
-    texts, labels, size = [], [], 0
-    for _, text, label in drawn.orderBy(F.xxhash64(id_col), id_col).limit(2 * documents).toLocalIterator():
-        texts.append(text)
-        labels.append(str(label))
-        size += text.count(" ") + 1
-        if size > words:
-            break
-    return LanguageModel.fit(texts, labels)
+    text = F.col(text_col).cast("string")
+    labelled = docs.filter(learn & F.col(label_col).isNotNull() & text.rlike(r"\p{L}")).select(
+        F.col(label_col).cast("string").alias("label"), F.pmod(F.xxhash64(id_col, text), F.lit(1 << 50)).alias("hash"), text.alias("text"))
+    # One row per language. Copies share a hash and count once; the smallest hash is always drawn.
+    languages = labelled.groupBy("label").agg(F.approx_count_distinct("hash").alias("n"), F.min("hash").alias("least")).collect()
+    if not languages:
+        return LanguageModel.fit([], [])
+    wanted = max(LANGUAGE_DOCUMENTS, documents // len(languages))
+    # The largest hash to draw of each language, looked up where the texts are read.
+    upto = F.create_map(*[F.lit(x) for r in languages for x in (r["label"], max(r["least"], int(min(1.0, wanted / max(1, r["n"])) * (1 << 50))))])
+    spelled = F.ltrim(F.regexp_replace("text", r"[\x00-\x40\x5B-\x60\x7B-\x7F]+", " "))
+    start = F.substring_index(F.substring(spelled, 1, TRAINING_LETTERS), " ", words)
+    drawn = labelled.filter(F.col("hash") <= F.try_element_at(upto, F.col("label"))).select("label", "hash", start.alias("text"))
+    rows = drawn.groupBy("label", "hash").agg(F.min("text").alias("text")).orderBy("hash", "label").collect()
+    return LanguageModel.fit([r["text"] for r in rows], [r["label"] for r in rows])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
