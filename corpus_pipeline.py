@@ -23,17 +23,17 @@ from quotelens.llm.ngram_join import ngram_components
 from quotelens.llm.queries import tokenizer_definition
 from quotelens.llm.tables import documents, saved
 
-#: A document stays if one language holds this share of its words.
-LEAST_SHARE = 0.5
+#: A document stays if this share of its words' spelling occurs in labelled texts, whatever their languages.
+LEAST_FAMILIAR = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which one language holds at least half; the model learns from the labelled ones. Without labels all lettered texts stay."""
+    """Documents in known languages, one or several; the model learns from the labelled ones. Without labels all lettered texts stay."""
     model = fit_language_model(docs, F.lit(True))
     # The columns of the prediction can't clash with those of the documents.
     row = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     found = identify_language(row, model)
-    stays = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SHARE) if model.languages else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    stays = (F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= LEAST_FAMILIAR) if model.languages else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.filter(stays).select("_row.*")
 
 

@@ -27,6 +27,8 @@ TRAINING_WORDS = 200
 TRAINING_LETTERS = 4_000
 #: Feature weights; features share them by hash.
 SLOTS = 1 << 17
+#: Bits of a feature's hash that tell whether the training texts have it.
+FAMILIAR_BITS = 22
 #: Words in a chain. Longer texts are several chains, in which all words take part.
 CHAIN = 64
 #: Longest stretch of one language in the code-switched chains that the model is trained on.
@@ -37,7 +39,7 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 el
 
 
 def word_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(features of all distinct words in a row, end of each distinct word's features, distinct word of each word, words per text)."""
+    """(hashed features of all distinct words in a row, end of each distinct word's features, distinct word of each word, words per text)."""
     hashed = HashedTexts(texts, _LETTERS)
     starts, ends = hashed.words()
     counts = hashed.per_text(starts)
@@ -55,8 +57,15 @@ def word_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     features = np.concatenate([*kinds, mix(hashed.hashes(places, places + 3) + np.uint64(20))]) if len(starts) else np.zeros(0, np.uint64)
     owner = np.concatenate([np.tile(np.arange(len(starts)), len(kinds)), np.repeat(np.arange(len(starts)), trigrams)])
     order = np.argsort(owner, kind="stable")
-    slots = (features[order] % np.uint64(SLOTS)).astype(np.int32)
-    return slots, np.cumsum(len(kinds) + trigrams), word, counts
+    return features[order], np.cumsum(len(kinds) + trigrams), word, counts
+
+
+def _slots(features: np.ndarray) -> np.ndarray:
+    return (features % np.uint64(SLOTS)).astype(np.int32)
+
+
+def _bits(features: np.ndarray) -> np.ndarray:
+    return (features >> np.uint64(64 - FAMILIAR_BITS)).astype(np.int32)
 
 
 def _emissions(weights: np.ndarray, slots: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -104,8 +113,8 @@ def _chains(word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class LanguageModel:
-    def __init__(self, languages: list[str], weights: np.ndarray, transitions: np.ndarray):
-        self.languages, self.weights, self.transitions = languages, weights, transitions
+    def __init__(self, languages: list[str], weights: np.ndarray, transitions: np.ndarray, familiar: np.ndarray):
+        self.languages, self.weights, self.transitions, self.familiar = languages, weights, transitions, familiar
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5, decay: float = 1e-4) -> LanguageModel:
@@ -113,8 +122,10 @@ class LanguageModel:
         languages = sorted(set(labels))
         random = np.random.Generator(np.random.PCG64(7))
         weights, transitions = np.zeros((SLOTS, len(languages)), np.float32), np.zeros((len(languages), len(languages)))
-        model = cls(languages, weights, transitions)
-        slots, ends, word, counts = word_features(texts)
+        features, ends, word, counts = word_features(texts)
+        familiar = np.zeros(1 << FAMILIAR_BITS, bool)
+        familiar[_bits(features)] = True
+        model, slots = cls(languages, weights, transitions, familiar), _slots(features)
         if len(languages) < 2 or not len(word):
             return model
         label = np.repeat(np.searchsorted(languages, labels), counts)
@@ -153,19 +164,22 @@ class LanguageModel:
                 transitions += rate * slope / np.sqrt(seen_steps)
         return model
 
-    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """(index of the language with most words, its share of the words) of each text; -1 and 0 without words."""
-        slots, ends, word, counts = word_features(texts)
-        best, share = np.full(len(texts), -1), np.zeros(len(texts))
+    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(index of the language with most words, its share of the words, how familiar the words are) of each text; -1, 0 and 0 without words."""
+        features, ends, word, counts = word_features(texts)
+        best, share, familiar = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         if len(word) and self.languages:
             places, mask, text = _chains(word, counts)
-            chance, _ = forward_backward(_emissions(self.weights, slots, ends)[word[places]].astype(float), mask, self.transitions)
+            chance, _ = forward_backward(_emissions(self.weights, _slots(features), ends)[word[places]].astype(float), mask, self.transitions)
             sums = np.zeros((len(texts), len(self.languages)))
             np.add.at(sums, text, (chance * mask[:, :, None]).sum(axis=1))
             some = counts > 0
             best[some] = sums[some].argmax(axis=1)
             share[some] = sums[some].max(axis=1) / counts[some]
-        return best, np.clip(share, 0, 1)
+            begins = np.concatenate(([0], ends[:-1]))
+            of_word = np.add.reduceat(self.familiar[_bits(features)].astype(float), begins) / (ends - begins)
+            familiar[some] = np.bincount(np.repeat(np.arange(len(texts)), counts), of_word[word], len(texts))[some] / counts[some]
+        return best, np.clip(share, 0, 1), familiar
 
 
 def fit_language_model(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
@@ -193,27 +207,28 @@ def fit_language_model(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with lang_pred and score, the share of the words in that language.
+    """All rows and columns of ``docs`` with lang_pred, score, the share of the words in that language, and familiar.
 
-    A null text, one without a letter, or any text under a model that knows no language gets ``und`` and 0. Input columns
+    ``familiar`` is the share of the words' spelling that occurs in the training texts of any language: near 1 in known languages, also
+    where a text mixes them, and near 0 in an unknown script. A null text, one without a letter, or any text under a model that knows no language gets ``und``, 0 and 0. Input columns
     of these names are replaced.
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    own = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    own = [c for c in docs.columns if c not in ("lang_pred", "score", "familiar")]
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiar double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in batches:
             texts = batch.tolist()
             found = [known.predict(texts[part]) for part in text_runs(texts, 1_000_000)]
-            best = np.concatenate([b for b, _ in found]) if found else np.zeros(0, int)
-            yield pd.DataFrame({"lang_pred": names[best], "score": np.concatenate([s for _, s in found]) if found else np.zeros(0)})
+            best, share, familiar = (np.concatenate(part) for part in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0), np.zeros(0))
+            yield pd.DataFrame({"lang_pred": names[best], "score": share, "familiar": familiar})
 
     text = F.col(text_col).cast("string")
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     found = docs.select(*[F.col(f"`{c}`") for c in own], lettered.alias("_lettered"), predict(F.when(lettered, text)).alias("_found"))
     return found.select(*[F.col(f"`{c}`") for c in own], F.when(F.col("_lettered"), F.col("_found.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-                        F.when(F.col("_lettered"), F.col("_found.score")).otherwise(0.0).alias("score"))
+                        *[F.when(F.col("_lettered"), F.col(f"_found.{c}")).otherwise(0.0).alias(c) for c in ("score", "familiar")])
