@@ -2,7 +2,7 @@
 
 Two character models, first-order Markov chains of random strings and of ordinary
 identifiers, are trained from labelled samples. A long unbroken string is reported when the
-log-likelihood ratio says that it is far likelier random than an identifier.
+log-likelihood ratio says that a stretch of it is far likelier random than an identifier.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ CODES = LAST - FIRST + 1
 SAMPLE_DOCUMENTS = 20_000
 #: Mean log-likelihood ratio per character from which a string counts as random.
 THRESHOLD = 1.5
+_ROUNDING = 1e-9
 
 
 def labelled_samples(docs: DataFrame, id_col: str, text_col: str, bound: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -76,16 +77,39 @@ def train_ratio(samples: DataFrame) -> list[float]:
     return ratio
 
 
-def randomness(word: Column, ratio: list[float]) -> Column:
-    """Log-likelihood ratio of a string under the two models."""
+def _with(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _delayed(values: Column, places: int, fill: Column) -> Column:
+    return F.slice(F.concat(F.array_repeat(fill, places), values), 1, F.size(values))
+
+
+def looks_random(word: Column, ratio: list[float], threshold: float) -> Column:
+    """Whether some stretch of ``word`` has a mean log-likelihood ratio of ``threshold`` or more per character.
+
+    A stretch has at least as many characters as a candidate, so that a key counts alike alone and joined to a name or path.
+    """
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratio)), ",").cast("array<double>")  # folded to a constant
+    least = CANDIDATE.least
+
+    def excess(code: Column, before: Column) -> Column:
+        seen = (before >= 0) & code.between(0, CODES - 1)
+        return F.when(seen, F.get(table, before * CODES + code)).otherwise(0.0) - threshold
 
-    def step(s: Column, c: Column) -> Column:
-        code = F.ascii(c) - FIRST
-        seen = (s["before"] >= 0) & code.between(0, CODES - 1)
-        return F.struct(code.alias("before"), (s["sum"] + F.when(seen, F.get(table, s["before"] * CODES + code)).otherwise(0.0)).alias("sum"))
+    def step(s: Column, x: Column) -> Column:
+        window = s["window"] + x["new"] - x["gone"]
+        # The best stretch that ends here is the one that ended before, made longer, or the shortest.
+        ending = F.greatest(s["ending"] + x["new"], F.when(s["n"] >= least - 1, window))
+        return F.struct((s["n"] + 1).alias("n"), window.alias("window"), ending.alias("ending"), F.greatest(s["best"], s["ending"]).alias("best"))
 
-    return F.aggregate(F.split(word, ""), F.struct(F.lit(-1).alias("before"), F.lit(0.0).alias("sum")), step, lambda s: s["sum"])
+    codes = F.transform(F.split(word, ""), lambda c: F.ascii(c) - FIRST)
+    excesses = _with(codes, lambda c: F.zip_with(c, _delayed(c, 1, F.lit(-1)), excess))
+    moves = _with(excesses, lambda e: F.zip_with(e, _delayed(e, least, F.lit(0.0)), lambda new, gone: F.struct(new.alias("new"), gone.alias("gone"))))
+    none = F.lit(None).cast("double")
+    start = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("window"), none.alias("ending"), none.alias("best"))
+    return F.aggregate(moves, start, step, lambda s: F.coalesce(F.greatest(s["best"], s["ending"]) >= -_ROUNDING, F.lit(False)))
 
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -128,5 +152,5 @@ def find_secrets(docs: DataFrame, ratio: list[float], text_col: str = "text", th
     rows = docs.select(*own, once(text_or_empty(text_col)).alias("_text"))
     text = F.col("_text")
     spans = [_placed(text, p, i, lambda w, p=p: F.length(w) >= p.least) for i, p in enumerate(PATTERNS)]
-    spans.append(_placed(text, CANDIDATE, len(PATTERNS), lambda w: randomness(w, ratio) >= threshold * F.length(w)))
+    spans.append(_placed(text, CANDIDATE, len(PATTERNS), lambda w: looks_random(w, ratio, threshold)))
     return rows.select(*own, once(F.array_sort(F.concat(*spans))).alias("secrets"))
