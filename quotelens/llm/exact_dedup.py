@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.llm.tables import shuffle_partitions, text_or_empty
+from quotelens.llm.tables import saved, shuffle_partitions, text_or_empty
 
 #: A text is combined before the shuffle when its copies exceed this share of a partition's even share of rows.
 HOT_SHARE = 0.25
@@ -52,8 +52,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _combined(texts: DataFrame, own: list[Column], id_col: str) -> DataFrame:
     """The same decisions for texts with very many copies: one row per text and task meets in the shuffle."""
-    # Tells apart rows that agree in everything else; the read is split alike each time.
-    rows = texts.withColumns({"_row": F.monotonically_increasing_id(), "text_sha256": F.sha2("_text", 256)})
+    # The number tells apart rows that agree in everything else. It is written, as rows may come in another order when they are computed again.
+    rows = saved(texts.select(*own, "_length", F.monotonically_increasing_id().alias("_row"), F.sha2("_text", 256).alias("text_sha256")), "copies")
     first = F.struct((-F.col("_length")).alias("l"), F.col(id_col).isNull().alias("n"), F.col(id_col).alias("id"), F.col("_row").alias("r"))
     best = rows.groupBy("text_sha256").agg(F.min(first).alias("_best"), F.count("*").alias("group_size"))
     return rows.join(F.broadcast(best), "text_sha256").select(
