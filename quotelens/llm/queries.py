@@ -1,4 +1,4 @@
-"""Named corpus queries: each applies one operator to the whole ``documents`` table of a folder."""
+"""Named corpus queries: each applies one operator to a whole table of a folder, mostly ``documents``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.once import once
 from quotelens.llm.bpe import encoded_documents
+from quotelens.llm.embeddings import near_duplicate_embeddings
 from quotelens.llm.exact_dedup import exact_duplicates
+from quotelens.llm.filter_audit import failure_cells, filter_orders
 from quotelens.llm.interpolation import score_texts
 from quotelens.llm.language import fit_language_model, identify_language
 from quotelens.llm.licenses import find_licenses
@@ -17,7 +19,7 @@ from quotelens.llm.mixing import mix_sources
 from quotelens.llm.ngram_join import ngram_components
 from quotelens.llm.repetition import repetition_rules
 from quotelens.llm.secrets import CANDIDATE, PATTERNS, find_secrets, labelled_samples, train_ratio
-from quotelens.llm.tables import documents
+from quotelens.llm.tables import documents, table
 from quotelens.llm.token_store import new_store_path, read_documents, write_token_store
 
 
@@ -107,3 +109,13 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a bigram model of those that are not held out."""
     return score_texts(documents(spark, folder), id_remainder(7) != 2)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its near duplicates' number and the smallest id among all that hang together."""
+    return near_duplicate_embeddings(table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per language, in every order in which they can be applied."""
+    return filter_orders(failure_cells(documents(spark, folder), table(spark, folder, "labels")))
