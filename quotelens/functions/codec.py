@@ -24,6 +24,11 @@ _QUOTED_NUMBER = (r'(?<!"(?:' + "|".join(_STRINGS) + r')"\s{0,9}:\s{0,9})(?<=[:\
                   r'"([+-]?(?:NaN|INF|Infinity))"')
 
 
+def _holds_quoted_number(text: Column) -> Column:
+    """A cheap test, true for few texts, before the regular expression for quoted numbers."""
+    return F.contains(text, F.lit('NaN"')) | F.contains(text, F.lit('INF"')) | F.contains(text, F.lit('Infinity"'))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,24 +44,28 @@ def payload_text(value: str | Column = "value") -> Column:
 
 
 def _parse(text: Column, fields: list[T.StructField]) -> Column:
-    """The payload parsed as the first of two array elements; the second one marks the end.
+    """(values, mark): the payload parsed as the first of two array elements, and what the second one must hold.
 
     The JSON reader ignores what follows the first complete value. Inside an array, text
-    after the object breaks the array or moves the mark, which ``_is_object`` sees.
+    after the object breaks the array or moves the second element, which ``_is_object`` sees. The
+    mark is a hash of the payload, so that no payload can bring its own.
     String fields are read as variants, as the reader would turn any other value into text.
     """
     types = [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in fields]
-    schema = T.ArrayType(T.StructType([*types, T.StructField(_END, T.BooleanType())]))
-    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"' + _END + '":true}]')), schema,
-                       {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    schema = T.ArrayType(T.StructType([*types, T.StructField(_END, T.LongType())]))
+    mark = F.xxhash64(text)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',{"' + _END + '":'), mark.cast("string"), F.lit("}]")), schema,
+                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    return F.struct(values.alias("values"), mark.alias("mark"))
 
 
 def _is_object(parsed: Column) -> Column:
-    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END], F.lit(False))
+    values = parsed["values"]
+    return F.coalesce((F.size(values) == 2) & F.get(values, 0).isNotNull() & (F.get(values, 1)[_END] == parsed["mark"]), F.lit(False))
 
 
 def _field(parsed: Column, field: T.StructField) -> Column:
-    value = F.get(parsed, 0)[field.name]
+    value = F.get(parsed["values"], 0)[field.name]
     if isinstance(field.dataType, T.StringType):
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     return value
@@ -76,8 +85,7 @@ def decode_ticks(df: DataFrame, value: str = "value", keep: list[str] | None = N
     keep = keep or []
     text = payload_text(value)
     # The reader takes a quoted NaN for a number; any other string in its place is unfit.
-    quoted = F.contains(text, F.lit('NaN"')) | F.contains(text, F.lit('INF"')) | F.contains(text, F.lit('Infinity"'))
-    text = F.when(quoted, F.regexp_replace(text, _QUOTED_NUMBER, '"not a number"')).otherwise(text)
+    text = F.when(_holds_quoted_number(text), F.regexp_replace(text, _QUOTED_NUMBER, '"not a number"')).otherwise(text)
     staged = df.select(*keep, parsed_once(_parse(text, TICK_SCHEMA.fields)).alias("_tick")).withColumn(
         "is_object", _is_object(F.col("_tick")))
     fields = [F.when(F.col("is_object"), _field(F.col("_tick"), f)).alias(f.name) for f in TICK_SCHEMA]
@@ -88,7 +96,7 @@ def encode_tick(cols: list[str] | None = None) -> Column:
     """One JSON object per tick with every field, NULLs written as null and NaN as a bare token."""
     cols = cols or TICK_COLUMNS
     text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, _QUOTED_NUMBER, "$1")
+    return F.when(_holds_quoted_number(text), F.regexp_replace(text, _QUOTED_NUMBER, "$1")).otherwise(text)
 
 
 def decode_message(text: str | Column) -> Column:

@@ -20,7 +20,7 @@ BAR_COLUMNS = ["stock_code", "bar_start", "open", "high", "low", "close", "volum
 
 def _bar_aggregates(ticks: DataFrame, period_ms: int) -> DataFrame:
     k = F.struct("time", "_id")
-    return (ticks.where(fx.valid_price("lastPrice"))
+    return (ticks.where(fx.valid_price("lastPrice") & cal.on_calendar("time").isNotNull())
             .select("stock_code", "lastPrice", "volume", "amount", k.alias("_k"),
                     (cal.floor_ms(F.col("time") + cal.EXCHANGE_UTC_OFFSET_MS, period_ms) - cal.EXCHANGE_UTC_OFFSET_MS).alias("_bar_ms"),
                     cal.trade_date("time").alias("trade_date"))
@@ -35,7 +35,7 @@ def period_bars(ticks: DataFrame, period_ms: int = cal.MINUTE_MS, keep_day: bool
     """OHLC, traded volume, turnover and tick count per symbol and bar (default one minute).
 
     Bars are labelled by their UTC start and aligned to 00:00 on the exchange clock, so a bar
-    never spans two trade dates as long as the period divides a day.
+    never spans two trade dates as long as the period divides a day. Ticks with a time off the calendar are in no bar.
     """
     bars = _bar_aggregates(ticks, period_ms)
     earlier = (Window.partitionBy("stock_code", "trade_date").orderBy("_bar_ms")

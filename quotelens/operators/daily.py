@@ -96,7 +96,7 @@ def tick_quality_report(ticks: DataFrame) -> DataFrame:
     empty_side = ((F.col("askVol").isNotNull() & (F.size("askVol") == 0))
                   | (F.col("bidVol").isNotNull() & (F.size("bidVol") == 0)))
     a, b = fx.ladder_total("askVol"), fx.ladder_total("bidVol")
-    zero_book = a.isNotNull() & b.isNotNull() & ((a + b) == 0)
+    zero_book = a.isNotNull() & b.isNotNull() & (F.try_add(a, b) == 0)
     ap, bp = F.get(F.col("askPrice"), 0), F.get(F.col("bidPrice"), 0)
     crossed = (ap > 0) & (bp > 0) & (ap <= bp)
     return (ticks.withColumn("trade_date", cal.trade_date("time"))

@@ -8,6 +8,8 @@ sparse end to end.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Tokenizer
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelens.config import work_dir
+
 NUM_FEATURES = 1 << 18
 TEXT_COL = "message"
 _SPARSE = T.StructType([
@@ -65,10 +69,13 @@ def term_buckets(df: DataFrame, input_col: str = TEXT_COL) -> DataFrame:
             .select(*df.columns, F.col("_b.bucket").alias("bucket"), F.col("_b.tf").alias("tf")))
 
 
+def classifier(max_iter: int = 10, reg_param: float = 0.001) -> LogisticRegression:
+    return LogisticRegression(maxIter=max_iter, regParam=reg_param, tol=1e-6, standardization=True,
+                              fitIntercept=True, family="binomial", threshold=0.5)
+
+
 def sentiment_pipeline(max_iter: int = 10, reg_param: float = 0.001) -> Pipeline:
-    lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, tol=1e-6, standardization=True,
-                            fitIntercept=True, family="binomial", threshold=0.5)
-    return Pipeline(stages=[tokenizer(), hashing_tf(), lr])
+    return Pipeline(stages=[tokenizer(), hashing_tf(), classifier(max_iter, reg_param)])
 
 
 def fit_sentiment(train: DataFrame, max_iter: int = 10, reg_param: float = 0.001) -> PipelineModel:
@@ -77,6 +84,27 @@ def fit_sentiment(train: DataFrame, max_iter: int = 10, reg_param: float = 0.001
     return sentiment_pipeline(max_iter, reg_param).fit(data)
 
 
+def compare_regularisation(train: DataFrame, candidates: list[float], folds: int = 5, parallelism: int = 4) -> list[tuple[float, int, int]]:
+    """(reg_param, predicted rows, right predictions) of each candidate, every row of ``train`` predicted by a model that was fitted without its fold.
+
+    Rows whose texts agree but for case share a fold, as a model that has seen a text would only remember its label.
+    """
+    work_dir(train.sparkSession)
+    rows = train.select(F.pmod(F.xxhash64(F.lower(TEXT_COL)), F.lit(folds)).alias("fold"), TEXT_COL, F.col("label").cast("double").alias("label"))
+    rows = hashing_tf().transform(tokens(rows)).select("fold", "features", "label").checkpoint()
+    present = [r[0] for r in rows.select("fold").distinct().collect()]
+
+    def right(task: tuple[float, int]) -> tuple[int, int]:
+        reg_param, fold = task
+        model = classifier(reg_param=reg_param).fit(rows.where(F.col("fold") != fold))
+        return tuple(model.transform(rows.where(F.col("fold") == fold)).agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col("label"))).first())
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        tasks = [(c, f) for c in candidates for f in present]
+        found = dict(zip(tasks, pool.map(right, tasks), strict=True))
+    return [(c, sum(found[c, f][0] for f in present), sum(found[c, f][1] for f in present)) for c in candidates]
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     """Save the fitted pipeline with all three stages; an existing path is replaced only when asked."""
     writer = model.write()

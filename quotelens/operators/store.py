@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,8 +102,7 @@ def store_slice_for(store: DataFrame, landing: DataFrame) -> DataFrame:
     batch) prune partitions; otherwise the landing time span becomes a ``time`` range
     that Parquet statistics can skip on.
     """
-    # Only the landing batch's symbols matter; their set is bounded by the symbol universe.
-    symbols = F.broadcast(landing.select("stock_code").distinct())
+    symbols = landing.select("stock_code").distinct()
     if "trade_date" in store.columns:
         dates = [r[0] for r in landing.select(cal.trade_date("time").alias("d")).distinct().collect()]
         return store.where(F.col("trade_date").isin(dates)).join(symbols, "stock_code", "left_semi")
@@ -124,7 +123,7 @@ def new_ticks(landing: DataFrame, stores: list[DataFrame]) -> DataFrame:
     """
     fresh = landing.select(*LANDING_COLUMNS).dropDuplicates()
     for store in stores:
-        held = store_slice_for(store, fresh).select(*LANDING_COLUMNS)
+        held = store_slice_for(store, landing).select(*LANDING_COLUMNS)
         fresh = fresh.join(held, _null_safe_key(LANDING_COLUMNS, fresh, held), "left_anti")
     return stamp_for_store(fresh, content_id())
 
@@ -149,12 +148,11 @@ def repair_store(ticks: DataFrame, store_path: str, quarantine_path: str) -> Dat
     Copies agree in every column but _id, and the smallest _id stays. A removed row carries the _id kept in its place as
     ``kept_id``. The old store is only read, so a run that breaks off loses nothing: start again with new paths.
     """
-    kept = ticks.groupBy(*LANDING_COLUMNS).agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("copies"))
-    several = kept.where(F.col("copies") > 1).withColumnRenamed("_id", "kept_id").drop("copies")
-    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"k.{c}")) for c in LANDING_COLUMNS]
-    surplus = (ticks.alias("t").join(several.alias("k"), same)
-               .where(F.col("t._id") != F.col("kept_id")).select(*[f"t.{c}" for c in TICK_COLUMNS], "kept_id"))
-    surplus.write.mode("errorifexists").parquet(quarantine_path)
+    # The hash comes first, so that rows are sorted by one number and by their content only where copies meet.
+    same = Window.partitionBy(F.xxhash64(*LANDING_COLUMNS), *LANDING_COLUMNS)
+    ticks = ticks.select(*TICK_COLUMNS, F.min("_id").over(same).alias("kept_id"))
+    ticks.where(F.col("_id") != F.col("kept_id")).write.mode("errorifexists").parquet(quarantine_path)
+    kept = ticks.where(F.col("_id") == F.col("kept_id"))
     write_store(kept.withColumn("trade_date", cal.trade_date("time")).select(*STORE_COLUMNS), store_path, mode="errorifexists")
     schema = T.StructType([*TICK_SCHEMA.fields, T.StructField("trade_date", T.DateType())])
     return ticks.sparkSession.read.schema(schema).parquet(store_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,25 +70,50 @@ def fitted_model_path(spark: SparkSession, base: str) -> str:
     path = _model_path(spark, base)
     if not _exists(spark, f"{path}-complete"):
         fit_rows, _ = _split(_training(spark, base))
-        se.save_model(se.fit_sentiment(fit_rows), path, overwrite=True)
-        spark.range(1).write.mode("ignore").parquet(f"{path}-complete")
+        _save_shared(spark, se.fit_sentiment(fit_rows), path)
     return path
 
 
+def _save_shared(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    se.save_model(model, path, overwrite=True)
+    spark.range(1).write.mode("ignore").parquet(f"{path}-complete")
+
+
 def sentiment_model_training(spark: SparkSession, base: str, model_path: str | None = None,
                              overwrite: bool = False) -> DataFrame:
     """Fit the classifier on the non-held-out rows, save it, and predict the held-out rows.
 
-    Without ``model_path`` the model goes to a new folder. An existing path is replaced only with ``overwrite``.
+    Without ``model_path`` the model goes where the scoring jobs look for it, or to a new folder if they have one for these
+    rows. An existing path is replaced only with ``overwrite``.
     """
     train = _training(spark, base)
     fit_rows, held = _split(train)
     model = se.fit_sentiment(fit_rows)
-    se.save_model(model, model_path or fresh_dir(spark, "sentiment-model"), overwrite=overwrite)
+    shared = _model_path(spark, base)
+    if model_path or _exists(spark, f"{shared}-complete"):
+        se.save_model(model, model_path or fresh_dir(spark, "sentiment-model"), overwrite=overwrite)
+    else:
+        _save_shared(spark, model, shared)
     distinct_held = held.select("id", "message", "label").distinct()
     return se.score(model, distinct_held).select("id", "label", "prediction")
 
 
+def sentiment_model_selection(spark: SparkSession, base: str, candidates: tuple[float, ...] = (0.0001, 0.001, 0.01, 0.1),
+                              model_path: str | None = None) -> DataFrame:
+    """Choose the L2 penalty by cross-validation, fit the model with it on all training rows and save it for the scoring jobs.
+
+    Returns reg_param, n_heldout, accuracy and chosen per candidate: the most accurate, ties to the larger penalty. Without ``model_path`` the
+    model goes to a new folder; an existing path is never replaced.
+    """
+    train = _training(spark, base)
+    tried = se.compare_regularisation(train, list(candidates))
+    best = max(tried, key=lambda t: (t[2], t[0]))[0]
+    if tried[0][1]:
+        se.save_model(se.fit_sentiment(train, reg_param=best), model_path or fresh_dir(spark, "sentiment-model-selected"))
+    rows = [(float(c), n, right / n if n else None, c == best) for c, n, right in tried]
+    return spark.createDataFrame(rows, "reg_param double, n_heldout long, accuracy double, chosen boolean")
+
+
 def _model(spark: SparkSession, base: str):
     return se.load_model(fitted_model_path(spark, base))
 

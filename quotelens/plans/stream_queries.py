@@ -19,6 +19,7 @@ from quotelens.schemas import ENVELOPE_SCHEMA
 from quotelens.sources.tables import read_table
 from quotelens.streaming import jobs
 from quotelens.streaming.running import RunningTable
+from quotelens.streaming.silences import current_alerts, start_stale_symbol_alerts
 from quotelens.streaming.topics import topic_source
 
 
@@ -112,6 +113,13 @@ def factor_sentiment_stream(spark: SparkSession, base: str) -> DataFrame:
     return _running(spark, messages, table, run)
 
 
+def stale_symbol_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Stocks that fell silent for half an hour of trading, as the stream's alerts stand after its last message."""
+    run = fresh_dir(spark, "stale-symbol-alerts")
+    _drain(start_stale_symbol_alerts(_topic(spark, base, "tick_messages", "stock"), f"{run}/summary", f"{run}/alerts", f"{run}/checkpoint", available_now=True))
+    return current_alerts(spark, f"{run}/alerts")
+
+
 def post_publish_stream(spark: SparkSession, base: str) -> DataFrame:
     """Comma-free JSON messages produced from the stored envelopes by the publishing stream."""
     run = fresh_dir(spark, "post-publish-stream")

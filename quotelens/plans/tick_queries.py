@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelens.functions import calendar as cal
 from quotelens.functions import factors as fx
 from quotelens.functions.once import once
-from quotelens.operators import adjust, backtest, bars, daily, flow, ticks as tk
+from quotelens.operators import adjust, backtest, bars, comovement, daily, flow, ticks as tk
 from quotelens.operators.forward import first_at_or_after
 from quotelens.operators.replay import replay_messages
 from quotelens.schemas import TICK_COLUMNS, FACTOR_COLUMNS
@@ -184,6 +184,16 @@ def order_flow_imbalance(spark: SparkSession, base: str) -> DataFrame:
     return flow.order_flow_imbalance(_ticks(spark, base))
 
 
+def price_impact_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Price change per share of net buying pressure, per symbol and trading day."""
+    return flow.price_impact(_ticks(spark, base))
+
+
+def async_return_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of returns between every two stocks, from their own tick times."""
+    return comovement.async_correlation(_ticks(spark, base))
+
+
 def signal_backtest(spark: SparkSession, base: str, buy_below: float = -0.3, sell_above: float = 0.3) -> DataFrame:
     """Every position that the buy and sell signals would have opened on stored history, with its return."""
     fx.check_thresholds(buy_below, sell_above)
@@ -202,7 +212,7 @@ def approx_obi_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000)
 def approx_active_symbols_per_minute(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Tick count and approximate distinct trading symbols per minute (HyperLogLog++)."""
     return (tk.valid_ticks(_ticks(spark, base))
-            .select(cal.minute_start("time").alias("minute_start"), "stock_code")
+            .select(cal.minute_start("time").alias("minute_start"), "stock_code").where(F.col("minute_start").isNotNull())
             .groupBy("minute_start")
             .agg(F.count(F.lit(1)).alias("n_ticks"),
                  F.approx_count_distinct("stock_code", rsd).alias("approx_symbols")))

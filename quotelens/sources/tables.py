@@ -21,11 +21,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = False) -> DataFrame:
     """Read a header CSV (a leading UTF-8 byte-order mark is ignored).
 
     With no schema the types are inferred, which costs an extra pass; pass a schema
-    in production.
+    in production. Large files are read by many tasks, for which no field may hold a line break;
+    ``multiline=True`` allows line breaks in quoted fields and reads each file in one task.
     """
     reader = spark.read.option("header", "true").option("multiLine", str(multiline).lower()) \
         .option("escape", '"').option("encoding", "UTF-8")
@@ -41,9 +42,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return df
 
 
-def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_training_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a labelled training CSV with columns id, message, label (label kept as text)."""
-    return read_csv(spark, path, TRAINING_SCHEMA)
+    return read_csv(spark, path, TRAINING_SCHEMA, multiline)
 
 
 def write_json_archive(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
