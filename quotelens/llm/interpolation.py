@@ -16,11 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.tables import saved, shuffle_partitions
+from quotelens.llm.tables import saved
 from quotelens.llm.wordhash import hash_words, mix, text_runs
 
 #: Characters of text in one block, about.
 BLOCK_CHARACTERS = 5_000_000
+#: Characters of text whose words and pairs are counted in one fragment.
+FRAGMENT_CHARACTERS = 10_000_000
 #: Buckets of context frequency, by powers of two; the last one is open.
 BUCKETS = 32
 #: Steps per power of two when estimates are counted for the learning of weights, and their range.
@@ -141,13 +143,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     (tokens seen in training), train_tokens, base_score (single words with one added to every count) and score. Null and empty
     texts consist of their end. Without training texts every estimate is uniform. Other input columns are not looked at.
     """
-    spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     texts = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(int(size // BLOCK_CHARACTERS) + 1))).groupBy("block")
 
-    answers = saved(texts.applyInPandas(_ask(shuffle_partitions(spark)), "fragment long, block long, keys binary, counts binary, width int")
+    answers = saved(texts.applyInPandas(_ask(int(size // FRAGMENT_CHARACTERS) + 1), "fragment long, block long, keys binary, counts binary, width int")
                     .groupBy("fragment").applyInPandas(_answer, "fragment long, block long, totals binary, width int, seen long, known long"), "counts")
     seen, known = (int(x or 0) for x in answers.agg(F.sum("seen"), F.sum("known")).first())
     by_block = answers.select("fragment", "block", "totals", "width").groupBy("block")

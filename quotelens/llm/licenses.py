@@ -55,8 +55,6 @@ LICENSE_TEXTS = (
     Passage("cc-by", "creative commons attribution"),
 )
 
-#: Rare words of each passage in the index.
-ANCHORS = 4
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -89,11 +87,11 @@ def find_licenses(docs: DataFrame, text_col: str = "text", mentions: tuple[Passa
 
     # Posting lists: rare word -> (passage, position in it).
     postings: dict[str, list[tuple[int, int]]] = {}
-    anchors = []
     for number, passage in enumerate(passages):
         words = passage.words.split()
-        rarest = sorted(range(len(words)), key=lambda i, w=words: (frequencies.get(w[i], 0), i))[:ANCHORS if passage.share < 1 else 1]
-        anchors.append(rarest)
+        # With d words allowed to differ, one of any d + 1 words is in place. Words that no document holds can't be.
+        differing = max(d for d in range(len(words)) if (len(words) - d) / len(words) >= passage.share)
+        rarest = sorted(range(len(words)), key=lambda i, w=words: (w[i] not in frequencies, frequencies.get(w[i], 0), i))[:differing + 1]
         for position in rarest:
             postings.setdefault(words[position], []).append((number, position))
     rare = sorted(postings)
@@ -124,10 +122,9 @@ def find_licenses(docs: DataFrame, text_col: str = "text", mentions: tuple[Passa
             if passage.share == 1:
                 score, agree = F.lit(1.0), key
             else:
-                rare_in_place = sum((F.coalesce(F.get(words, start + i) == expected[i], F.lit(False)).cast("int") for i in anchors[n]), F.lit(0))
                 in_place = F.size(F.filter(F.zip_with(F.slice(words, start + 1, len(expected)), F.array(*map(F.lit, expected)), lambda x, y: x == y), lambda x: x))
                 score = in_place / len(expected)
-                agree = (rare_in_place * 2 >= len(anchors[n])) & key & (score >= passage.share)
+                agree = key & (score >= passage.share)
             place = F.when(number == n, F.when(agree, F.struct(
                 start.alias("start"), F.lit(len(expected)).alias("words"), F.lit(passage.label).alias("label"),
                 F.lit(n < len(mentions)).alias("base"), score.cast("double").alias("score")))).otherwise(place)

@@ -48,7 +48,8 @@ _ROUNDING = 1e-9
 def labelled_samples(docs: DataFrame, id_col: str, text_col: str, bound: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """(word, random) from about ``bound`` documents: what the patterns hold are random strings, other words are not."""
     share = min(1.0, bound / max(1, docs.count()))
-    texts = docs.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).select(text_or_empty(text_col).alias("text"))
+    # The hash is compared with the share of its whole range, so that no share is too small.
+    texts = docs.filter(F.xxhash64(id_col) <= F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1))).select(text_or_empty(text_col).alias("text"))
     secrets = F.concat(*[F.regexp_extract_all("text", F.lit(p.regex), F.lit(p.secret)) for p in PATTERNS])
     words = texts.select(once(secrets).alias("secrets"), "text").select(
         "secrets", F.array_except(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0)), "secrets").alias("words"))
