@@ -42,17 +42,30 @@ def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str)
     return drop_exact_duplicates(docs)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one struct with a key made of all its columns, as ids may repeat. Keys are the same in every run."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.select(F.xxhash64(*columns).alias("_key"), F.struct(*columns).alias("_doc"))
+
+
+def one_of_each(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``rows`` with each key once; ``decisions`` has the number of rows of each key as n. Rows are moved only if a key repeats."""
+    return rows if decisions.filter("n > 1").isEmpty() else rows.dropDuplicates(["_key"])
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of linked documents the one with the smallest doc_id. Documents without an id stay."""
-    copies = ngram_components(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of all that are linked."""
+    rows = keyed(docs)
+    found = saved(ngram_components(rows.select("_key", "_doc.text"), "_key").groupBy("_key").agg(F.min("component_id").alias("stays"), F.count("*").alias("n")), "near")
+    return one_of_each(rows, found).join(found.filter("_key <> stays").select("_key"), "_key", "left_anti").select("_doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as many times as the mix takes it. Rows that share a doc_id share a decision."""
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    """Each document as many times as the mix takes it."""
+    rows = keyed(docs)
+    taken = saved(mix_sources(rows.select("_key", "_doc.text", "_doc.source"), "_key").groupBy("_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")), "taken")
+    return one_of_each(rows, taken).join(taken.filter("copies > 0"), "_key").select(
+        "_doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_doc.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
