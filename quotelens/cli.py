@@ -73,6 +73,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True, help="the new store")
     p.add_argument("--quarantine", required=True)
 
+    p = sub.add_parser("cluster", help="write a copy of the store that serves lookups by stock, by time and by record id from few files")
+    p.add_argument("--store", required=True)
+    p.add_argument("--out", required=True, help="the new store")
+    p.add_argument("--files", type=int)
+
     p = sub.add_parser("publish-drafts", help="shape generated text blocks into posts, save their envelopes and publish them")
     p.add_argument("--drafts", required=True)
     p.add_argument("--archive", required=True, help="new folder for the envelopes, as JSON")
@@ -88,6 +93,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--training", required=True)
     p.add_argument("--model", required=True)
     p.add_argument("--overwrite", action="store_true")
+    p.add_argument("--multiline", action="store_true", help="the CSV has line breaks inside quoted fields")
 
     p = sub.add_parser("factor-sentiment", help="live table of imbalance and post sentiment per stock and hour, from both topics")
     _add_broker(p, "stock")
@@ -105,6 +111,7 @@ def parser() -> argparse.ArgumentParser:
                        ("score-posts", "classify post messages with a saved model"),
                        ("tick-factors", "compute factors of each tick message"),
                        ("signals", "emit imbalance signals for each tick message"),
+                       ("stale-alerts", "raise an alert for each stock that falls silent during trading"),
                        ("ingest-stream", "land tick messages by batch and trade date")]:
         p = sub.add_parser(name, help=text)
         _add_broker(p)
@@ -120,6 +127,9 @@ def parser() -> argparse.ArgumentParser:
         if name == "signals":
             p.add_argument("--buy-below", type=float, default=-0.3)
             p.add_argument("--sell-above", type=float, default=0.3)
+        if name == "stale-alerts":
+            p.add_argument("--minutes", type=int, default=30, help="length of a silence")
+            p.add_argument("--summary", required=True, help="folder for the first and last ticks that alerts follow from")
         if name == "ingest-stream":
             p.add_argument("--quarantine", required=True)
 
@@ -148,6 +158,12 @@ def run(spark, argv: list[str]) -> None:
         publish_replay(ticks, args.topic, fmt="kafka" if args.kafka_servers else "parquet", path=args.out, options=_options(args))
     elif args.job == "repair":
         st.repair_store(spark.read.parquet(args.store), args.out, args.quarantine)
+    elif args.job == "cluster":
+        from quotelens.operators.layout import cluster_store
+        cluster_store(spark.read.parquet(args.store), args.out, args.files)
+    elif args.job == "stale-alerts":
+        from quotelens.streaming.silences import start_stale_symbol_alerts
+        _wait(start_stale_symbol_alerts(_topic(spark, args, args.topic), args.summary, args.table, args.checkpoint, args.minutes * 60_000, available_now=args.once), args)
     elif args.job == "publish-drafts":
         from quotelens.operators.posts import publish_drafts
         publish_drafts(spark.read.parquet(args.drafts), args.archive, args.topic, "kafka" if args.kafka_servers else "parquet", args.out, _options(args))
@@ -158,7 +174,7 @@ def run(spark, argv: list[str]) -> None:
                                              _options(args), available_now=args.once), args)
     elif args.job == "train":
         from quotelens.sources.tables import read_training_csv
-        model = se.fit_sentiment(se.training_rows(read_training_csv(spark, args.training)))
+        model = se.fit_sentiment(se.training_rows(read_training_csv(spark, args.training, args.multiline)))
         se.save_model(model, args.model, overwrite=args.overwrite)
     elif args.job == "clean-posts":
         _wait(jobs.start_post_clean_stream(_topic(spark, args, args.topic), args.table, args.checkpoint,
