@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.components import connected_components
-from quotelens.llm.tables import limit_batches, saved
+from quotelens.llm.tables import limit_batches, saved, shuffle_partitions
 from quotelens.llm.wordhash import hash_words, mix, text_runs
 
-#: Characters of text whose n-grams meet in one fragment.
+#: Characters of text whose n-grams meet in one fragment, at most.
 FRAGMENT_CHARACTERS = 10_000_000
 #: Documents in one block of an all-against-all count.
 BLOCK = 256
@@ -214,7 +214,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # A missing id travels as the largest long, which is never the smallest id of a component.
     none = 2**63 - 1
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(none)).alias("id"), F.col(text_col).cast("string").alias("text"))
-    fragments = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // FRAGMENT_CHARACTERS + 1
+    # Enough fragments for all tasks, and more where these would outgrow a task's memory.
+    fragments = max(2 * shuffle_partitions(spark), (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // FRAGMENT_CHARACTERS + 1)
     found = saved(rows.mapInPandas(_segments(words, fragments), "fragment long, grams binary, lengths binary, nodes binary, sizes binary, ids binary")
                   .groupBy("fragment").applyInPandas(_shared_grams, "node long, size long, id long, held long, grams binary, counts binary"), "ngrams")
     members = found.filter("id is not null").select("id", "node", "size")
