@@ -83,33 +83,49 @@ def _segments(words: int, fragments: int):
                         first = np.flatnonzero(np.concatenate(([True], owner[a + 1:b] != owner[a:b - 1])))
                         lengths = np.diff(first, append=b - a).astype(np.int32)
                         rows.append((f, grams[a:b].tobytes(), lengths.tobytes(), node[owner[a:b][first]].tobytes(), None, None))
-                home = int(node[0].view(np.uint64) % np.uint64(fragments))
+                # Any fragment may carry the ids; their sum spreads them, however often a text repeats.
+                home = int(mix(ids[run].astype(np.int64).view(np.uint64).sum(keepdims=True))[0] % np.uint64(fragments))
                 rows.append((home, None, None, node.tobytes(), n.tobytes(), ids[run].astype(np.int64).tobytes()))
                 yield pd.DataFrame(rows, columns=["fragment", "grams", "lengths", "nodes", "sizes", "ids"])
     return cut
 
 
-def _shared_grams(rows: pd.DataFrame) -> pd.DataFrame:
-    """One fragment: every document's n-grams that another document holds too, with their document counts."""
-    out = []
-    grams, nodes = [], []
-    for g, lengths, node, n, ids in zip(rows["grams"], rows["lengths"], rows["nodes"], rows["sizes"], rows["ids"], strict=True):
-        node = np.frombuffer(node, np.int64)
-        if ids is not None:
-            out.append(pd.DataFrame({"node": node, "size": np.frombuffer(n, np.int64), "id": pd.array(np.frombuffer(ids, np.int64), "Int64"), "held": 0, "grams": None, "counts": None}))
-            continue
-        grams.append(np.frombuffer(g, np.uint64))
-        nodes.append(np.repeat(node, np.frombuffer(lengths, np.int32)))
-    if grams:
-        grams, nodes = np.concatenate(grams), np.concatenate(nodes)
+PACKED = ["bucket", "nodes", "lengths", "grams", "counts", "sizes", "ids"]
+
+
+def _buckets(nodes: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, start, end) of each bucket's stretch in ``nodes``, which are ordered by bucket."""
+    bucket = _bucket(nodes, buckets)
+    first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(nodes) else np.zeros(0, np.int64)
+    return zip(bucket[first].tolist(), first.tolist(), [*first[1:].tolist(), len(nodes)], strict=False)
+
+
+def _bucket(nodes: np.ndarray, buckets: int) -> np.ndarray:
+    return (nodes.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+
+
+def _shared_grams(buckets: int):
+    """One fragment: every document's n-grams that another document holds too, with their document counts, packed by bucket of documents."""
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        listed = rows["ids"].notna()
+        out = [(int(key[0]), r.nodes, None, None, None, r.sizes, r.ids) for r in rows[listed].itertuples()]
+        if out:
+            # The size of each set, once per fragment, for the bucket that decides on it.
+            nodes, first = np.unique(np.frombuffer(b"".join(rows["nodes"][listed]), np.int64), return_index=True)
+            sizes = np.frombuffer(b"".join(rows["sizes"][listed]), np.int64)[first]
+            order = np.argsort(_bucket(nodes, buckets), kind="stable")
+            nodes, sizes = nodes[order], sizes[order]
+            out += [(k, nodes[a:b].tobytes(), None, None, None, sizes[a:b].tobytes(), None) for k, a, b in _buckets(nodes, buckets)]
+        parts = rows[~listed]
+        grams = np.frombuffer(b"".join(parts["grams"]), np.uint64)
+        nodes = np.repeat(np.frombuffer(b"".join(parts["nodes"]), np.int64), np.frombuffer(b"".join(parts["lengths"]), np.int32))
         order = np.argsort(grams, kind="stable")
-        grams = grams[order]
+        grams, nodes = grams[order], nodes[order]
         new = np.ones(len(grams), bool)
         new[1:] = grams[1:] != grams[:-1]
         several = ~new
         several[:-1] |= ~new[1:]
-        group = np.cumsum(new)[several]
-        grams, nodes = grams[several], nodes[order[several]]
+        grams, nodes, group = grams[several], nodes[several], np.cumsum(new)[several]
         # Copies of one set count once.
         order = np.lexsort((nodes, group))
         grams, nodes, group = grams[order], nodes[order], group[order]
@@ -117,36 +133,50 @@ def _shared_grams(rows: pd.DataFrame) -> pd.DataFrame:
         new[1:] = (group[1:] != group[:-1]) | (nodes[1:] != nodes[:-1])
         grams, nodes, group = grams[new], nodes[new], group[new]
         _, group, counts = np.unique(group, return_inverse=True, return_counts=True)
-        counts = counts[group]
-        several = counts > 1
-        grams, nodes, counts = grams[several], nodes[several], counts[several]
-        if len(grams):
-            order = np.argsort(nodes, kind="stable")
-            grams, nodes, counts = grams[order], nodes[order], counts[order].astype(np.int32)
-            first = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
-            ends = np.append(first[1:], len(nodes))
-            out.append(pd.DataFrame({
-                "node": nodes[first], "size": 0, "id": pd.array([None] * len(first), "Int64"), "held": ends - first,
-                "grams": [grams[a:b].tobytes() for a, b in zip(first, ends, strict=True)],
-                "counts": [counts[a:b].tobytes() for a, b in zip(first, ends, strict=True)]}))
-    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["node", "size", "id", "held", "grams", "counts"])
-
-
-def _prefixes(percent: int):
-    """The rarest n-grams of each document, one of which it shares with every document it may link to."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            nodes, kept = [], []
-            for node, size, grams, counts in zip(batch["node"], batch["size"], batch["grams"], batch["counts"], strict=True):
-                grams, counts = np.frombuffer(b"".join(grams), np.int64), np.frombuffer(b"".join(counts), np.int32)
-                # N-grams that no other document holds come first in the order and need no row.
-                length = size - -(-percent * size // 100) + 1 - (size - len(grams))
-                if length > 0:
-                    kept.append(grams[np.lexsort((grams, counts))[:length]])
-                    nodes.append(np.full(len(kept[-1]), node))
-            if nodes:
-                yield pd.DataFrame({"node": np.concatenate(nodes), "gram": np.concatenate(kept)})
-    return cut
+        several = counts[group] > 1
+        grams, nodes, counts = grams[several], nodes[several], counts[group][several].astype(np.int32)
+        order = np.lexsort((nodes, _bucket(nodes, buckets)))
+        grams, nodes, counts = grams[order], nodes[order], counts[order]
+        for k, a, b in _buckets(nodes, buckets):
+            first = np.flatnonzero(np.concatenate(([True], nodes[a + 1:b] != nodes[a:b - 1])))
+            out.append((k, nodes[a:b][first].tobytes(), np.diff(first, append=b - a).astype(np.int32).tobytes(), grams[a:b].tobytes(), counts[a:b].tobytes(), None, None))
+        return pd.DataFrame(out, columns=PACKED)
+    return count
+
+
+def _near_sets(percent: int):
+    """One bucket of documents: its ids, and the n-grams of each set that can reach the threshold with any other, rarest first.
+
+    Of a set's rarest n-grams, ``prefix``, it shares at least one with every set it may link to.
+    """
+    def decide(rows: pd.DataFrame) -> pd.DataFrame:
+        listed, sized = rows["ids"].notna(), rows["sizes"].notna()
+
+        def joined(which: pd.Series, column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[column][which]), kind)
+
+        members = pd.DataFrame({"node": joined(listed, "nodes", np.int64), "size": joined(listed, "sizes", np.int64),
+                                "id": pd.array(joined(listed, "ids", np.int64), "Int64"), "grams": None, "prefix": None})
+        known, first = np.unique(joined(sized & ~listed, "nodes", np.int64), return_index=True)
+        size = joined(sized & ~listed, "sizes", np.int64)[first]
+        lengths = joined(~sized, "lengths", np.int32)
+        owner = np.repeat(np.searchsorted(known, joined(~sized, "nodes", np.int64)), lengths)
+        held = np.bincount(owner, minlength=len(known))
+        near = (held > 0) & (held * 100 >= size * percent)
+        use = near[owner]
+        owner, grams, counts = owner[use], joined(~sized, "grams", np.int64)[use], joined(~sized, "counts", np.int32)[use]
+        grams = grams[np.lexsort((grams, counts, owner))]
+        known, size, held = known[near], size[near], held[near]
+        if not len(known):
+            return members
+        # N-grams that no other document holds come first in the order and need no row.
+        length = held - -(-percent * size // 100) + 1
+        ends = np.cumsum(held)
+        sets = pd.DataFrame({"node": known, "size": size, "id": pd.array([None] * len(known), "Int64"),
+                             "grams": [grams[a:b].tobytes() for a, b in zip(ends - held, ends, strict=True)],
+                             "prefix": [grams[a:a + n] for a, n in zip(ends - held, length, strict=True)]})
+        return pd.concat((members, sets), ignore_index=True) if len(members) else sets
+    return decide
 
 
 def _links(percent: int):
@@ -157,7 +187,7 @@ def _links(percent: int):
         _, low, high = key
         left = np.flatnonzero(rows["block"].to_numpy() == low)
         right = np.flatnonzero(rows["block"].to_numpy() == high)
-        sets = [np.frombuffer(b"".join(g), np.int64) for g in rows["grams"]]
+        sets = [np.frombuffer(g, np.int64) for g in rows["grams"]]
         lengths = [len(s) for s in sets]
         grams, column = np.unique(np.concatenate(sets), return_inverse=True)
         held = np.bincount(column)
@@ -199,6 +229,48 @@ def _forest(nodes: np.ndarray, i: np.ndarray, j: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[child], "b": nodes[root[child]]})
 
 
+def _linked_sets(near: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all sets with a link.
+
+    Each set is first compared with one other, the hub it shares most of its rarest n-grams with, which joins most groups
+    of near copies at a cost in proportion to their size. Left are sets that share a rare n-gram and don't hang together yet.
+    """
+    sets = near.select("node", "size", "grams")
+    prefix = near.select("node", F.explode("prefix").alias("gram"))
+    hubs = prefix.groupBy("gram").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    shared = saved(prefix.join(hubs, "gram").select("gram", "node", "hub"), "prefixes")
+    chosen = (shared.filter("node <> hub").groupBy("node", "hub").count()
+              .groupBy("node").agg(F.max(F.struct("count", "hub"))["hub"].alias("component")))
+    parts = chosen.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    part, hub = F.pmod(F.xxhash64("node"), F.col("parts")), F.lit(-1).cast("long")
+    columns = ["component", "low", "high", "block", "node", "size", "grams"]
+    around = sets.join(chosen.join(parts, "component"), "node").withColumns({"low": hub, "high": part, "block": part})
+    hub_sets = (sets.join(parts.withColumn("node", F.col("component")), "node")
+                .withColumn("high", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumns({"low": hub, "block": hub}))
+    joined = saved(connected_components(_counted(around.select(columns).unionByName(hub_sets.select(columns)), percent)), "joined")
+
+    # Sets that share a rare n-gram but don't hang together are compared within the groups they form.
+    labelled = shared.join(joined, "node", "left").select("gram", "node", "hub", F.coalesce("component", "node").alias("label"))
+    undecided = labelled.groupBy("gram").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least <> most")
+    groups = connected_components(shared.join(undecided, "gram", "left_semi").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    groups = groups.join(joined.withColumnRenamed("component", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    # The largest part of a group that hangs together has blocks of its own, which are not compared with each other.
+    blocks = (groups.groupBy("component", "label").count().groupBy("component")
+              .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("n"))
+              .select("component", F.col("main.label").alias("main"), F.ceil(F.col("main.count") / BLOCK).alias("own"),
+                      F.ceil((F.col("n") - F.col("main.count")) / BLOCK).alias("rest")))
+    inside, number = F.col("label") == F.col("main"), F.xxhash64("node")
+    placed = (sets.join(groups.join(blocks, "component"), "node")
+              .withColumn("block", F.when(inside, F.pmod(number, F.col("own"))).otherwise(F.col("own") + F.pmod(number, F.col("rest"))))
+              .withColumn("other", F.explode(F.sequence(F.when(inside, F.col("own")).otherwise(F.lit(0).cast("long")), F.col("own") + F.col("rest") - 1)))
+              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return connected_components(_counted(placed.select(columns), percent).unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
+def _counted(placed: DataFrame, percent: int) -> DataFrame:
+    return placed.groupBy("component", "low", "high").applyInPandas(_links(percent), "a long, b long")
+
+
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                      percent: int = 80) -> DataFrame:
     """Components of documents whose n-gram sets have a Jaccard similarity of ``percent``/100 or more.
@@ -217,23 +289,10 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Enough fragments for all tasks, and more where these would outgrow a task's memory.
     fragments = max(2 * shuffle_partitions(spark), (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // FRAGMENT_CHARACTERS + 1)
     found = saved(rows.mapInPandas(_segments(words, fragments), "fragment long, grams binary, lengths binary, nodes binary, sizes binary, ids binary")
-                  .groupBy("fragment").applyInPandas(_shared_grams, "node long, size long, id long, held long, grams binary, counts binary"), "ngrams")
+                  .groupBy("fragment").applyInPandas(_shared_grams(fragments), "bucket long, nodes binary, lengths binary, grams binary, counts binary, sizes binary, ids binary")
+                  .groupBy("bucket").applyInPandas(_near_sets(percent), "node long, size long, id long, grams binary, prefix array<long>"), "ngrams")
     members = found.filter("id is not null").select("id", "node", "size")
-
-    near = saved(found.groupBy("node")
-                 .agg(F.max("size").alias("size"), F.sum("held").alias("held"), F.collect_list("grams").alias("grams"), F.collect_list("counts").alias("counts"))
-                 .filter((F.col("held") > 0) & (F.col("held") * 100 >= F.col("size") * percent)), "near")
-    prefix = saved(near.select("node", "size", "grams", "counts").mapInPandas(_prefixes(percent), "node long, gram long"), "prefix")
-    hubs = prefix.groupBy("gram").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    groups = connected_components(prefix.join(hubs, "gram").select(F.col("node").alias("a"), "b"))
-
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = (near.select("node", "size", "grams").join(groups, "node").join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    links = placed.select("component", "low", "high", "block", "node", "size", "grams").groupBy("component", "low", "high").applyInPandas(_links(percent), "a long, b long")
-    linked = connected_components(links)
+    linked = _linked_sets(found.filter("grams is not null"), percent)
 
     # Equal sets are one node; its smallest id stands for it, then the smallest id of the component.
     least = members.filter("size > 0").groupBy("node").agg(F.min("id").alias("least"))
