@@ -8,6 +8,9 @@ words share one with a probability of about 2^-64.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -16,7 +19,10 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-#: Powers are taken modulo this many bytes, which bounds the tables; texts are hashed in runs of whole words.
+#: Characters whose words are hashed at once. Hashing takes some 40 bytes of memory for each of them.
+RUN = 500_000
+_WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]")
+#: Powers of each base, as many as the longest run so far needed.
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -68,11 +74,35 @@ class HashedTexts:
 def hash_words(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of all words of all texts in order, number of words of each text).
 
-    ``lower`` folds A-Z (and no other letters) first. A null text has no words.
+    ``lower`` folds A-Z (and no other letters) first. A null text has no words. Texts are hashed in runs of
+    whole words, so memory beyond the result doesn't grow with their length.
     """
-    hashed = HashedTexts(texts, _LOWER if lower else None)
-    starts, ends = hashed.words()
-    return hashed.hashes(starts, ends), hashed.per_text(starts)
+    found, counts = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for numbers, pieces in _word_runs(texts):
+        hashed = HashedTexts(pieces, _LOWER if lower else None)
+        starts, ends = hashed.words()
+        found.append(hashed.hashes(starts, ends))
+        np.add.at(counts, numbers, hashed.per_text(starts))
+    return np.concatenate(found), counts
+
+
+def _word_runs(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """The texts in pieces that end at white space: (number of each piece's text, pieces), about ``RUN`` characters at a time."""
+    numbers, pieces, size = [], [], 0
+    for i, text in enumerate(texts):
+        begin, length = 0, len(text or "")
+        while begin < length:
+            space = _WHITE_SPACE.search(text, begin + RUN) if length - begin > RUN else None
+            end = space.start() if space else length
+            numbers.append(i)
+            pieces.append(text[begin:end])
+            size += end - begin
+            begin = end
+            if size >= RUN:
+                yield numbers, pieces
+                numbers, pieces, size = [], [], 0
+    if pieces:
+        yield numbers, pieces
 
 
 def text_runs(texts, budget: int = 2_000_000):
