@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
 from quotelens.functions import factors as fx
+from quotelens.functions.once import once
 from quotelens.operators.adjust import with_adjustment_factors
 
 KEY = ["stock_code", "minute"]
+PAIR = ["buy_below", "sell_above"]
+#: Mean returns this close together count as equal.
+EQUAL_RETURNS = 1e-9
 
 
 def signal_positions(ticks: DataFrame, actions: DataFrame, buy_below: float = -0.3, sell_above: float = 0.3) -> DataFrame:
@@ -29,18 +35,80 @@ def signal_positions(ticks: DataFrame, actions: DataFrame, buy_below: float = -0
         F.struct("time", F.col("_id").alias("id"), (F.col("lastPrice") * F.col("back_factor")).alias("price")).alias("tick"))
     order = Window.partitionBy(*KEY).orderBy("tick")
     # Of signals that repeat, the first decides.
-    turns = (signals.withColumn("before", F.lag("buy").over(order))
-             .where(F.col("before").isNull() | (F.col("before") != F.col("buy")))
-             .withColumn("next", F.lead("tick").over(order)))
+    turns = signals.withColumn("before", F.lag("buy").over(order)).where(F.col("before").isNull() | (F.col("before") != F.col("buy")))
+    return _positions(turns, ["stock_code"])
+
 
-    minutes = turns.groupBy(*KEY).agg(F.max_by("buy", "tick").alias("last_buy"), F.min(F.when(~F.col("buy"), F.col("tick"))).alias("first_sell"))
-    onward, backward = (Window.partitionBy("stock_code").orderBy(o) for o in (F.col("minute"), F.col("minute").desc()))
-    around = minutes.select(*KEY, F.lag("last_buy").over(onward).alias("held"),
+def _positions(turns: DataFrame, series: list[str]) -> DataFrame:
+    """Positions of each series of signals, from the signals that differ from the one before them in their minute (``before``)."""
+    key = [*series, "minute"]
+    turns = turns.withColumn("next", F.lead("tick").over(Window.partitionBy(*key).orderBy("tick")))
+    minutes = turns.groupBy(*key).agg(F.max_by("buy", "tick").alias("last_buy"), F.min(F.when(~F.col("buy"), F.col("tick"))).alias("first_sell"))
+    onward, backward = (Window.partitionBy(*series).orderBy(o) for o in (F.col("minute"), F.col("minute").desc()))
+    around = minutes.select(*key, F.lag("last_buy").over(onward).alias("held"),
                             F.last("first_sell", ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1)).alias("later_sell"))
-    opened = (turns.where("buy").join(around, KEY)
+    opened = (turns.where("buy").join(around, key)
               .where(F.col("before").isNotNull() | ~F.coalesce("held", F.lit(False)))
-              .select("stock_code", "tick", F.coalesce("next", "later_sell").alias("sell")))
+              .select(*series, "tick", F.coalesce("next", "later_sell").alias("sell")))
     return opened.select(
-        "stock_code", F.col("tick.id").alias("buy_id"), F.col("tick.time").alias("buy_time"), F.col("tick.price").alias("buy_price"),
+        *series, F.col("tick.id").alias("buy_id"), F.col("tick.time").alias("buy_time"), F.col("tick.price").alias("buy_price"),
         F.col("sell.id").alias("sell_id"), F.col("sell.time").alias("sell_time"), F.col("sell.price").alias("sell_price"),
         (F.try_divide("sell.price", "tick.price") - 1).alias("ret"))
+
+
+def positions_by_thresholds(ticks: DataFrame, actions: DataFrame, pairs: Sequence[tuple[float, float]]) -> DataFrame:
+    """The positions of ``signal_positions`` for many pairs (buy_below, sell_above) at once.
+
+    Ticks are shuffled once for all pairs: within a minute of one symbol, each tick is compared with the signal before it under
+    every pair, and only ticks that turn a pair's signal are repeated for it.
+    """
+    for pair in pairs:
+        fx.check_thresholds(*pair)
+    obi = (ticks.where(fx.valid_price("lastPrice")).select("stock_code", "time", "_id", "lastPrice", once(fx.obi_of_ladders()).alias("obi"))
+           .where((F.col("obi") < max(b for b, _ in pairs)) | (F.col("obi") > min(s for _, s in pairs))))
+    priced = with_adjustment_factors(obi, actions).select(
+        "stock_code", F.floor(F.col("time") / cal.MINUTE_MS).alias("minute"), "obi",
+        F.struct("time", F.col("_id").alias("id"), (F.col("lastPrice") * F.col("back_factor")).alias("price")).alias("tick"))
+    earlier = Window.partitionBy(*KEY).orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
+
+    def under(buy_below: float, sell_above: float):
+        buy = F.when(F.col("obi") < buy_below, True).when(F.col("obi") > sell_above, False)
+        return F.struct(F.lit(float(buy_below)).alias("buy_below"), F.lit(float(sell_above)).alias("sell_above"), buy.alias("buy"),
+                        F.last(buy, ignorenulls=True).over(earlier).alias("before"))
+
+    signals = priced.select(*KEY, "tick", F.array(*[under(*pair) for pair in pairs]).alias("signals"))
+    turned = F.filter("signals", lambda s: s["buy"].isNotNull() & ~s["buy"].eqNullSafe(s["before"]))
+    return _positions(signals.select(*KEY, "tick", F.inline(turned)), [*PAIR, "stock_code"])
+
+
+def walk_forward_thresholds(ticks: DataFrame, actions: DataFrame, buy_below: Sequence[float], sell_above: Sequence[float]) -> DataFrame:
+    """Per trade date, the pair of thresholds that earned most until the day before, and what its positions of that date return.
+
+    Candidates are all pairs of the given thresholds. past_ret is the mean return of the chosen pair's n_past positions sold on
+    earlier dates; of equal means the smallest thresholds win. ret is the mean return of the n_positions that the pair opens on
+    the date. Until a first position is sold, nothing is chosen. Ticks with a time off the calendar are left out.
+    """
+    pairs = [(float(b), float(s)) for b in buy_below for s in sell_above]
+    ticks = ticks.where(fx.valid_price("lastPrice") & cal.on_calendar("time").isNotNull())
+
+    def event(time: str, bought: bool):
+        return F.struct(cal.trade_date(time).alias("trade_date"), F.lit(bought).alias("bought"), "ret")
+
+    bought = F.col("bought")
+    days = (positions_by_thresholds(ticks, actions, pairs)
+            .select(*PAIR, F.inline(F.array(event("buy_time", True), event("sell_time", False)))).where(F.col("trade_date").isNotNull())
+            .groupBy("trade_date", *PAIR)
+            .agg(F.count_if(bought).alias("n_positions"), F.avg(F.when(bought, F.col("ret"))).alias("ret"), F.count_if(~bought).alias("n_sold"),
+                 F.count(F.when(~bought, F.col("ret"))).alias("n_returns"), F.sum(F.when(~bought, F.col("ret"))).alias("returns")))
+    candidates = F.array(*[F.struct(F.lit(b).alias("buy_below"), F.lit(s).alias("sell_above")) for b, s in pairs])
+    dates = ticks.select(cal.trade_date("time").alias("trade_date")).distinct().select("trade_date", F.inline(candidates))
+
+    earlier = Window.partitionBy(*PAIR).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = (dates.join(days, ["trade_date", *PAIR], "left")
+             .withColumns({"n_past": F.sum("n_sold").over(earlier),
+                           "past_ret": F.try_divide(F.sum("returns").over(earlier), F.sum("n_returns").over(earlier))})
+             .withColumn("best", F.max("past_ret").over(Window.partitionBy("trade_date"))))
+    choice = F.min(F.when(F.col("past_ret") >= F.col("best") - EQUAL_RETURNS, F.struct(*PAIR, "n_past", "past_ret", "n_positions", "ret")))
+    return known.groupBy("trade_date").agg(choice.alias("c")).select(
+        "trade_date", "c.buy_below", "c.sell_above", F.coalesce("c.n_past", F.lit(0)).alias("n_past"), "c.past_ret",
+        F.coalesce("c.n_positions", F.lit(0)).alias("n_positions"), "c.ret")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelens.functions import calendar as cal
 from quotelens.functions import factors as fx
 from quotelens.functions.once import once
-from quotelens.operators import adjust, backtest, bars, comovement, daily, flow, ticks as tk
+from quotelens.operators import adjust, backtest, bars, benchmark, comovement, daily, flow, ticks as tk
 from quotelens.operators.forward import first_at_or_after
 from quotelens.operators.replay import replay_messages
 from quotelens.schemas import TICK_COLUMNS, FACTOR_COLUMNS
@@ -200,6 +200,17 @@ def signal_backtest(spark: SparkSession, base: str, buy_below: float = -0.3, sel
     return backtest.signal_positions(_ticks(spark, base), read_table(spark, base, "corporate_actions"), buy_below, sell_above)
 
 
+def signal_threshold_tuning(spark: SparkSession, base: str, buy_below=(-0.5, -0.4, -0.3, -0.2, -0.1),
+                            sell_above=(0.1, 0.2, 0.3, 0.4, 0.5)) -> DataFrame:
+    """Each day's buy and sell thresholds, chosen by earlier back-tests alone, and what they then earn."""
+    return backtest.walk_forward_thresholds(_ticks(spark, base), read_table(spark, base, "corporate_actions"), buy_below, sell_above)
+
+
+def sector_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Price index per sector and minute, 1000 in the sector's first minute."""
+    return benchmark.sector_price_index(_ticks(spark, base), read_table(spark, base, "sector_members"), read_table(spark, base, "corporate_actions"))
+
+
 def approx_obi_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of imbalance per symbol (mergeable sketches)."""
     obi = tk.valid_ticks(_ticks(spark, base)).select("stock_code", once(fx.obi_of_ladders()).alias("OBI")) \
