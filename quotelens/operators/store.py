@@ -158,6 +158,42 @@ def repair_store(ticks: DataFrame, store_path: str, quarantine_path: str) -> Dat
     return ticks.sparkSession.read.schema(schema).parquet(store_path)
 
 
+def restate_days(ticks: DataFrame, landing: DataFrame, store_path: str, archive_path: str) -> DataFrame:
+    """Write a store in which each downloaded stock day replaces the stored one; returns a report per stock day.
+
+    A stock day is a symbol's ticks of one trade date. Each distinct downloaded tick is stored once: under the smallest _id of the
+    replaced ticks equal to it in every other column, else under an id made from its content, so that repeating a download changes
+    nothing. Replaced ticks that are not stored again go to the archive with their _id; ``kept_id`` is the one that their
+    content is stored under, null where the download no longer holds it. Other stock days stay as they are.
+
+    The old store is only read, and the archive is complete before the new store is begun. A run that breaks off therefore loses
+    nothing: start again with new paths. Only the downloaded stock days are compared.
+    """
+    spark = ticks.sparkSession
+    work_dir(spark)
+    day = ["stock_code", "trade_date"]
+    ticks, landing = (df.select(*cols, cal.trade_date("time").alias("trade_date")) for df, cols in ((ticks, TICK_COLUMNS), (landing, LANDING_COLUMNS)))
+    days = landing.select(*[F.col(c).alias(f"new_{c}") for c in day]).distinct()
+    downloaded = F.col("stock_code").eqNullSafe(F.col("new_stock_code")) & F.col("trade_date").eqNullSafe(F.col("new_trade_date"))
+
+    # The hash comes first, so that rows are sorted by one number and by their content only where copies meet.
+    same = Window.partitionBy(F.xxhash64(*LANDING_COLUMNS), *LANDING_COLUMNS)
+    rows = (ticks.join(days, downloaded, "left_semi").withColumn("is_new", F.lit(False))
+            .unionByName(landing.withColumns({"_id": F.lit(None).cast("string"), "is_new": F.lit(True)}))
+            .select("*", F.min("_id").over(same).alias("old_id"), F.max("is_new").over(same).alias("stays"), F.min("is_new").over(same).alias("added"),
+                    (F.row_number().over(same.orderBy(F.asc_nulls_last("_id"))) == 1).alias("first"))
+            .checkpoint())
+
+    kept = F.col("first") & F.col("stays")
+    (rows.where(~F.col("is_new") & ~kept).select(*STORE_COLUMNS, F.when(F.col("stays"), F.col("old_id")).alias("kept_id"))
+     .write.mode("errorifexists").parquet(archive_path))
+    restated = rows.where(kept).withColumn("_id", F.coalesce("_id", content_id()))
+    write_store(ticks.join(days, downloaded, "left_anti").select(*STORE_COLUMNS).unionByName(restated.select(*STORE_COLUMNS)), store_path, "errorifexists")
+    return rows.groupBy(*day).agg(
+        F.count_if(~F.col("is_new")).alias("n_before"), F.count_if(kept).alias("n_after"), F.count_if(kept & ~F.col("added")).alias("n_kept"),
+        F.count_if(kept & F.col("added")).alias("n_added"), F.count_if(F.col("first") & ~F.col("stays")).alias("n_dropped"))
+
+
 def member_landing(landing: DataFrame, members: DataFrame, sector: str) -> DataFrame:
     """Landing rows of the member symbols of a sector."""
     syms = members.where(F.col("sector") == F.lit(sector)).select("stock_code").distinct()

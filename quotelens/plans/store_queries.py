@@ -33,6 +33,12 @@ def tick_store_repair(spark: SparkSession, base: str) -> DataFrame:
     return st.repair_store(read_table(spark, base, "quote_ticks"), f"{run}/store", f"{run}/quarantine")
 
 
+def tick_day_restate(spark: SparkSession, base: str) -> DataFrame:
+    """What changes when the downloaded stock days replace the stored ones; the restated store and an archive of dropped ticks are written."""
+    run = fresh_dir(spark, "tick-store-restated")
+    return st.restate_days(read_table(spark, base, "quote_ticks"), read_table(spark, base, "tick_landing"), f"{run}/store", f"{run}/archive")
+
+
 def tick_store_cluster(spark: SparkSession, base: str) -> DataFrame:
     """The tick store rewritten so that a lookup by stock or by time reads a small part of its files."""
     return ly.cluster_store(read_table(spark, base, "quote_ticks"), fresh_dir(spark, "tick-store-clustered"))
