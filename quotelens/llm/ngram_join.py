@@ -26,7 +26,7 @@ from quotelens.llm.tables import limit_batches, saved, shuffle_partitions
 from quotelens.llm.wordhash import hash_words, mix, text_runs
 
 #: Characters of text whose n-grams meet in one fragment, at most.
-FRAGMENT_CHARACTERS = 10_000_000
+FRAGMENT_CHARACTERS = 4_000_000
 #: Documents in one block of an all-against-all count.
 BLOCK = 256
 #: Columns of one vertical cut of a block's n-gram matrix.
