@@ -71,14 +71,15 @@ def positions_by_thresholds(ticks: DataFrame, actions: DataFrame, pairs: Sequenc
         F.struct("time", F.col("_id").alias("id"), (F.col("lastPrice") * F.col("back_factor")).alias("price")).alias("tick"))
     earlier = Window.partitionBy(*KEY).orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
 
-    def under(buy_below: float, sell_above: float):
+    def under(number: int, buy_below: float, sell_above: float):
         buy = F.when(F.col("obi") < buy_below, True).when(F.col("obi") > sell_above, False)
-        return F.struct(F.lit(float(buy_below)).alias("buy_below"), F.lit(float(sell_above)).alias("sell_above"), buy.alias("buy"),
-                        F.last(buy, ignorenulls=True).over(earlier).alias("before"))
+        return F.struct(F.lit(number).alias("pair"), buy.alias("buy"), F.last(buy, ignorenulls=True).over(earlier).alias("before"))
 
-    signals = priced.select(*KEY, "tick", F.array(*[under(*pair) for pair in pairs]).alias("signals"))
+    signals = priced.select(*KEY, "tick", F.array(*[under(i, *pair) for i, pair in enumerate(pairs)]).alias("signals"))
     turned = F.filter("signals", lambda s: s["buy"].isNotNull() & ~s["buy"].eqNullSafe(s["before"]))
-    return _positions(signals.select(*KEY, "tick", F.inline(turned)), [*PAIR, "stock_code"])
+    found = _positions(signals.select(*KEY, "tick", F.inline(turned)), ["pair", "stock_code"])
+    thresholds = F.get(F.array(*[F.struct(F.lit(float(b)).alias("buy_below"), F.lit(float(s)).alias("sell_above")) for b, s in pairs]), F.col("pair"))
+    return found.select(*[thresholds[c].alias(c) for c in PAIR], *[c for c in found.columns if c != "pair"])
 
 
 def walk_forward_thresholds(ticks: DataFrame, actions: DataFrame, buy_below: Sequence[float], sell_above: Sequence[float]) -> DataFrame:
