@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
@@ -36,20 +36,18 @@ def signal_positions(ticks: DataFrame, actions: DataFrame, buy_below: float = -0
     order = Window.partitionBy(*KEY).orderBy("tick")
     # Of signals that repeat, the first decides.
     turns = signals.withColumn("before", F.lag("buy").over(order)).where(F.col("before").isNull() | (F.col("before") != F.col("buy")))
-    return _positions(turns, ["stock_code"])
-
-
-def _positions(turns: DataFrame, series: list[str]) -> DataFrame:
-    """Positions of each series of signals, from the signals that differ from the one before them in their minute (``before``)."""
-    key = [*series, "minute"]
-    turns = turns.withColumn("next", F.lead("tick").over(Window.partitionBy(*key).orderBy("tick")))
-    minutes = turns.groupBy(*key).agg(F.max_by("buy", "tick").alias("last_buy"), F.min(F.when(~F.col("buy"), F.col("tick"))).alias("first_sell"))
-    onward, backward = (Window.partitionBy(*series).orderBy(o) for o in (F.col("minute"), F.col("minute").desc()))
-    around = minutes.select(*key, F.lag("last_buy").over(onward).alias("held"),
+    turns = turns.withColumn("next", F.lead("tick").over(order))
+    minutes = turns.groupBy(*KEY).agg(F.max_by("buy", "tick").alias("last_buy"), F.min(F.when(~F.col("buy"), F.col("tick"))).alias("first_sell"))
+    onward, backward = (Window.partitionBy("stock_code").orderBy(o) for o in (F.col("minute"), F.col("minute").desc()))
+    around = minutes.select(*KEY, F.lag("last_buy").over(onward).alias("held"),
                             F.last("first_sell", ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1)).alias("later_sell"))
-    opened = (turns.where("buy").join(around, key)
+    opened = (turns.where("buy").join(around, KEY)
               .where(F.col("before").isNotNull() | ~F.coalesce("held", F.lit(False)))
-              .select(*series, "tick", F.coalesce("next", "later_sell").alias("sell")))
+              .select("stock_code", "tick", F.coalesce("next", "later_sell").alias("sell")))
+    return _as_positions(opened, ["stock_code"])
+
+
+def _as_positions(opened: DataFrame, series: list[str]) -> DataFrame:
     return opened.select(
         *series, F.col("tick.id").alias("buy_id"), F.col("tick.time").alias("buy_time"), F.col("tick.price").alias("buy_price"),
         F.col("sell.id").alias("sell_id"), F.col("sell.time").alias("sell_time"), F.col("sell.price").alias("sell_price"),
@@ -59,27 +57,63 @@ def _positions(turns: DataFrame, series: list[str]) -> DataFrame:
 def positions_by_thresholds(ticks: DataFrame, actions: DataFrame, pairs: Sequence[tuple[float, float]]) -> DataFrame:
     """The positions of ``signal_positions`` for many pairs (buy_below, sell_above) at once.
 
-    Ticks are shuffled once for all pairs: within a minute of one symbol, each tick is compared with the signal before it under
-    every pair, and only ticks that turn a pair's signal are repeated for it.
+    A pair's signal before a tick follows from the last BUY under its one threshold and the last SELL under its other, so ticks
+    are compared per threshold, not per pair. They are repeated only where a pair opens a position, which is then complete:
+    nothing is sorted or shuffled after that, and memory doesn't grow with the number of pairs.
     """
     for pair in pairs:
         fx.check_thresholds(*pair)
+    buys, sells = sorted({b for b, _ in pairs}), sorted({s for _, s in pairs})
     obi = (ticks.where(fx.valid_price("lastPrice")).select("stock_code", "time", "_id", "lastPrice", once(fx.obi_of_ladders()).alias("obi"))
-           .where((F.col("obi") < max(b for b, _ in pairs)) | (F.col("obi") > min(s for _, s in pairs))))
+           .where((F.col("obi") < buys[-1]) | (F.col("obi") > sells[0])))
     priced = with_adjustment_factors(obi, actions).select(
         "stock_code", F.floor(F.col("time") / cal.MINUTE_MS).alias("minute"), "obi",
         F.struct("time", F.col("_id").alias("id"), (F.col("lastPrice") * F.col("back_factor")).alias("price")).alias("tick"))
-    earlier = Window.partitionBy(*KEY).orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
-
-    def under(number: int, buy_below: float, sell_above: float):
-        buy = F.when(F.col("obi") < buy_below, True).when(F.col("obi") > sell_above, False)
-        return F.struct(F.lit(number).alias("pair"), buy.alias("buy"), F.last(buy, ignorenulls=True).over(earlier).alias("before"))
-
-    signals = priced.select(*KEY, "tick", F.array(*[under(i, *pair) for i, pair in enumerate(pairs)]).alias("signals"))
-    turned = F.filter("signals", lambda s: s["buy"].isNotNull() & ~s["buy"].eqNullSafe(s["before"]))
-    found = _positions(signals.select(*KEY, "tick", F.inline(turned)), ["pair", "stock_code"])
-    thresholds = F.get(F.array(*[F.struct(F.lit(float(b)).alias("buy_below"), F.lit(float(s)).alias("sell_above")) for b, s in pairs]), F.col("pair"))
-    return found.select(*[thresholds[c].alias(c) for c in PAIR], *[c for c in found.columns if c != "pair"])
+    numbered = priced.withColumn("n", F.row_number().over(Window.partitionBy(*KEY).orderBy("tick")))
+
+    def per_threshold(column: str) -> dict[str, Column]:
+        """``column`` where the tick is a BUY or SELL under each threshold, else NULL."""
+        return ({f"buy_{i}": F.when(F.col("obi") < b, F.col(column)) for i, b in enumerate(buys)}
+                | {f"sell_{i}": F.when(F.col("obi") > s, F.col(column)) for i, s in enumerate(sells)})
+
+    def nearest(column: Column, series: list[str], order: Column) -> Column:
+        """The last value before the row."""
+        return F.last(column, ignorenulls=True).over(Window.partitionBy(*series).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    def is_buy(buy: Column, sell: Column) -> Column:
+        """Whether the later of the two signals is the BUY."""
+        return F.coalesce(buy > sell, buy.isNotNull())
+
+    n, tick, minute = per_threshold("n"), per_threshold("tick"), F.col("minute")
+    next_sells = [f"sell_{i}" for i in range(len(sells))]
+    places = [(f"buy_{buys.index(b)}", f"sell_{sells.index(s)}") for b, s in pairs]
+    # What minutes hand on: the last signals before them and the first SELL after them.
+    minutes = numbered.groupBy(*KEY).agg(*[F.max(v).alias(c) for c, v in n.items()], *[F.min(tick[c]).alias(f"first_{c}") for c in next_sells])
+    before = minutes.select(*KEY, *[nearest(F.when(F.col(c).isNotNull(), F.struct("minute", c)), ["stock_code"], minute).alias(c) for c in n],
+                            *[nearest(F.col(f"first_{c}"), ["stock_code"], minute.desc()).alias(f"later_{c}") for c in next_sells])
+    around = before.select(*KEY, F.array(*[is_buy(F.col(b), F.col(s)) for b, s in places]).alias("held"), *[f"later_{c}" for c in next_sells])
+
+    # Sorted backward before the windows copy SELL ticks for each threshold, so that the copies are not sorted with them.
+    signals = (numbered.select("*", *[nearest(v, KEY, F.col("tick")).alias(c) for c, v in n.items()])
+               .sortWithinPartitions(*KEY, F.col("n").desc())
+               .select("*", *[nearest(tick[c], KEY, F.col("n").desc()).alias(f"next_{c}") for c in next_sells])
+               .where(F.col("obi") < buys[-1]).join(around, KEY))
+
+    def opens(number: int) -> Column:
+        buy, sell = map(F.col, places[number])
+        open_before = F.when(buy.isNull() & sell.isNull(), F.get("held", F.lit(number))).otherwise(is_buy(buy, sell))
+        return F.when((F.col("obi") < pairs[number][0]) & ~open_before, F.lit(number))
+
+    opened = (signals.select("stock_code", "tick", F.array(*[F.coalesce(f"next_{c}", f"later_{c}") for c in next_sells]).alias("sells"),
+                             F.explode(F.array(*map(opens, range(len(pairs))))).alias("pair"))
+              .where(F.col("pair").isNotNull()))
+
+    def of_pair(values: list) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.col("pair"))
+
+    return _as_positions(opened.select(
+        of_pair([float(b) for b, _ in pairs]).alias("buy_below"), of_pair([float(s) for _, s in pairs]).alias("sell_above"), "stock_code", "tick",
+        F.get("sells", of_pair([sells.index(s) for _, s in pairs])).alias("sell")), [*PAIR, "stock_code"])
 
 
 def walk_forward_thresholds(ticks: DataFrame, actions: DataFrame, buy_below: Sequence[float], sell_above: Sequence[float]) -> DataFrame:

@@ -69,6 +69,13 @@ def test_many_pairs_give_the_positions_of_each(spark, sf0001):
         assert alone.count() == found.count() > 0 and alone.exceptAll(found).count() == 0
 
 
+def test_rows_repeated_for_pairs_are_not_sorted(spark, sf0001):
+    ticks, actions = (read_table(spark, sf0001, t) for t in ("quote_ticks", "corporate_actions"))
+    plan = backtest.positions_by_thresholds(ticks, actions, [(-0.3, 0.3), (-0.1, 0.5)])._jdf.queryExecution().executedPlan().toString()
+    after_repeating = plan.split("Generate ")[0]
+    assert "Generate " in plan and "Sort" not in after_repeating and "Exchange" not in after_repeating
+
+
 def test_first_price_never_moves_the_index(spark):
     def tick(i, code, minute, price):
         return {"_id": str(i), "stock_code": code, "time": OPENING + minute * cal.MINUTE_MS + i, "lastPrice": price}
