@@ -54,7 +54,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = list(set().union(*words) - self.known.keys())
+        # Word by word: taking all known words from the set would walk through the whole memory for every few texts.
+        new = [word for word in set().union(*words) if word not in self.known]
         for word, found in zip(new, self._encode_words(new), strict=True):
             self.known[word] = found
         encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
