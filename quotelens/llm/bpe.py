@@ -29,7 +29,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 REMEMBERED, REMEMBERED_LENGTH = 300_000, 40
 
 
-def _byte_letters() -> dict[str, str]:
+def byte_letters() -> dict[str, str]:
     """Letters that stand for the 256 bytes in byte-level vocabularies: printable Latin-1 for itself, the rest from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in plain]
@@ -61,7 +61,7 @@ class BytePairCodec:
 
     def __init__(self, definition: str):
         described = json.loads(definition)
-        letters = str.maketrans(_byte_letters())
+        letters = str.maketrans(byte_letters())
         vocabulary = described["model"]["vocab"]
         names = {i: t.translate(letters) for t, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}

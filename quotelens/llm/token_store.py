@@ -11,17 +11,25 @@ A store is a folder with two Parquet tables:
 from __future__ import annotations
 
 import functools
+import itertools
+import json
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelens.config import fresh_dir
+from quotelens.llm.bpe import REMEMBERED_LENGTH, byte_letters
 from quotelens.llm.tables import CLEANUP, limit_batches
 from quotelens.llm.wordhash import mix
 
@@ -29,9 +37,13 @@ from quotelens.llm.wordhash import mix
 BLOCK_IDS = 1 << 20
 #: Keys of one hash function, about.
 BUCKET_KEYS = 50_000
-#: Encoded words that a task remembers.
+#: Encoded words that a task remembers, and as many pieces of words.
 REMEMBERED = 600_000
 MARK = "\x01"
+#: Matches words of printable ASCII and Latin letters, which composing (NFC) leaves as they are.
+PLAIN = re.compile("[!-~¡-ſ]+").fullmatch
+#: From bytes, as Latin-1 letters, to the letters that stand for them in byte-level vocabularies.
+BYTES = str.maketrans({byte: letter for letter, byte in byte_letters().items()})
 #: Stands for a missing key.
 NO_KEY = -2**63
 
@@ -39,6 +51,19 @@ SLOT = np.dtype([("fingerprint", "<u4"), ("part", "<i4"), ("block", "<i4"), ("fi
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
+def _piece_pattern(definition: str) -> str | None:
+    """The pattern whose matches are encoded one by one, if the vocabulary does nothing to plain words but lower-case and cut them."""
+    described = json.loads(definition)
+    match described.get("normalizer"), described.get("pre_tokenizer"):
+        case (
+            {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+            {"type": "Sequence", "pretokenizers": [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                                                   {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]},
+        ):
+            return pattern
+    return None
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary that drops white space, so that every word can be encoded on its own, once."""
 
@@ -47,22 +72,48 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
         # Unknown words are encoded in one string, with a control character as a word between them.
         ids = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.mark_id = ids[0] if len(ids) == 1 else None
+        # Plain words are cut here: "Word," and "word" share a piece, and pieces need no normalising.
+        pattern = _piece_pattern(definition)
+        self.pieces = regex.compile(pattern) if pattern else None
+        self.model = self.tokenizer.model
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        # Word by word: taking all known words from the set would walk through the whole memory for every few texts.
-        new = [word for word in set().union(*words) if word not in self.known]
-        for word, found in zip(new, self._encode_words(new), strict=True):
-            self.known[word] = found
-        encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
-        if len(self.known) > REMEMBERED:  # common words came early: forget the latest
-            for word in new:
-                del self.known[word]
-        return encoded
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        used = words.values.dictionary_encode()
+        distinct = used.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(encoded) if ids is None]
+        for i, ids in zip(new, self._encode_new([distinct[i] for i in new]), strict=True):
+            encoded[i] = ids
+            if len(self.known) < REMEMBERED and len(distinct[i]) <= REMEMBERED_LENGTH:  # common words come early
+                self.known[distinct[i]] = ids
+        found = pa.array(encoded, pa.large_binary()).take(used.indices)
+        _, ends, raw = found.buffers()
+        cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        raw = memoryview(raw or b"")
+        return [bytes(raw[a:b]) for a, b in itertools.pairwise(cuts)]
+
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        # The lower case of plain words, None for others, which the tokenizer takes whole.
+        plain = [w.lower() if self.pieces and PLAIN(w) else None for w in words]
+        plain = [None if w is None or any(a in w for a in self.added) else w for w in plain]
+        others = iter(self._encode_words([w for w, p in zip(words, plain, strict=True) if p is None]))
+        return [next(others) if p is None else b"".join(map(self._encode_piece, self.pieces.findall(p))) for p in plain]
+
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = self.known_pieces.get(piece)
+        if ids is None:
+            tokens = self.model.tokenize(piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTES))
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            if len(self.known_pieces) < REMEMBERED and len(piece) <= REMEMBERED_LENGTH:
+                self.known_pieces[piece] = ids
+        return ids
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         joined = f" {MARK} ".join(words)
@@ -139,8 +190,8 @@ def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int,
 
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["key"].tolist()
-            for i in range(0, len(texts), 500):
-                for key, ids in zip(names[i:i + 500], encoder.encode(texts[i:i + 500]), strict=True):
+            for i in range(0, len(texts), 1000):
+                for key, ids in zip(names[i:i + 1000], encoder.encode(texts[i:i + 1000]), strict=True):
                     keys.append(key)
                     found.append(ids + end)
                     size += len(ids) // 4 + 1
