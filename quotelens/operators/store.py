tick_store_repair: find copies inside the store's own time ranges

Symptom: Repairing a tick store shuffled every tick in full three times: twice to bring copies together, once to lay out the new store.
Evidence: On 0.05 GB of ticks, 496 MB were written to shuffles and 655 MB read, with 3 exchanges and 3 sorts of whole rows in the plans.
Fix: Copies share their time, so they are compared inside the time ranges of the store layout. Each of the two tables, store and quarantine, now needs one exchange and one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 875 -> 625 s, shuffle 5.27 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 2.66 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 218 -> 285 MB; at 6 GB of input CPU 3264 -> 2763 s, shuffle 32.82 -> 16.18 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 16.61 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 684 -> 669 s, shuffle 5.27 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 2.66 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 218 -> 285 MB.

@@ -45,9 +45,17 @@ def stamp_for_store(df: DataFrame, id_col: Column) -> DataFrame:
     return df.withColumn("_id", id_col).withColumn("trade_date", cal.trade_date("time")).select(*STORE_COLUMNS)
 
 
-def write_store(df: DataFrame, store_path: str, mode: str = "append") -> None:
-    """Write rows into the store partitioned by trade_date, clustered by time within each date."""
-    (df.repartitionByRange("trade_date", "time")
+def in_time_ranges(df: DataFrame) -> DataFrame:
+    """Rows dealt out to tasks by ranges of time, as the store's files hold them; those of one time stay together."""
+    return df.repartitionByRange("trade_date", "time")
+
+
+def write_store(df: DataFrame, store_path: str, mode: str = "append", in_ranges: bool = False) -> None:
+    """Write rows into the store partitioned by trade_date, clustered by time within each date.
+
+    Rows that ``in_time_ranges`` has dealt out already are written where they are, with ``in_ranges=True``.
+    """
+    ((df if in_ranges else in_time_ranges(df))
      .sortWithinPartitions("trade_date", "time")
      .write.mode(mode).partitionBy("trade_date").parquet(store_path))
 
@@ -142,18 +150,24 @@ def ingest_new_ticks(spark: SparkSession, landing: DataFrame, store_paths: list[
     return rows
 
 
+def with_kept_ids(ticks: DataFrame) -> DataFrame:
+    """Ticks in time ranges with their trade_date and ``kept_id``, the smallest _id among those equal in every other column."""
+    rest = [c for c in LANDING_COLUMNS if c != "time"]
+    # Copies share their time, so they meet inside a range. There, the hash spares most rows a comparison of their whole content.
+    same = Window.partitionBy("trade_date", "time", F.xxhash64(*rest), *rest)
+    ranges = in_time_ranges(ticks.select(*TICK_COLUMNS, cal.trade_date("time").alias("trade_date")))
+    return ranges.withColumn("kept_id", F.min("_id").over(same))
+
+
 def repair_store(ticks: DataFrame, store_path: str, quarantine_path: str) -> DataFrame:
     """Write a store that holds each tick once, and the surplus copies to a quarantine table; returns the new store.
 
     Copies agree in every column but _id, and the smallest _id stays. A removed row carries the _id kept in its place as
     ``kept_id``. The old store is only read, so a run that breaks off loses nothing: start again with new paths.
     """
-    # The hash comes first, so that rows are sorted by one number and by their content only where copies meet.
-    same = Window.partitionBy(F.xxhash64(*LANDING_COLUMNS), *LANDING_COLUMNS)
-    ticks = ticks.select(*TICK_COLUMNS, F.min("_id").over(same).alias("kept_id"))
-    ticks.where(F.col("_id") != F.col("kept_id")).write.mode("errorifexists").parquet(quarantine_path)
-    kept = ticks.where(F.col("_id") == F.col("kept_id"))
-    write_store(kept.withColumn("trade_date", cal.trade_date("time")).select(*STORE_COLUMNS), store_path, mode="errorifexists")
+    ticks = with_kept_ids(ticks)
+    ticks.where(F.col("_id") != F.col("kept_id")).select(*TICK_COLUMNS, "kept_id").write.mode("errorifexists").parquet(quarantine_path)
+    write_store(ticks.where(F.col("_id") == F.col("kept_id")).select(*STORE_COLUMNS), store_path, mode="errorifexists", in_ranges=True)
     schema = T.StructType([*TICK_SCHEMA.fields, T.StructField("trade_date", T.DateType())])
     return ticks.sparkSession.read.schema(schema).parquet(store_path)
 

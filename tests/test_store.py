@@ -4,17 +4,31 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from compare import norm
 from quotelens.operators import store as st
 from quotelens.plans import store_queries as sq
-from quotelens.schemas import LANDING_COLUMNS
+from quotelens.schemas import LANDING_COLUMNS, TICK_SCHEMA
 
 
 def _content(df):
     return sorted((tuple(norm(r[c]) for c in LANDING_COLUMNS) for r in df.select(*LANDING_COLUMNS).collect()), key=repr)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each Parquet write, by the last part of its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        plans[os.path.basename(path)] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
 def test_append_keeps_every_row_and_copies(spark, sf0001, tmp_path):
     landing = os.path.join(sf0001, "tick_landing.parquet")
     store = str(tmp_path / "store")
@@ -123,3 +137,21 @@ def test_range_select_prunes_partitioned_store(spark, sf0001, tmp_path):
     flat = range_select(spark.read.parquet(os.path.join(sf0001, "tick_landing.parquet")), None,
                         "20250324", "20250325", ["lastPrice"])
     assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
+
+
+def test_repair_shuffles_ticks_once_for_each_table(spark, sf0001, tmp_path, written_plans):
+    ticks = spark.read.parquet(os.path.join(sf0001, "quote_ticks.parquet"))
+    st.repair_store(ticks, f"{tmp_path}/store", f"{tmp_path}/quarantine")
+    assert {name: (plan.count("Exchange "), plan.count("Sort ")) for name, plan in written_plans.items()} == {"store": (1, 1), "quarantine": (1, 1)}
+
+
+def test_repair_of_odd_rows(spark, tmp_path):
+    # Made-up ticks: missing values, NaN, both zeros, a time off the calendar and an _id that two ticks share.
+    rows = [{"_id": "b", "time": 5, "stock_code": "x", "lastPrice": float("nan"), "askVol": [1, None]}, {"_id": "a", "time": 5, "stock_code": "x", "lastPrice": float("nan"), "askVol": [1, None]},
+            {"_id": "c", "time": 5, "stock_code": "x"}, {"_id": "d", "time": 5}, {"_id": "e", "time": 5}, {"_id": "f", "stock_code": "x"}, {"_id": "g", "stock_code": "x"},
+            {"_id": "h", "time": 10**18}, {"_id": "i", "time": 10**18}, {"_id": "j", "time": 6}, {"_id": "j", "time": 6}, {"_id": "k", "time": 6}, {"_id": "l", "time": 7, "open": 0.0}, {"_id": "m", "time": 7, "open": -0.0}]
+    ticks = spark.createDataFrame([tuple(row.get(f.name) for f in TICK_SCHEMA) for row in rows], TICK_SCHEMA)
+    kept = st.repair_store(ticks, f"{tmp_path}/store", f"{tmp_path}/quarantine")
+    assert sorted(r._id for r in kept.collect()) == ["a", "c", "d", "f", "h", "j", "j", "l"]
+    assert {(r._id, r.kept_id) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {("b", "a"), ("e", "d"), ("g", "f"), ("i", "h"), ("k", "j"), ("m", "l")}
+    assert st.repair_store(ticks.limit(0), f"{tmp_path}/none", f"{tmp_path}/nothing").count() == 0
