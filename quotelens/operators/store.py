tick_day_restate: look up downloaded stock days without shuffling the store

Symptom: Restating stock days shuffled the whole tick store twice only to join it with the short list of downloaded stock days.
Evidence: On 0.07 GB, 527 MB were written to shuffles and 662 MB read; 135 MB of stored ticks went into each of the two joins, which turned into broadcast joins only afterwards.
Fix: The list of stock days is kept and counted first, so the planner knows its true size before it chooses the joins. It is broadcast only below the session's limit; a longer list is joined by a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 710 s, shuffle 5.27 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.62 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2523 -> 2500 s, shuffle 32.53 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 10.08 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 676 -> 700 s, shuffle 5.27 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.62 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -187,22 +187,27 @@ def restate_days(ticks: DataFrame, landing: DataFrame, store_path: str, archive_
     work_dir(spark)
     day = ["stock_code", "trade_date"]
     ticks, landing = (df.select(*cols, cal.trade_date("time").alias("trade_date")) for df, cols in ((ticks, TICK_COLUMNS), (landing, LANDING_COLUMNS)))
-    days = landing.select(*[F.col(c).alias(f"new_{c}") for c in day]).distinct()
+    days = landing.select(*[F.col(c).alias(f"new_{c}") for c in day]).distinct().persist()
     downloaded = F.col("stock_code").eqNullSafe(F.col("new_stock_code")) & F.col("trade_date").eqNullSafe(F.col("new_trade_date"))
 
     # The hash comes first, so that rows are sorted by one number and by their content only where copies meet.
     same = Window.partitionBy(F.xxhash64(*LANDING_COLUMNS), *LANDING_COLUMNS)
-    rows = (ticks.join(days, downloaded, "left_semi").withColumn("is_new", F.lit(False))
-            .unionByName(landing.withColumns({"_id": F.lit(None).cast("string"), "is_new": F.lit(True)}))
-            .select("*", F.min("_id").over(same).alias("old_id"), F.max("is_new").over(same).alias("stays"), F.min("is_new").over(same).alias("added"),
-                    (F.row_number().over(same.orderBy(F.asc_nulls_last("_id"))) == 1).alias("first"))
-            .checkpoint())
-
-    kept = F.col("first") & F.col("stays")
-    (rows.where(~F.col("is_new") & ~kept).select(*STORE_COLUMNS, F.when(F.col("stays"), F.col("old_id")).alias("kept_id"))
-     .write.mode("errorifexists").parquet(archive_path))
-    restated = rows.where(kept).withColumn("_id", F.coalesce("_id", content_id()))
-    write_store(ticks.join(days, downloaded, "left_anti").select(*STORE_COLUMNS).unionByName(restated.select(*STORE_COLUMNS)), store_path, "errorifexists")
+    try:
+        # Counting them first gives the planner their true size: ticks are shuffled for the joins only if the stock days are too many to broadcast.
+        days.count()
+        rows = (ticks.join(days, downloaded, "left_semi").withColumn("is_new", F.lit(False))
+                .unionByName(landing.withColumns({"_id": F.lit(None).cast("string"), "is_new": F.lit(True)}))
+                .select("*", F.min("_id").over(same).alias("old_id"), F.max("is_new").over(same).alias("stays"), F.min("is_new").over(same).alias("added"),
+                        (F.row_number().over(same.orderBy(F.asc_nulls_last("_id"))) == 1).alias("first"))
+                .checkpoint())
+
+        kept = F.col("first") & F.col("stays")
+        (rows.where(~F.col("is_new") & ~kept).select(*STORE_COLUMNS, F.when(F.col("stays"), F.col("old_id")).alias("kept_id"))
+         .write.mode("errorifexists").parquet(archive_path))
+        restated = rows.where(kept).withColumn("_id", F.coalesce("_id", content_id()))
+        write_store(ticks.join(days, downloaded, "left_anti").select(*STORE_COLUMNS).unionByName(restated.select(*STORE_COLUMNS)), store_path, "errorifexists")
+    finally:
+        days.unpersist()
     return rows.groupBy(*day).agg(
         F.count_if(~F.col("is_new")).alias("n_before"), F.count_if(kept).alias("n_after"), F.count_if(kept & ~F.col("added")).alias("n_kept"),
         F.count_if(kept & F.col("added")).alias("n_added"), F.count_if(F.col("first") & ~F.col("stays")).alias("n_dropped"))

@@ -1,6 +1,7 @@
 """Tick store: plain append keeps copies; incremental ingest never duplicates; layout prunes."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,40 @@ def test_repair_of_odd_rows(spark, tmp_path):
     assert sorted(r._id for r in kept.collect()) == ["a", "c", "d", "f", "h", "j", "j", "l"]
     assert {(r._id, r.kept_id) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {("b", "a"), ("e", "d"), ("g", "f"), ("i", "h"), ("k", "j"), ("m", "l")}
     assert st.repair_store(ticks.limit(0), f"{tmp_path}/none", f"{tmp_path}/nothing").count() == 0
+
+
+@pytest.fixture
+def broadcast_up_to(spark):
+    """Sets the size up to which the planner broadcasts a table, for one test."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    yield lambda size: spark.conf.set(setting, size)
+    spark.conf.set(setting, before)
+
+
+def test_restating_shuffles_no_stored_tick_to_find_its_day(spark, sf0001, tmp_path, written_plans, broadcast_up_to):
+    ticks, landing = (spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")) for name in ("quote_ticks", "tick_landing"))
+    reports = []
+    for size, join in (("4k", "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+        # The download is larger than the first size, its list of stock days is smaller; under the second, no table is broadcast.
+        broadcast_up_to(size)
+        reports.append(st.restate_days(ticks, landing, f"{tmp_path}/{join}/store", f"{tmp_path}/{join}/archive"))
+        assert set(re.findall(r"\w+Join\b", written_plans["store"])) == {join}
+    stores = [spark.read.parquet(f"{tmp_path}/{join}/store") for join in ("BroadcastHashJoin", "SortMergeJoin")]
+    assert reports[0].count() > 0 and reports[0].exceptAll(reports[1]).count() == reports[1].exceptAll(reports[0]).count() == 0
+    assert stores[0].exceptAll(stores[1]).count() == stores[1].exceptAll(stores[0]).count() == 0
+
+
+def test_restating_with_odd_rows(spark, tmp_path):
+    # Made-up ticks: without a stock, without a time or with one off the calendar, and an _id that two ticks share.
+    def ticks_of(*rows):
+        return spark.createDataFrame([tuple(row.get(f.name) for f in TICK_SCHEMA) for row in rows], TICK_SCHEMA)
+
+    stored = ticks_of({"_id": "a", "time": 5}, {"_id": "b", "time": 5, "open": 1.0}, {"_id": "c", "stock_code": "x"}, {"_id": "d", "stock_code": "x", "time": 10**18},
+                      {"_id": "e", "stock_code": "y", "time": 5}, {"_id": "e", "stock_code": "y", "time": 5}, {"_id": "f", "stock_code": "z", "time": 5}, {"_id": "f", "stock_code": "z", "time": 5})
+    landing = ticks_of({"time": 5}, {"time": 5}, {"stock_code": "x"}, {"stock_code": "y", "time": 5}).drop("_id")
+    report = st.restate_days(stored, landing, f"{tmp_path}/store", f"{tmp_path}/archive")
+    assert {(r.stock_code, str(r.trade_date), *tuple(r)[2:]) for r in report.collect()} == {
+        (None, "1970-01-01", 2, 1, 1, 0, 1), ("x", "None", 2, 1, 1, 0, 1), ("y", "1970-01-01", 2, 1, 1, 0, 0)}
+    assert sorted(r._id for r in spark.read.parquet(f"{tmp_path}/store").collect()) == ["a", "c", "e", "f", "f"]
+    assert {(r._id, r.kept_id) for r in spark.read.parquet(f"{tmp_path}/archive").collect()} == {("b", None), ("d", None), ("e", "e")}
