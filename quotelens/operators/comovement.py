@@ -18,10 +18,11 @@ def tick_returns(ticks: DataFrame) -> DataFrame:
 
     Of several valid ticks at one time the one with the largest _id counts.
     """
+    # The time is named end before the shuffles: a later renaming would make them differ between uses of the returns, so that none is shared.
     prices = (ticks.where(fx.valid_price("lastPrice") & (F.col("lastPrice") < float("inf")) & cal.on_calendar("time").isNotNull())
-              .groupBy("stock_code", "time").agg(F.max_by("lastPrice", "_id").alias("price")))
-    day = Window.partitionBy("stock_code", cal.exchange_day_number("time")).orderBy("time")
-    return prices.select("stock_code", F.lag("time").over(day).alias("start"), F.col("time").alias("end"),
+              .groupBy("stock_code", F.col("time").alias("end")).agg(F.max_by("lastPrice", "_id").alias("price")))
+    day = Window.partitionBy("stock_code", cal.exchange_day_number("end")).orderBy("end")
+    return prices.select("stock_code", F.lag("end").over(day).alias("start"), "end",
                          F.log(F.col("price") / F.lag("price").over(day)).alias("ret")).where(F.col("start").isNotNull())
 
 

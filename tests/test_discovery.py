@@ -73,6 +73,26 @@ def test_unmoving_prices_have_no_correlation(spark):
     assert [tuple(r) for r in found] == [("a", "b", 2, None)]
 
 
+def test_returns_are_shuffled_once_per_stock_and_day(spark, sf0001):
+    found = async_correlation(read_table(spark, sf0001, "quote_ticks"))
+    assert found.collect()
+    ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    exchanges = [line for line in ran.splitlines() if "Exchange hashpartitioning(stock_code#" in line and ", _w" in line]
+    assert sum("ReusedExchange" not in line for line in exchanges) == 1 < len(exchanges)
+
+
+def test_returns_of_odd_ticks(spark):
+    # Made-up ticks: without a stock, an _id or a usable price, and two that share time and _id.
+    rows = [("a", MORNING, "1", 1.0), ("a", MORNING + 5, "2", 2.0), ("a", MORNING + 5, "3", 4.0), ("a", MORNING + 5, None, 8.0), ("a", MORNING + 9, "4", 2.0), ("a", MORNING + 9, "4", 2.0),
+            ("b", MORNING + 1, "5", 1.0), ("b", MORNING + 3, "6", float("nan")), ("b", MORNING + 4, "7", None), ("b", MORNING + 7, "8", 4.0), ("b", None, "9", 5.0),
+            (None, MORNING, "10", 1.0), (None, MORNING + 9, "11", 3.0)]
+    ticks = spark.createDataFrame(rows, "stock_code string, time long, _id string, lastPrice double")
+    ((a, b, n, correlation),) = async_correlation(ticks).collect()
+    two = math.log(2)
+    assert (a, b, n) == ("a", "b", 2) and math.isclose(correlation, (2 * two - two) * 2 * two / (math.sqrt(5 * two**2) * 2 * two))
+    assert async_correlation(ticks.limit(0)).count() == 0
+
+
 def rows_read(df):
     """Rows that the scan of a plan without a shuffle handed on."""
     execution = df._jdf.queryExecution()
